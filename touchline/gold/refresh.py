@@ -39,7 +39,7 @@ def refresh_aggregate(run: Run, name: str, star: Star) -> int:
         if not table.read_parts(parts).groupBy(*table.spec.key).count().where("count > 1").isEmpty():
             raise RepeatedKeyError(f"{name} is not unique by {', '.join(table.spec.key)}")
         table.publish(base, parts, replacing=WHOLE_TABLE)
-        counts.rows_inserted = sum(part.rows for part in parts)
+        counts.rows_read = counts.rows_inserted = sum(part.rows for part in parts)
     return counts.rows_inserted
 
 

@@ -24,7 +24,7 @@ class Star(ABC):
         return self.table(name).where("NOT is_synthetic")
 
     def reusable(self, rows: DataFrame) -> DataFrame:
-        """Prepare a plain selection from one table for being read more than once."""
+        """Prepare a narrow selection or summary of the star for being read twice. Stored tables need nothing."""
         return rows
 
     def look_up_key(self, rows: DataFrame, key_column: str) -> DataFrame:
