@@ -8,11 +8,12 @@ from touchline.functions.dates import key_month, key_season, key_year
 from touchline.functions.measures import percent
 from touchline.gold.aggregates import performances_by_season
 from touchline.gold.star import Star
+from touchline.storage.scratch import materialize
 
 
 def slot_share_heatmap(star: Star) -> DataFrame:
     """Each slot's share of a competition's events of one type, and of all its events, per calendar season."""
-    counts = star.reusable(
+    counts = materialize(
         star.real("fact_match_events")
         .where("slot IS NOT NULL")
         .groupBy(*exprs("competition_key", f"{key_season('date_key')} AS season", "event_type_key", "slot"))
@@ -57,7 +58,7 @@ def calendar_rollup(star: Star) -> DataFrame:
     )
     _, *measures = activity.columns
     month = exprs(f"{key_year('date_key')} AS year", f"{key_month('date_key')} AS month")
-    active_months = star.reusable(activity.groupBy(*month).agg(*exprs(*sums(*measures))))
+    active_months = materialize(activity.groupBy(*month).agg(*exprs(*sums(*measures))))
     all_months = (
         active_months.selectExpr("sequence(min(year), max(year)) AS years")
         .selectExpr("explode(years) AS year")

@@ -10,6 +10,7 @@ from touchline.functions.measures import per_90
 from touchline.gold.aggregates import closing_values
 from touchline.gold.star import Star
 from touchline.operators.ordering import ranks_of_counts, with_rank, with_running_sums
+from touchline.storage.scratch import materialize
 
 MIN_MINUTES = 900
 """Rates are trusted only above this playing time."""
@@ -115,7 +116,7 @@ def declining_valuable_players(star: Star) -> DataFrame:
 
     Rates and means are compared by cross-multiplying, so rounding can never turn a tie into a decline.
     """
-    values = star.reusable(closing_values(star).select("player_key", "season", "market_value"))
+    values = materialize(closing_values(star).select("player_key", "season", "market_value"))
     markets = values.groupBy("season").agg(*exprs("sum(market_value) AS market_total", "count(*) AS market_size"))
     declines = (
         _season_totals(star)

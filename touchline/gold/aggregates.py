@@ -15,6 +15,7 @@ from touchline.functions.measures import points, rounded_ratio
 from touchline.gold.model import AGGREGATES
 from touchline.gold.star import Star
 from touchline.operators.dedup import keep_latest
+from touchline.operators.lookup import look_up
 
 
 def match_sides(star: Star) -> DataFrame:
@@ -53,7 +54,7 @@ def club_results(star: Star) -> DataFrame:
 def performances_by_season(star: Star) -> DataFrame:
     """The real performance rows with the competition and ``season`` of their match."""
     matches = star.real("dim_match").select("match_key", "competition_key", "season")
-    return star.real("fact_player_performance").drop("competition_key").join(matches, "match_key", "left")
+    return look_up(star.real("fact_player_performance").drop("competition_key"), matches, ["match_key"])
 
 
 def _player_season(star: Star) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from touchline.functions.dates import date_key
 from touchline.functions.measures import slot
 from touchline.gold.star import Star
+from touchline.operators.lookup import look_up
 from touchline.silver.entities import APPEARANCE_METRICS, SYNTHETIC
 
 _IS_SYNTHETIC = f"origin = '{SYNTHETIC}' AS is_synthetic"
@@ -52,7 +53,7 @@ def _match_events(events: DataFrame, star: Star) -> DataFrame:
         "year AS event_year",
     )
     matches = star.table("dim_match").select("game_id", "match_key", "competition_key", "referee_key", "home_club_key")
-    keyed = star.with_keys(own.join(matches, "game_id", "left"), "event_type_key", "club_key", "player_key")
+    keyed = star.with_keys(look_up(own, matches, ["game_id"]), "event_type_key", "club_key", "player_key")
     return star.look_up_key(keyed, "assist_player_key").selectExpr("*", "club_key = home_club_key AS is_home")
 
 
@@ -68,7 +69,7 @@ def _performances(appearances: DataFrame, star: Star) -> DataFrame:
         "year",
     )
     matches = star.table("dim_match").select("game_id", "match_key", "competition_key")
-    return star.with_keys(own.join(matches, "game_id", "left"), "club_key", "player_key")
+    return star.with_keys(look_up(own, matches, ["game_id"]), "club_key", "player_key")
 
 
 def _valuations(valuations: DataFrame, star: Star) -> DataFrame:

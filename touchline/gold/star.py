@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 
 from touchline.gold.model import AGGREGATES, GOLD_TABLES, role_of
+from touchline.operators.lookup import look_up
 from touchline.storage.warehouse import Warehouse
 
 
@@ -24,7 +25,7 @@ class Star(ABC):
         return self.table(name).where("NOT is_synthetic")
 
     def reusable(self, rows: DataFrame) -> DataFrame:
-        """Prepare a narrow selection or summary of the star for being read twice. Stored tables need nothing."""
+        """Prepare a selection of one table's columns for being read twice. A stored table needs nothing."""
         return rows
 
     def look_up_key(self, rows: DataFrame, key_column: str) -> DataFrame:
@@ -49,7 +50,7 @@ class Star(ABC):
         pairs = self.table(dimension.spec.name).selectExpr(
             f"{dimension.surrogate_key} AS {key_column}", f"{dimension.business_key} AS {id_column}"
         )
-        return rows.join(pairs, given, "left").drop(given)
+        return look_up(rows, pairs, [given], drop=[given])
 
 
 class StoredStar(Star):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from touchline.frames import union_all
 from touchline.functions import struct_of
+from touchline.operators.lookup import look_up
 
 
 def join_as_of(rows: DataFrame, history: DataFrame, key: str, day: str, name: str) -> DataFrame:
@@ -22,4 +23,4 @@ def join_as_of(rows: DataFrame, history: DataFrame, key: str, day: str, name: st
     )
     so_far = f"PARTITION BY {key} ORDER BY {day}, _asked ROWS UNBOUNDED PRECEDING"
     answers = timeline.selectExpr(key, day, "_asked", f"last(_state, true) OVER ({so_far}) AS {name}")
-    return rows.join(answers.where("_asked").drop("_asked"), [key, day], "left")
+    return look_up(rows, answers.where("_asked"), [key, day], drop=["_asked"])

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import exprs
+from touchline.operators.lookup import look_up
 from touchline.storage.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -57,10 +58,10 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Order, name: str, tie
     their numbers.
     """
     numbered, _ = _number(rows, [*keys, *order])
-    ranked = numbered.join(numbered.groupBy(*keys).agg(F.expr("min(_position) AS _group_start")), list(keys))
+    ranked = look_up(numbered, numbered.groupBy(*keys).agg(F.expr("min(_position) AS _group_start")), keys)
     if ties:
         tie_starts = numbered.groupBy(*keys, *ties).agg(F.expr("min(_position) AS _position"))
-        ranked = ranked.drop("_position").join(tie_starts, [*keys, *ties])
+        ranked = look_up(ranked.drop("_position"), tie_starts, [*keys, *ties])
     return ranked.selectExpr(*rows.columns, f"_position - _group_start + 1 AS {name}")
 
 

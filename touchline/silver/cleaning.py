@@ -7,11 +7,11 @@ from collections.abc import Collection, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.frames import Tables
 from touchline.functions import cells, exprs, struct_of
 from touchline.operators.dedup import keep_latest
+from touchline.operators.lookup import check_ids, look_up
 from touchline.operators.rules import describe_broken, first_broken
 from touchline.silver.entities import BAD_NUMBER, ENTITIES, ORPHAN, REAL, REPEAT, Entity, Link
 from touchline.storage.scratch import materialize
@@ -63,16 +63,13 @@ def inspect(entity: Entity, raw: DataFrame, parents: Tables) -> DataFrame:
 
 
 def _look_up(rows: DataFrame, link: Link, parents: Tables) -> DataFrame:
-    """Join a parent's unique key without a hint, as parents grow with the data.
-
-    Adaptive execution broadcasts a parent that it has measured to be small. Otherwise the child is
-    the outer side of a shuffled join, where the partition of a hot or null key can be split.
-    """
-    (parent_key,) = ENTITIES[link.parent].key
-    known = parents(link.parent).selectExpr(
-        f"{parent_key} AS known_{link.column}", *(f"{name} AS parent_{name}" for name in link.borrowed)
-    )
-    return rows.join(known, F.expr(f"{link.column} = known_{link.column}"), "left")
+    """Add the link's ``known_`` and ``parent_`` columns. An integer id that only has to exist needs no shuffle."""
+    parent, key = parents(link.parent), ENTITIES[link.parent].fields[0]
+    if key.kind == "bigint" and not link.borrowed:
+        return check_ids(rows, link.column, parent, key.name, f"known_{link.column}")
+    borrowed = (f"{name} AS parent_{name}" for name in link.borrowed)
+    known = parent.selectExpr(f"{key.name} AS {link.column}", f"{key.name} AS known_{link.column}", *borrowed)
+    return look_up(rows, known, [link.column])
 
 
 def latest_valid(entity: Entity, inspected: DataFrame) -> DataFrame:

@@ -44,12 +44,12 @@ def real_rows(silver: Tables) -> Tables:
 
 
 def load_silver(run: Run, raw: Tables, stages: Sequence[Sequence[Entity]] = LOAD_STAGES) -> list[TableLoad]:
-    """Load the tables stage by stage, checking links against all parents stored so far.
+    """Load the tables stage by stage, checking links against all real parents stored so far.
 
     An error ends the run after its stage. Each table changes whole or not at all and the merge is
     repeatable, so the way to restart is to run it again.
     """
-    parents = stored_silver(run.warehouse)
+    parents = real_rows(stored_silver(run.warehouse))
 
     def load(entity: Entity) -> TableLoad:
         return load_table(run, entity, raw(entity.name), parents)
