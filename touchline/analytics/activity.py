@@ -8,6 +8,7 @@ from touchline.functions.dates import key_month, key_season, key_year
 from touchline.functions.measures import percent
 from touchline.gold.aggregates import performances_by_season
 from touchline.gold.star import Star
+from touchline.operators.lookup import look_up
 from touchline.storage.scratch import materialize
 
 
@@ -22,7 +23,7 @@ def slot_share_heatmap(star: Star) -> DataFrame:
     # Event types are free text and so have no bound: their total is an aggregate, not a window.
     seasons = counts.groupBy("competition_key", "season").agg(*exprs("sum(total_events) AS season_events"))
     type_events = "sum(total_events) OVER (PARTITION BY competition_key, season, event_type_key)"
-    shares = counts.join(seasons, ["competition_key", "season"]).selectExpr(
+    shares = look_up(counts, seasons, ["competition_key", "season"]).selectExpr(
         *counts.columns,
         f"{percent('total_events', type_events)} AS pct_of_type",
         f"{percent('total_events', 'season_events')} AS pct_of_total",

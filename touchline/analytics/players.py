@@ -9,6 +9,7 @@ from touchline.functions.dates import key_date, key_season
 from touchline.functions.measures import per_90
 from touchline.gold.aggregates import closing_values
 from touchline.gold.star import Star
+from touchline.operators.lookup import look_up
 from touchline.operators.ordering import ranks_of_counts, with_rank, with_running_sums
 from touchline.storage.scratch import materialize
 
@@ -53,12 +54,10 @@ def scorer_assist_ranking(star: Star) -> DataFrame:
     """Every player's rank by goals and by assists within each competition and season; ties share a rank."""
     group = ["competition_id", "season"]
     seasons = star.reusable(star.table("agg_player_season").selectExpr(*group, "player_id", "goals", "assists", "minutes"))
-    return (
-        seasons.join(ranks_of_counts(seasons, group, "goals", "scorer_rank"), [*group, "goals"])
-        .join(ranks_of_counts(seasons, group, "assists", "assist_rank"), [*group, "assists"])
-        .join(_players(star, "name"), "player_id")
-        .selectExpr(*group, "player_id", "name", "goals", "assists", *_rates("goals"), "scorer_rank", "assist_rank")
-    )
+    ranked = seasons.join(_players(star, "name"), "player_id")
+    for tally, rank in (("goals", "scorer_rank"), ("assists", "assist_rank")):
+        ranked = look_up(ranked, ranks_of_counts(seasons, group, tally, rank), [*group, tally])
+    return ranked.selectExpr(*group, "player_id", "name", "goals", "assists", *_rates("goals"), "scorer_rank", "assist_rank")
 
 
 def performance_by_position(star: Star) -> DataFrame:
@@ -124,7 +123,7 @@ def declining_valuable_players(star: Star) -> DataFrame:
         .selectExpr("*", "lag(struct(season, output, minutes)) OVER (PARTITION BY player_id ORDER BY season) AS previous")
         .where("previous.season = season - 1 AND output * previous.minutes < previous.output * minutes")
     )
-    valued = star.with_keys(declines, "player_key").join(values, ["player_key", "season"]).join(markets, "season")
+    valued = look_up(star.with_keys(declines, "player_key").join(values, ["player_key", "season"]), markets, ["season"])
     flagged = valued.where("market_value * market_size > market_total").selectExpr(
         "player_key",
         "season",

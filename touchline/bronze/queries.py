@@ -29,10 +29,10 @@ def bronze_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload bronze from one delivery after the other, and report what each table holds after each."""
-    warehouse, lines = Warehouse.scratch(spark), []
-    with unpacked(warehouse.start_run(), csv_feed(spark, data_dir)) as parsed:
+    warehouse, files, lines = Warehouse.scratch(spark), csv_feed(spark, data_dir), []
+    with unpacked(warehouse.start_run(), files) as parsed:
         pending = consignments(parsed, per_delivery=True)
-        for load_no in sorted({consignment.load_no for consignment in pending}):
+        for (load_no,) in sorted(files.select("load_no").distinct().collect()):
             delivery = {consignment.entity: consignment for consignment in pending if consignment.load_no == load_no}
             map_together(spark, partial(store, warehouse.start_run()), delivery.values())
             for entity, spec in BRONZE_TABLES.items():

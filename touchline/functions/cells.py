@@ -1,6 +1,6 @@
 """Read text cells as typed values. Bad text gives null and never an error, with or without ANSI mode."""
 
-from touchline.functions import literal
+from touchline.functions import array_of, literal
 
 UNKNOWN_LABEL = "Desconocido"
 
@@ -17,6 +17,8 @@ DAY_FIRST_PATTERN = r"(?s)\A *(\d\d?)([-/])(\d\d?)\2(?!0000)(\d{4}).*"
 # Non-zero digits past the twentieth decimal place.
 _FAR_DIGITS_PATTERN = r"(?<=\.\d{20})0*[1-9]\d*"
 
+_SMALLEST_BY_DIGITS = array_of([0, 0, *(10**zeros for zeros in range(1, 10))])
+
 
 def is_filled(cell: str) -> str:
     """True unless the cell is null, empty or only spaces."""
@@ -36,11 +38,11 @@ def label(cell: str, default: str = UNKNOWN_LABEL) -> str:
 def integer(cell: str) -> str:
     """The cell as a bigint, rounded half away from zero.
 
-    Nearly every cell is a plainly written int, which a cast there and back recognises without
-    paying for the regular expression.
+    Nearly every cell is digits only, and skips the regular expression: a value with as many digits
+    as the cell has bytes leaves no room for anything else.
     """
     return f"""CASE
-        WHEN CAST(try_cast({cell} AS INT) AS STRING) = {cell} THEN CAST({cell} AS BIGINT)
+        WHEN try_cast({cell} AS INT) >= get({_SMALLEST_BY_DIGITS}, octet_length({cell})) THEN CAST({cell} AS BIGINT)
         WHEN {cell} RLIKE {literal(INTEGER_PATTERN)} THEN CAST(CAST({cell} AS DECIMAL(16, 0)) AS BIGINT)
     END"""
 

@@ -47,7 +47,7 @@ def _push(state: DataFrame, edges: DataFrame, push: int) -> DataFrame:
     """Add the column ``push_<n + 1> = W push_<n>``; ``push_0`` is the residual."""
     carried = ["value", "step", "step_effect", *(f"push_{earlier}" for earlier in range(push + 1))]
     totals = [*(f"max(IF(is_loop, {name}, NULL)) AS {name}" for name in carried), f"sum(weight * push_{push}) AS push_{push + 1}"]
-    messages = look_up(edges, state.withColumnRenamed("node", "source"), ["source"])
+    messages = look_up(edges, state.withColumnRenamed("node", "source"), ["source"], "inner")
     return messages.groupBy(*exprs("target AS node")).agg(*exprs(*totals))
 
 

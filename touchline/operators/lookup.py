@@ -12,7 +12,9 @@ _PAGE_WORDS = 8
 _PAGE_BITS = _WORD_BITS * _PAGE_WORDS
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], drop: Sequence[str] = ()) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", drop: Sequence[str] = ()
+) -> DataFrame:
     """Add the other columns of ``table``, which is unique by ``on``; they are null where it has no match.
 
     There is no hint, since ``table`` may grow with the data: Spark broadcasts it only below its size
@@ -20,11 +22,12 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], drop: Sequence
     a join of two fresh shuffles, and ``table`` is often an aggregate that is already partitioned by
     the key. Joining on the key's hash as well has it shuffled anew, which keeps splitting possible.
     """
-    theirs = [f"_their_{column}" for column in on]
-    matches = [f"{ours} = {their}" for ours, their in zip(on, theirs)]
-    same_hash = f"hash({', '.join(on)}) = hash({', '.join(theirs)})"
-    joined = rows.join(table.withColumnsRenamed(dict(zip(on, theirs))), F.expr(" AND ".join([*matches, same_hash])), "left")
-    return joined.drop(*theirs, *drop)
+    if dict(rows.dtypes)[on[0]] != dict(table.dtypes)[on[0]]:
+        raise TypeError(f"{on[0]} must have the same type on both sides, or equal values would hash apart")
+    theirs = {column: f"_their_{column}" for column in on}
+    conditions = [*(f"{ours} = {their}" for ours, their in theirs.items()), f"hash({on[0]}) = hash({theirs[on[0]]})"]
+    joined = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(conditions)), how)
+    return joined.drop(*theirs.values(), *drop)
 
 
 def check_ids(rows: DataFrame, column: str, table: DataFrame, id_column: str, name: str) -> DataFrame:
@@ -37,10 +40,7 @@ def check_ids(rows: DataFrame, column: str, table: DataFrame, id_column: str, na
     words = ", ".join(
         f"bit_or(IF({_word(id_column)} = {word}, shiftleft(1L, {_bit(id_column)}), 0L))" for word in range(_PAGE_WORDS)
     )
-    pages = (
-        table.groupBy(F.expr(f"{_page(id_column)} AS _page"))
-        .agg(F.expr(f"array({words}) AS _words"))
-    )
+    pages = table.groupBy(F.expr(f"{_page(id_column)} AS _page")).agg(F.expr(f"array({words}) AS _words"))
     is_set = f"getbit(get(_words, {_word(column)}), {_bit(column)}) = 1"
     paged = rows.join(F.broadcast(pages), F.expr(f"{_page(column)} = _page"), "left")
     return paged.selectExpr("* EXCEPT (_page, _words)", f"CASE WHEN {is_set} THEN {column} END AS {name}")

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from touchline.frames import Tables
 from touchline.functions import cells, exprs, struct_of
-from touchline.operators.dedup import keep_latest
+from touchline.operators.dedup import drop_superseded, keep_latest
 from touchline.operators.lookup import check_ids, look_up
 from touchline.operators.rules import describe_broken, first_broken
-from touchline.silver.entities import BAD_NUMBER, ENTITIES, ORPHAN, REAL, REPEAT, Entity, Link
+from touchline.silver.entities import BAD_NUMBER, ENTITIES, ORPHAN, PARENT_NAMES, REAL, REPEAT, Entity, Link
 from touchline.storage.scratch import materialize
 
 VALID = "broken_rule IS NULL"
@@ -72,12 +72,15 @@ def _look_up(rows: DataFrame, link: Link, parents: Tables) -> DataFrame:
     return look_up(rows, known, [link.column])
 
 
+def _repaired(entity: Entity, inspected: DataFrame) -> DataFrame:
+    values = [f"CAST({field.repair or field.name} AS {field.kind}) AS {field.name}" for field in entity.fields]
+    return inspected.where(VALID).selectExpr(*values, "row_id")
+
+
 def latest_valid(entity: Entity, inspected: DataFrame) -> DataFrame:
     """The repaired, valid row with the highest ``row_id`` of each key, in the stored table's columns."""
-    repaired = inspected.where(VALID).selectExpr(
-        *(f"CAST({field.repair or field.name} AS {field.kind}) AS {field.name}" for field in entity.fields), "row_id"
-    )
-    latest = keep_latest(repaired, entity.key, "row_id")
+    deduplicate = keep_latest if entity.name in PARENT_NAMES else drop_superseded
+    latest = deduplicate(_repaired(entity, inspected), entity.key, "row_id")
     if not entity.date_column:
         return latest
     return latest.selectExpr(
@@ -106,17 +109,32 @@ def repairs(entity: Entity, inspected: DataFrame) -> DataFrame:
     )
 
 
+def known_parents(raw: Tables) -> Tables:
+    """Just enough of each clean table to check its children against: its keys and the columns that rules read."""
+
+    @cache
+    def parent(name: str) -> DataFrame:
+        entity = ENTITIES[name].essentials()
+        return keep_latest(_repaired(entity, judge(entity, read_cells(entity, raw(name)), parent)), entity.key, "row_id")
+
+    return parent
+
+
 def clean_tables(raw: Tables, pinned: Collection[str] = ()) -> Tables:
     """The silver layer computed on demand from raw tables, with nothing stored in a warehouse.
 
     A job parses only the columns that it goes on to use. Name as ``pinned`` the tables that several
     jobs will read: they are computed once, when first asked for.
     """
+    unpinned_parents = known_parents(raw)
+
+    def parents(name: str) -> DataFrame:
+        return silver(name) if name in pinned else unpinned_parents(name)
 
     @cache
     def silver(name: str) -> DataFrame:
         entity = ENTITIES[name]
-        rows = latest_valid(entity, inspect(entity, raw(name), silver))
+        rows = latest_valid(entity, inspect(entity, raw(name), parents))
         return materialize(rows) if name in pinned else rows
 
     return silver

@@ -12,8 +12,8 @@ E10    the business key is missing or malformed
 =====  ===========================================================================
 """
 
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 from touchline.functions import cells
 from touchline.functions.cells import INT16_MAX, INT32_MAX, INT32_MIN, outside, within
@@ -79,6 +79,12 @@ class Entity:
         """The business columns, with the origin mark where there is one."""
         return [*self.business_columns, "origin"] if self.date_column else self.business_columns
 
+    def essentials(self) -> Self:
+        """The entity cut down to its key and to what decides whether a row is valid."""
+        needed = {*self.key, *(rule.failed_column for rule in self.rules)}
+        fields = tuple(field for field in self.fields if {field.name, field.watched} & needed)
+        return replace(self, fields=fields, links=tuple(link for link in self.links if link.required))
+
     @property
     def spec(self) -> TableSpec:
         """The stored table. Dated tables are divided by origin and year; ``row_id`` names the raw row kept."""
@@ -287,4 +293,5 @@ LOAD_STAGES = ((COMPETITIONS,), (CLUBS,), (PLAYERS, GAMES), (APPEARANCES, GAME_E
 """Parents come before their children; the entities of one stage do not depend on each other."""
 
 ENTITIES = {entity.name: entity for stage in LOAD_STAGES for entity in stage}
+PARENT_NAMES = frozenset(link.parent for entity in ENTITIES.values() for link in entity.links)
 DATED_ENTITIES = tuple(entity for entity in ENTITIES.values() if entity.date_column)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.frames import report_frame
 from touchline.silver import cleaning, entities, ledger
-from touchline.silver.cleaning import clean_tables
+from touchline.silver.cleaning import known_parents
 from touchline.silver.entities import ENTITIES, Entity
 from touchline.silver.load import load_silver, load_table
 from touchline.silver.replay import replay_orphans
@@ -16,7 +16,7 @@ from touchline.threads import map_together
 def _load_one(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """Store one table and its rejects, with its parents cleaned on the way, and read it back."""
     raw, run = raw_tables(spark, data_dir), Warehouse.scratch(spark).start_run()
-    load_table(run, entity, raw(entity.name), clean_tables(raw))
+    load_table(run, entity, raw(entity.name), known_parents(raw))
     return run.table(entity.spec).read().selectExpr(*entity.published_columns)
 
 
@@ -91,7 +91,7 @@ def silver_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fill_ledger(spark: SparkSession, data_dir: str, entries_of) -> Warehouse:
     """Inspect all raw tables side by side and write only the ledger, not silver itself."""
     raw, run = raw_tables(spark, data_dir), Warehouse.scratch(spark).start_run()
-    parents = clean_tables(raw)
+    parents = known_parents(raw)
     entries = {name: entries_of(entity, cleaning.inspect(entity, raw(name), parents)) for name, entity in ENTITIES.items()}
     map_together(spark, lambda name: ledger.record(run, name, entries[name]), entries)
     return run.warehouse
@@ -115,5 +115,5 @@ def orphan_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the baseline's appearances, then replay its orphans against the parents of all deliveries."""
     raw, warehouse, entity = raw_tables(spark, data_dir), Warehouse.scratch(spark), entities.APPEARANCES
     baseline, first_run = delivered_until(raw), warehouse.start_run()
-    load_table(first_run, entity, baseline(entity.name), clean_tables(baseline))
-    return replay_orphans(warehouse.start_run(), entity, first_run.run_id, raw(entity.name), clean_tables(raw))
+    load_table(first_run, entity, baseline(entity.name), known_parents(baseline))
+    return replay_orphans(warehouse.start_run(), entity, first_run.run_id, raw(entity.name), known_parents(raw))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.frames import Tables
+from touchline.operators.lookup import look_up
 from touchline.operators.merge import if_newer, upsert
 from touchline.operators.rules import describe_broken
 from touchline.silver import cleaning, ledger
@@ -26,7 +27,7 @@ def replay_orphans(run: Run, entity: Entity, rejected_by: str, raw: DataFrame, p
     with run.step("replay", entity.name) as counts:
         history = cleaning.read_cells(entity, raw)
         orphans = _quarantined_orphans(run, entity, rejected_by, history)
-        rivals = cleaning.judge(entity, history.join(orphans.select(*key).distinct(), key, "left_semi"), parents)
+        rivals = cleaning.judge(entity, look_up(history, orphans.select(*key).distinct(), key, "left_semi"), parents)
         newest = rivals.where(cleaning.VALID).groupBy(*key).agg(F.expr("max(row_id) AS newest_row_id"))
         outcome = f"""CASE
             WHEN {cleaning.REJECTED} THEN '{REJECTED}'
@@ -34,7 +35,7 @@ def replay_orphans(run: Run, entity: Entity, rejected_by: str, raw: DataFrame, p
             ELSE '{RECOVERED}'
         END"""
         retried = cleaning.check_optional_links(entity, cleaning.judge(entity, orphans, parents), parents)
-        verdicts = materialize(retried.join(newest, key, "left").selectExpr("*", f"{outcome} AS outcome"))
+        verdicts = materialize(look_up(retried, newest, key).selectExpr("*", f"{outcome} AS outcome"))
 
         recovered = cleaning.latest_valid(entity, verdicts.where(f"outcome = '{RECOVERED}'"))
         merged = upsert(run.table(entity.spec), recovered, keep=ORIGIN_MARKS, update_when=if_newer("row_id"))

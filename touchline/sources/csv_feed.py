@@ -12,7 +12,7 @@ from touchline.sources.schemas import SOURCE_COLUMNS
 
 UTF_8, LATIN_1 = "utf-8", "latin-1"
 
-KNOWN_ENTITY = f"entity IN ({', '.join(map(literal, SOURCE_COLUMNS))})"
+_KNOWN_ENTITY = f"entity IN ({', '.join(map(literal, SOURCE_COLUMNS))})"
 
 REPORT_COLUMNS = ("encoding", "rows_read", "rows_loaded", "rows_skipped", "missing_columns", "extra_columns")
 
@@ -29,7 +29,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     text = f"IF(encoding = '{UTF_8}', CAST({without_mark} AS STRING), decode(content, 'ISO-8859-1'))"
     body = f"transform(slice(filled, 2, size(filled)), line -> {csv_text.fields('line')})"
     per_file = (
-        files.where(KNOWN_ENTITY)
+        files.where(_KNOWN_ENTITY)
         .selectExpr(
             "*",
             f"CASE entity {schemas} END AS expected",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.bronze.load import BRONZE_TABLES, FILE_REPORTS
 from touchline.frames import Tables, report_frame
 from touchline.functions import exprs, sums
-from touchline.silver.cleaning import clean_tables
+from touchline.silver.cleaning import known_parents
 from touchline.silver.entities import APPEARANCES
 from touchline.sources.csv_feed import LATIN_1
 from touchline.sources.landing import csv_feed_stream, raw_stream, raw_tables
@@ -20,8 +20,8 @@ from touchline.threads import map_together
 
 def _fixed_parents(spark: SparkSession, data_dir: str, *names: str) -> Tables:
     """Clean the parents once, so that the micro-batches only read them."""
-    silver = clean_tables(raw_tables(spark, data_dir))
-    return dict(zip(names, map_together(spark, materialize, [silver(name) for name in names]))).__getitem__
+    parents = known_parents(raw_tables(spark, data_dir))
+    return dict(zip(names, map_together(spark, materialize, map(parents, names)))).__getitem__
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
