@@ -65,17 +65,18 @@ class CrowdedStar(Star):
     """One competition and season with 200,000 players in 50,000 matches, far more than a sketch holds."""
 
     def __init__(self, spark, tasks: int):
+        super().__init__()
         rows = spark.range(0, 400_000, 1, tasks).selectExpr(
             "id", "id % 200000 AS player_key", "id % 50000 AS match_key", "1 AS competition_key", "false AS is_synthetic"
         )
-        self._tables = {
+        self._given = {
             "fact_player_performance": rows,
             "dim_match": rows.where("id < 50000").selectExpr("*", "2020 AS season"),
             "dim_competition": spark.sql("SELECT 1 AS competition_key, 'L1' AS competition_id"),
         }
 
-    def table(self, name):
-        return self._tables[name]
+    def _open(self, name):
+        return self._given[name]
 
 
 def test_large_distinct_counts_are_close_and_do_not_depend_on_the_layout(spark):

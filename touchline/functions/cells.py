@@ -1,4 +1,8 @@
-"""Read text cells as typed values. Bad text gives null and never an error, with or without ANSI mode."""
+"""Read text cells as typed values. Bad text gives null and never an error, with or without ANSI mode.
+
+Spark generates one Java method for all of a table's cells, and the JVM never compiles a method of
+more than 8,000 bytes. Keep these expressions short; a test watches that limit.
+"""
 
 from touchline.functions import array_of, literal
 
@@ -27,12 +31,12 @@ def is_filled(cell: str) -> str:
 
 def text(cell: str) -> str:
     """The cell without outer spaces; null if nothing is left."""
-    return f"CASE WHEN trim({cell}) <> '' THEN trim({cell}) END"
+    return label(cell, default=None)
 
 
-def label(cell: str, default: str = UNKNOWN_LABEL) -> str:
+def label(cell: str, default: str | None = UNKNOWN_LABEL) -> str:
     """The cell without outer spaces; ``default`` if nothing is left."""
-    return f"coalesce({text(cell)}, {literal(default)})"
+    return f"IF(trim({cell}) <> '', trim({cell}), {literal(default)})"
 
 
 def integer(cell: str) -> str:
@@ -41,10 +45,9 @@ def integer(cell: str) -> str:
     Nearly every cell is digits only, and skips the regular expression: a value with as many digits
     as the cell has bytes leaves no room for anything else.
     """
-    return f"""CASE
-        WHEN try_cast({cell} AS INT) >= get({_SMALLEST_BY_DIGITS}, octet_length({cell})) THEN CAST({cell} AS BIGINT)
-        WHEN {cell} RLIKE {literal(INTEGER_PATTERN)} THEN CAST(CAST({cell} AS DECIMAL(16, 0)) AS BIGINT)
-    END"""
+    digits_only = f"try_cast({cell} AS INT) >= get({_SMALLEST_BY_DIGITS}, octet_length({cell}))"
+    rounded = f"IF({cell} RLIKE {literal(INTEGER_PATTERN)}, BIGINT(try_cast({cell} AS DECIMAL(16, 0))), NULL)"
+    return f"IF({digits_only}, BIGINT({cell}), {rounded})"
 
 
 def number(cell: str) -> str:
@@ -53,10 +56,8 @@ def number(cell: str) -> str:
     Digits that do not fit collapse into a final 1, so later rounding and range tests come out
     as they would on the full text.
     """
-    fitted = f"regexp_replace({cell}, {literal(_FAR_DIGITS_PATTERN)}, '1')"
-    return f"""CASE WHEN {cell} RLIKE {literal(NUMBER_PATTERN)}
-        THEN CAST(IF(octet_length({cell}) > 21, {fitted}, {cell}) AS DECIMAL(38, 21))
-    END"""
+    fitted = f"IF(octet_length({cell}) > 21, regexp_replace({cell}, {literal(_FAR_DIGITS_PATTERN)}, '1'), {cell})"
+    return f"IF({cell} RLIKE {literal(NUMBER_PATTERN)}, try_cast({fitted} AS DECIMAL(38, 21)), NULL)"
 
 
 def date(cell: str) -> str:
@@ -70,7 +71,7 @@ def date(cell: str) -> str:
 
 def within(value: str, low: float, high: float) -> str:
     """The value if it lies from ``low`` to ``high``, else null."""
-    return f"CASE WHEN {value} >= {low} AND {value} <= {high} THEN {value} END"
+    return f"IF({value} >= {low} AND {value} <= {high}, {value}, NULL)"
 
 
 def outside(value: str, low: float, high: float) -> str:
@@ -80,4 +81,4 @@ def outside(value: str, low: float, high: float) -> str:
 
 def money(value: str) -> str:
     """The value in euros and cents; null if it is negative or reaches 10^12."""
-    return f"CASE WHEN {value} >= 0 THEN try_cast({value} AS DECIMAL(14, 2)) END"
+    return f"IF({value} >= 0, try_cast({value} AS DECIMAL(14, 2)), NULL)"

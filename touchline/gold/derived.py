@@ -23,19 +23,14 @@ class DerivedStar(Star):
     """
 
     def __init__(self, silver: Tables):
+        super().__init__()
         self._silver = silver
-        self._views: dict[str, DataFrame] = {}
 
     @classmethod
     def from_landing(cls, spark: SparkSession, folder: str) -> Self:
         """The star that the raw tables of a landing folder would give."""
         return cls(clean_tables(raw_tables(spark, folder)))
 
-    def table(self, name: str) -> DataFrame:
-        if name not in self._views:
-            self._views[name] = self._derive(name)
-        return self._views[name]
-
     def reusable(self, rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
@@ -45,7 +40,7 @@ class DerivedStar(Star):
     def with_ids(self, rows: DataFrame, *key_columns: str) -> DataFrame:
         return rows.withColumnsRenamed({column: role_of(column)[1] for column in key_columns})
 
-    def _derive(self, name: str) -> DataFrame:
+    def _open(self, name: str) -> DataFrame:
         if name == DIM_DATE.name:
             return calendar(self._silver)
         if name in AGGREGATES:

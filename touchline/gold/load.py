@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from touchline.frames import Tables
 from touchline.gold.calendar import calendar
-from touchline.gold.model import DIM_DATE, LOAD_STAGES, Dimension, Fact
+from touchline.gold.model import DIM_DATE, DIMENSIONS, FACTS, LOAD_STAGES, Dimension, Fact
 from touchline.gold.rows import SHAPES
 from touchline.gold.star import StoredStar
 from touchline.operators.keys import assign_keys
 from touchline.operators.merge import NEVER, Merged, upsert
-from touchline.silver.entities import DATED_ENTITIES
+from touchline.silver.entities import DATED_ENTITIES, ENTITIES, SYNTHETIC
 from touchline.silver.load import stored_silver
-from touchline.storage.table import TableSpec
+from touchline.storage.audit import Counts
 from touchline.storage.warehouse import Run
 from touchline.threads import map_together, run_together
 
@@ -23,18 +23,20 @@ def load_gold(run: Run) -> dict[str, Merged]:
     if not any(run.table(entity.spec).row_count() for entity in DATED_ENTITIES):
         return {}
     silver = stored_silver(run.warehouse)
-    tables = [table for stage in LOAD_STAGES for table in stage]
-    dates, others = run_together(run.spark, lambda: load_calendar(run, silver), lambda: load_tables(run, silver, tables))
+    dates, others = run_together(
+        run.spark,
+        lambda: load_calendar(run, silver),
+        lambda: load_tables(run, silver, [*DIMENSIONS.values(), *FACTS.values()]),
+    )
     return {DIM_DATE.name: dates, **others}
 
 
 def load_tables(run: Run, silver: Tables, tables: Collection[Dimension | Fact]) -> dict[str, Merged]:
     """Load the given dimensions and facts, each after those whose keys it stores."""
-    sources = {table.source: silver(table.source) for table in tables}
 
     def load(table: Dimension | Fact) -> tuple[str, Merged]:
         loader = load_dimension if isinstance(table, Dimension) else load_fact
-        return table.spec.name, loader(run, table, sources[table.source])
+        return table.spec.name, loader(run, table, silver(table.source))
 
     stages = [[table for table in stage if table in tables] for stage in LOAD_STAGES]
     return dict(result for stage in stages for result in map_together(run.spark, load, stage))
@@ -42,37 +44,44 @@ def load_tables(run: Run, silver: Tables, tables: Collection[Dimension | Fact])
 
 def load_calendar(run: Run, silver: Tables) -> Merged:
     """Add the days that the calendar lacks; stored days are never changed."""
-    return _merge(run, DIM_DATE, calendar(silver), update_when=NEVER)
+    with run.step("gold", DIM_DATE.name) as counts:
+        return _reported(upsert(run.table(DIM_DATE), calendar(silver), update_when=NEVER), counts)
 
 
 def load_dimension(run: Run, dimension: Dimension, source: DataFrame) -> Merged:
     """Overwrite the attributes of known members, which keep their keys; new members get higher keys."""
-    key, table = dimension.surrogate_key, run.table(dimension.spec)
+    name, key, table = dimension.spec.name, dimension.surrogate_key, run.table(dimension.spec)
 
     def with_new_keys(members: DataFrame) -> DataFrame:
         highest = table.read().selectExpr(f"max({key})").first()[0] if table.row_count() else 0
         return assign_keys(members, dimension.business_key, key, above=highest)
 
-    members = SHAPES[dimension.spec.name](source, StoredStar(run.warehouse))
-    keyless = members.selectExpr("*", f"CAST(NULL AS BIGINT) AS {key}")
-    return _merge(run, dimension.spec, keyless, keep=[key], on_insert=with_new_keys)
+    with run.step("gold", name) as counts:
+        keyless = SHAPES[name](source, StoredStar(run.warehouse)).selectExpr("*", f"CAST(NULL AS BIGINT) AS {key}")
+        return _reported(upsert(table, keyless, keep=[key], on_insert=with_new_keys), counts)
 
 
 def load_fact(run: Run, fact: Fact, source: DataFrame, year: int | None = None) -> Merged:
     """Upsert a fact's rows, or only those of one calendar year.
 
     Rows are matched by business key across all years, so one whose date was corrected moves to its
-    new year instead of being stored twice. Years without a change are left alone.
+    new year instead of being stored twice. Years without a change are left alone. A key never changes
+    its origin, so real and synthetic rows are merged apart and fresh clones need no comparison.
     """
+    name, star = fact.spec.name, StoredStar(run.warehouse)
     if year is not None:
         source = source.where(f"year = {year:d}")
-    return _merge(run, fact.spec, SHAPES[fact.spec.name](source, StoredStar(run.warehouse)))
-
-
-def _merge(run: Run, spec: TableSpec, rows: DataFrame, **options) -> Merged:
-    with run.step("gold", spec.name) as counts:
-        merged = upsert(run.table(spec), rows, **options)
-        counts.rows_read = counts.rows_transformed = merged.count()
-        counts.rows_discarded = 0
-        merged.report_to(counts)
+    has_clones = run.table(ENTITIES[fact.source].spec).row_count(origin=SYNTHETIC) > 0
+    with run.step("gold", name) as counts:
+        rows, tallies = SHAPES[name](source, star), []
+        for synthetic in (False, True) if has_clones else (False,):
+            of_origin = rows.where(f"is_synthetic = {synthetic}")
+            tallies += upsert(run.table(fact.spec), of_origin, within=[{"is_synthetic": synthetic}]).tallies
+        return _reported(Merged(tallies), counts)
+
+
+def _reported(merged: Merged, counts: Counts) -> Merged:
+    counts.rows_read = counts.rows_transformed = merged.count()
+    counts.rows_discarded = 0
+    merged.report_to(counts)
     return merged

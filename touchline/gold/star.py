@@ -16,9 +16,18 @@ class Star(ABC):
     only once the rows are few.
     """
 
+    def __init__(self):
+        self._tables: dict[str, DataFrame] = {}
+
     @abstractmethod
+    def _open(self, name: str) -> DataFrame:
+        """Find a table's rows. Called once per name."""
+
     def table(self, name: str) -> DataFrame:
         """All rows of a table, synthetic ones included."""
+        if name not in self._tables:
+            self._tables[name] = self._open(name)
+        return self._tables[name]
 
     def real(self, name: str) -> DataFrame:
         """A fact or the match dimension without its synthetic rows."""
@@ -54,10 +63,11 @@ class Star(ABC):
 
 
 class StoredStar(Star):
-    """The gold layer of a warehouse, each table as it is when asked for."""
+    """The gold layer of a warehouse. Each table stays as it was when first asked for; a new star sees later loads."""
 
     def __init__(self, warehouse: Warehouse):
+        super().__init__()
         self._warehouse = warehouse
 
-    def table(self, name: str) -> DataFrame:
+    def _open(self, name: str) -> DataFrame:
         return self._warehouse.table((GOLD_TABLES | AGGREGATES)[name]).read()

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.cells import INT32_MAX
 
-_WORD_BITS = 64
-_PAGE_WORDS = 8
-_PAGE_BITS = _WORD_BITS * _PAGE_WORDS
+_BITS_PER_WORD_LOG = 6
+_WORDS_PER_PAGE_LOG = 3
 
 
 def look_up(
@@ -38,21 +37,22 @@ def check_ids(rows: DataFrame, column: str, table: DataFrame, id_column: str, na
     however many rows the table has.
     """
     words = ", ".join(
-        f"bit_or(IF({_word(id_column)} = {word}, shiftleft(1L, {_bit(id_column)}), 0L))" for word in range(_PAGE_WORDS)
+        f"bit_or(IF({_word(id_column)} = {word}, {_mask(id_column)}, 0L))" for word in range(2**_WORDS_PER_PAGE_LOG)
     )
-    pages = table.groupBy(F.expr(f"{_page(id_column)} AS _page")).agg(F.expr(f"array({words}) AS _words"))
-    is_set = f"getbit(get(_words, {_word(column)}), {_bit(column)}) = 1"
+    page = f"IF({id_column} >= 0 AND {id_column} <= {INT32_MAX}, {_page(id_column)}, NULL) AS _page"
+    pages = table.groupBy(F.expr(page)).agg(F.expr(f"array({words}) AS _words"))
     paged = rows.join(F.broadcast(pages), F.expr(f"{_page(column)} = _page"), "left")
-    return paged.selectExpr("* EXCEPT (_page, _words)", f"CASE WHEN {is_set} THEN {column} END AS {name}")
+    is_set = f"get(_words, {_word(column)}) & {_mask(column)} <> 0"
+    return paged.selectExpr("* EXCEPT (_page, _words)", f"IF({is_set}, {column}, NULL) AS {name}")
 
 
 def _page(value: str) -> str:
-    return f"CASE WHEN {value} >= 0 AND {value} <= {INT32_MAX} THEN {value} DIV {_PAGE_BITS} END"
+    return f"shiftright({value}, {_BITS_PER_WORD_LOG + _WORDS_PER_PAGE_LOG})"
 
 
 def _word(value: str) -> str:
-    return f"INT({value} DIV {_WORD_BITS} & {_PAGE_WORDS - 1})"
+    return f"INT(shiftright({value}, {_BITS_PER_WORD_LOG}) & {2**_WORDS_PER_PAGE_LOG - 1})"
 
 
-def _bit(value: str) -> str:
-    return f"INT({value} & {_WORD_BITS - 1})"
+def _mask(value: str) -> str:
+    return f"shiftleft(1L, INT({value} & {2**_BITS_PER_WORD_LOG - 1}))"

@@ -5,16 +5,17 @@ A merge has two halves. :func:`find_changes` compares arriving rows with stored
 replaced row are written again, and a merge that changes nothing writes nothing.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from touchline.frames import union_all
 from touchline.functions import exprs, struct_of
 from touchline.storage.audit import Counts
 from touchline.storage.scratch import staged
-from touchline.storage.table import Manifest, Partition, Table
+from touchline.storage.table import WHOLE_TABLE, Manifest, Partition, Table
 
 INSERTED, UPDATED, UNCHANGED, DELETED = "inserted", "updated", "unchanged", "deleted"
 
@@ -64,31 +65,37 @@ def upsert(
     keep: Sequence[str] = (),
     update_when: str = IF_DIFFERENT,
     on_insert: Callable[[DataFrame], DataFrame] = _as_is,
-    notes: Mapping[str, Any] | None = None,
+    within: Sequence[Partition] = WHOLE_TABLE,
 ) -> Merged:
     """Merge rows, unique by the table's key, all at once or not at all. Stored rows are never deleted.
 
     An updated row keeps its stored value in the ``keep`` columns. ``on_insert`` completes the new
-    rows, for instance with surrogate keys. ``notes`` are published together with the change.
+    rows, for instance with surrogate keys. If the rows' keys can only be stored ``within`` some
+    partitions, the others are not read; with nothing to compare, the rows are simply appended.
     """
     base = table.manifest()
-    if not base.parts:
+    if not any(part.lies_in(within) for part in base.parts):
         parts = table.prepare(on_insert(rows))
-        table.publish(base, parts, notes=notes)
+        table.publish(base, parts)
         return Merged([Tally(INSERTED, {}, part.partition, part.rows) for part in parts])
-    with staged(find_changes(table, rows, keep=keep, update_when=update_when)) as changes:
-        return apply_changes(table, changes, base, on_insert=on_insert, notes=notes)
+    with staged(find_changes(table, rows, keep=keep, update_when=update_when, within=within)) as changes:
+        return apply_changes(table, changes, base, on_insert)
 
 
 def find_changes(
-    table: Table, rows: DataFrame, *, keep: Sequence[str] = (), update_when: str = IF_DIFFERENT
+    table: Table,
+    rows: DataFrame,
+    *,
+    keep: Sequence[str] = (),
+    update_when: str = IF_DIFFERENT,
+    within: Sequence[Partition] = WHOLE_TABLE,
 ) -> DataFrame:
     """One row per arriving row: its ``action``, its partition, and the whole row ``before`` and ``after``.
 
     The last two are structs, and null for an unchanged row, which can thus be counted but takes no space.
     """
     columns, key = table.spec.columns, list(table.spec.key)
-    stored = table.read().selectExpr(*key, "struct(*) AS before")
+    stored = table.read(within).selectExpr(*key, "struct(*) AS before")
     values = {name: f"IF(before IS NULL, {name}, before.{name})" if name in keep else name for name in columns}
     after = struct_of(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in columns.items())
     action = f"CASE WHEN before IS NULL THEN '{INSERTED}' WHEN {update_when} THEN '{UPDATED}' ELSE '{UNCHANGED}' END"
@@ -106,22 +113,19 @@ def find_changes(
 
 
 def apply_changes(
-    table: Table,
-    changes: DataFrame,
-    base: Manifest,
-    *,
-    on_insert: Callable[[DataFrame], DataFrame] = _as_is,
-    notes: Mapping[str, Any] | None = None,
+    table: Table, changes: DataFrame, base: Manifest, on_insert: Callable[[DataFrame], DataFrame] = _as_is
 ) -> Merged:
     """Publish changes that were found against ``base``. They are read several times, so stage them first."""
     merged = _tally(changes, table.spec.partition_by)
-    if not merged.count(INSERTED, UPDATED):
-        return merged
     outdated = [tally.before for tally in merged.tallies if tally.action == UPDATED]
-    updated = changes.where(f"action = '{UPDATED}'").selectExpr("after.*")
-    inserted = on_insert(changes.where(f"action = '{INSERTED}'").selectExpr("after.*"))
-    neighbours = table.read(outdated).join(updated, list(table.spec.key), "left_anti")
-    table.write(neighbours.unionByName(updated).unionByName(inserted), outdated, notes, base)
+    to_write = []
+    if merged.count(INSERTED):
+        to_write.append(on_insert(changes.where(f"action = '{INSERTED}'").selectExpr("after.*")))
+    if merged.count(UPDATED):
+        updated = changes.where(f"action = '{UPDATED}'").selectExpr("after.*")
+        to_write += [updated, table.read(outdated).join(updated, list(table.spec.key), "left_anti")]
+    if to_write:
+        table.write(union_all(to_write), replacing=outdated, base=base)
     return merged
 
 

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load runs several hundred distinct stages; the default cache of 100 would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets a longer method, which is slower than giving up whole-stage code for that stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -4,7 +4,6 @@ These are plain transformations. The batch load, the streams and the orphan repl
 """
 
 from collections.abc import Collection, Sequence
-from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +14,7 @@ from touchline.operators.lookup import check_ids, look_up
 from touchline.operators.rules import describe_broken, first_broken
 from touchline.silver.entities import BAD_NUMBER, ENTITIES, ORPHAN, PARENT_NAMES, REAL, REPEAT, Entity, Link
 from touchline.storage.scratch import materialize
+from touchline.threads import once_per_name
 
 VALID = "broken_rule IS NULL"
 REJECTED = "broken_rule IS NOT NULL"
@@ -63,13 +63,11 @@ def inspect(entity: Entity, raw: DataFrame, parents: Tables) -> DataFrame:
 
 
 def _look_up(rows: DataFrame, link: Link, parents: Tables) -> DataFrame:
-    """Add the link's ``known_`` and ``parent_`` columns. An integer id that only has to exist needs no shuffle."""
-    parent, key = parents(link.parent), ENTITIES[link.parent].fields[0]
-    if key.kind == "bigint" and not link.borrowed:
-        return check_ids(rows, link.column, parent, key.name, f"known_{link.column}")
-    borrowed = (f"{name} AS parent_{name}" for name in link.borrowed)
-    known = parent.selectExpr(f"{key.name} AS {link.column}", f"{key.name} AS known_{link.column}", *borrowed)
-    return look_up(rows, known, [link.column])
+    """Add the link's ``known_`` column. Integer ids, the only kind that large tables use, need no shuffle."""
+    parent, key, known = parents(link.parent), ENTITIES[link.parent].fields[0], f"known_{link.column}"
+    if key.kind == "bigint":
+        return check_ids(rows, link.column, parent, key.name, known)
+    return look_up(rows, parent.selectExpr(f"{key.name} AS {link.column}", f"{key.name} AS {known}"), [link.column])
 
 
 def _repaired(entity: Entity, inspected: DataFrame) -> DataFrame:
@@ -77,17 +75,38 @@ def _repaired(entity: Entity, inspected: DataFrame) -> DataFrame:
     return inspected.where(VALID).selectExpr(*values, "row_id")
 
 
-def latest_valid(entity: Entity, inspected: DataFrame) -> DataFrame:
-    """The repaired, valid row with the highest ``row_id`` of each key, in the stored table's columns."""
-    deduplicate = keep_latest if entity.name in PARENT_NAMES else drop_superseded
-    latest = deduplicate(_repaired(entity, inspected), entity.key, "row_id")
+def _with_game_dates(rows: DataFrame, parents: Tables) -> DataFrame:
+    dated = look_up(rows, parents("games").selectExpr("game_id", "game_date AS date_of_game"), ["game_id"])
+    filled = {"game_date": "coalesce(game_date, date_of_game) AS game_date"}
+    return dated.selectExpr(*(filled.get(column, column) for column in rows.columns))
+
+
+def latest_valid(entity: Entity, inspected: DataFrame, parents: Tables, is_staged: bool = False) -> DataFrame:
+    """The repaired, valid row with the highest ``row_id`` of each key, in the stored table's columns.
+
+    Staged rows are cheap to read twice, so only the few without a date are sent to their games, and
+    de-duplication is the one shuffle of the whole table. Otherwise the games are joined last, where
+    the optimizer drops the join for a job that uses no date.
+    """
+    rows = _repaired(entity, inspected)
+    if entity.dated_by_game and is_staged:
+        undated = _with_game_dates(rows.where("game_date IS NULL"), parents)
+        rows = rows.where("game_date IS NOT NULL").unionByName(undated)
+    rows = (keep_latest if entity.name in PARENT_NAMES else drop_superseded)(rows, entity.key, "row_id")
+    if entity.dated_by_game and not is_staged:
+        rows = _with_game_dates(rows, parents)
     if not entity.date_column:
-        return latest
-    return latest.selectExpr(
+        return rows
+    return rows.selectExpr(
         "*", "CAST(NULL AS STRING) AS synthetic_batch", f"'{REAL}' AS origin", f"year({entity.date_column}) AS year"
     )
 
 
+def clean(entity: Entity, raw: DataFrame, parents: Tables) -> DataFrame:
+    """Raw rows as silver rows, for a job that has no use for the rejects."""
+    return latest_valid(entity, inspect(entity, raw, parents), parents)
+
+
 def rejected(entity: Entity, inspected: DataFrame) -> DataFrame:
     """Each rejected row with its first broken rule, and its typed but unrepaired values as JSON."""
     record = f"to_json({struct_of(entity.business_columns)}, map('ignoreNullFields', 'false'))"
@@ -112,7 +131,7 @@ def repairs(entity: Entity, inspected: DataFrame) -> DataFrame:
 def known_parents(raw: Tables) -> Tables:
     """Just enough of each clean table to check its children against: its keys and the columns that rules read."""
 
-    @cache
+    @once_per_name
     def parent(name: str) -> DataFrame:
         entity = ENTITIES[name].essentials()
         return keep_latest(_repaired(entity, judge(entity, read_cells(entity, raw(name)), parent)), entity.key, "row_id")
@@ -131,10 +150,10 @@ def clean_tables(raw: Tables, pinned: Collection[str] = ()) -> Tables:
     def parents(name: str) -> DataFrame:
         return silver(name) if name in pinned else unpinned_parents(name)
 
-    @cache
+    @once_per_name
     def silver(name: str) -> DataFrame:
         entity = ENTITIES[name]
-        rows = latest_valid(entity, inspect(entity, raw(name), parents))
+        rows = clean(entity, raw(name), parents)
         return materialize(rows) if name in pinned else rows
 
     return silver

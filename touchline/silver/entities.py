@@ -50,17 +50,16 @@ class Field(NamedTuple):
 
 
 class Link(NamedTuple):
-    """A foreign key. Its lookup yields ``known_<column>`` and, for each borrowed column, ``parent_<name>``."""
+    """A foreign key. Its lookup yields ``known_<column>``: the value if the parent has it, else null."""
 
     column: str
     parent: str
     required: bool = True
-    borrowed: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class Entity:
-    """Everything that cleaning needs to know about one table."""
+    """Everything that cleaning needs to know about one table. With ``dated_by_game``, a blank date is the game's."""
 
     name: str
     key: tuple[str, ...]
@@ -68,6 +67,7 @@ class Entity:
     rules: tuple[Rule, ...]
     links: tuple[Link, ...] = ()
     date_column: str | None = None
+    dated_by_game: bool = False
 
     @property
     def business_columns(self) -> list[str]:
@@ -107,8 +107,8 @@ def _id(name: str, repair: str | None = None) -> Field:
     return Field(name, "bigint", cells.integer(name), repair)
 
 
-def _date(name: str, cell: str, repair: str | None = None) -> Field:
-    return Field(name, "date", cells.date(cell), repair, watched=cell)
+def _date(name: str, cell: str) -> Field:
+    return Field(name, "date", cells.date(cell), watched=cell)
 
 
 def _integer(name: str, low: int, high: int, kind: str = "int") -> Field:
@@ -120,7 +120,8 @@ def _unchecked_id(name: str) -> Field:
 
 
 def _metric(name: str) -> Field:
-    return Field(name, "int", cells.integer(name), f"coalesce({within(name, 0, INT16_MAX)}, 0)", name, counted=True)
+    """A tally that is 0 when missing or absurdly high. Negative ones never get here: a rule rejects them."""
+    return Field(name, "int", cells.integer(name), f"IF({name} <= {INT16_MAX}, {name}, 0)", name, counted=True)
 
 
 def _number(name: str, kind: str, repair: str) -> Field:
@@ -164,8 +165,6 @@ def _minute_rule(column: str) -> Rule:
 
 
 _MARKET_VALUE = _number("market_value_in_eur", "decimal(14,2)", cells.money("market_value_in_eur"))
-_OWN_OR_GAME_DATE = _date("game_date", "date", "coalesce(game_date, parent_game_date)")
-_GAME_LINK = Link("game_id", "games", borrowed=("game_date",))
 
 COMPETITIONS = Entity(
     name="competitions",
@@ -237,10 +236,11 @@ APPEARANCES = Entity(
     name="appearances",
     key=("appearance_id",),
     date_column="game_date",
+    dated_by_game=True,
     fields=(
         _text("appearance_id"),
         *map(_id, ("game_id", "player_id", "player_club_id")),
-        _OWN_OR_GAME_DATE,
+        _date("game_date", "date"),
         *map(_metric, APPEARANCE_METRICS),
     ),
     rules=(
@@ -252,17 +252,18 @@ APPEARANCES = Entity(
         *map(_negative_rule, ("goals", "assists", "yellow_cards", "red_cards")),
         _minute_rule("minutes_played"),
     ),
-    links=(_GAME_LINK, Link("player_id", "players"), Link("player_club_id", "clubs")),
+    links=(Link("game_id", "games"), Link("player_id", "players"), Link("player_club_id", "clubs")),
 )
 
 GAME_EVENTS = Entity(
     name="game_events",
     key=("game_event_id",),
     date_column="game_date",
+    dated_by_game=True,
     fields=(
         _event_id(),
         _id("game_id"),
-        _OWN_OR_GAME_DATE,
+        _date("game_date", "date"),
         _integer("minute", *MINUTE_RANGE),
         _label("type"),
         _id("club_id"),
@@ -277,7 +278,7 @@ GAME_EVENTS = Entity(
         _parent_rule("club_id", "club"),
         _minute_rule("minute"),
     ),
-    links=(_GAME_LINK, Link("club_id", "clubs"), Link("player_id", "players", required=False)),
+    links=(Link("game_id", "games"), Link("club_id", "clubs"), Link("player_id", "players", required=False)),
 )
 
 PLAYER_VALUATIONS = Entity(

@@ -70,7 +70,7 @@ def load_table(run: Run, entity: Entity, raw: DataFrame, parents: Tables, **merg
         if not read:
             return TableLoad(entity.name, EMPTY_SOURCE)
 
-        winners = cleaning.latest_valid(entity, inspected)
+        winners = cleaning.latest_valid(entity, inspected, parents, is_staged=True)
         merged = upsert(run.table(entity.spec), winners, keep=ORIGIN_MARKS, **merge_options)
         repeats = read - rejected - merged.count()
         repairs = report_frame(

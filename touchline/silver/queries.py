@@ -1,5 +1,7 @@
 """Silver jobs run from a landing folder into a new scratch warehouse."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.frames import report_frame
@@ -88,12 +90,15 @@ def silver_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_frame(spark, {"run_no": "int", "table_name": "string", **dict.fromkeys(counts, "bigint")}, lines)
 
 
-def _fill_ledger(spark: SparkSession, data_dir: str, entries_of) -> Warehouse:
+def _fill_ledger(spark: SparkSession, data_dir: str, entries_of: Callable[[Entity, DataFrame], DataFrame]) -> Warehouse:
     """Inspect all raw tables side by side and write only the ledger, not silver itself."""
     raw, run = raw_tables(spark, data_dir), Warehouse.scratch(spark).start_run()
     parents = known_parents(raw)
-    entries = {name: entries_of(entity, cleaning.inspect(entity, raw(name), parents)) for name, entity in ENTITIES.items()}
-    map_together(spark, lambda name: ledger.record(run, name, entries[name]), entries)
+
+    def record(entity: Entity) -> None:
+        ledger.record(run, entity.name, entries_of(entity, cleaning.inspect(entity, raw(entity.name), parents)))
+
+    map_together(spark, record, ENTITIES.values())
     return run.warehouse
 
 

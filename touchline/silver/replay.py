@@ -37,7 +37,7 @@ def replay_orphans(run: Run, entity: Entity, rejected_by: str, raw: DataFrame, p
         retried = cleaning.check_optional_links(entity, cleaning.judge(entity, orphans, parents), parents)
         verdicts = materialize(look_up(retried, newest, key).selectExpr("*", f"{outcome} AS outcome"))
 
-        recovered = cleaning.latest_valid(entity, verdicts.where(f"outcome = '{RECOVERED}'"))
+        recovered = cleaning.latest_valid(entity, verdicts.where(f"outcome = '{RECOVERED}'"), parents)
         merged = upsert(run.table(entity.spec), recovered, keep=ORIGIN_MARKS, update_when=if_newer("row_id"))
         merged.report_to(counts)
         counts.rows_read = verdicts.count()

@@ -100,7 +100,7 @@ def apply_batch(batch: Batch, live: LiveTotals, parents: Tables) -> None:
     up on the versions alone.
     """
     versions, totals = batch.run.table(live.versions), batch.run.table(live.totals)
-    clean = cleaning.latest_valid(live.entity, cleaning.inspect(live.entity, batch.rows, parents))
+    clean = cleaning.clean(live.entity, batch.rows, parents)
     base = versions.manifest()
     found = find_changes(versions, live.describe(clean, parents), update_when=if_newer("row_id"))
     with batch.run.step("live", live.totals.name) as counts, staged(found) as changes:

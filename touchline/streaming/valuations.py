@@ -41,7 +41,7 @@ def maintain_current_values(warehouse: Warehouse, raw: DataFrame, parents: Table
 
     def apply(batch: Batch) -> None:
         table = warehouse.table(CURRENT_VALUES)
-        clean = cleaning.latest_valid(PLAYER_VALUATIONS, cleaning.inspect(PLAYER_VALUATIONS, batch.rows, parents))
+        clean = cleaning.clean(PLAYER_VALUATIONS, batch.rows, parents)
         with batch.run.step("live", CURRENT_VALUES.name) as counts, staged(clean.select("player_id", *_DAY)) as days:
             known = table.read().join(days, "player_id", "left_semi")
             upsert(table, _latest_two(days.unionByName(_as_days(known)))).report_to(counts)

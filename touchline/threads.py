@@ -1,7 +1,10 @@
 """Submit independent Spark jobs side by side, so that a small table does not leave the cluster idle."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,3 +27,14 @@ def map_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Like :func:`map_together`, for different jobs without arguments."""
     return map_together(spark, lambda job: job(), jobs)
+
+
+def once_per_name(make: Callable[[str], Result]) -> Callable[[str], Result]:
+    """Like ``functools.cache``, but a thread that asks for a result in the making waits for it."""
+    cached, locks = cache(make), defaultdict(Lock)
+
+    def get(name: str) -> Result:
+        with locks[name]:
+            return cached(name)
+
+    return get
