@@ -48,7 +48,17 @@ ODD_NUMBERS = (
     *("-1", "-0.4", "-0.5", "130.4", "130.5", "99.9", "99.94", "260", "261", "32767", "32768", "2147483648"),
 )
 ODD_AMOUNTS = (*ODD_NUMBERS, "0", "0.005", "-0.001", "999999999999.99", "999999999999.995", "1000000000000", "€1.5m")
-ODD_DATES = (*BLANKS, "tbc", "2023-02-30", "12/31/2021", "2022-3-7", "0000-01-01", "20210412", "\t2021-01-01", "2021-01/01")
+ODD_DATES = (
+    *BLANKS,
+    "tbc",
+    "2023-02-30",
+    "12/31/2021",
+    "2022-3-7",
+    "0000-01-01",
+    "20210412",
+    "\t2021-01-01",
+    "2021-01/01",
+)
 
 
 class DirtySource:
@@ -80,8 +90,15 @@ class DirtySource:
 
     def _date(self, first_year: int, years: int, odd_share: float = 0.06) -> str | None:
         day = date(first_year, 1, 1) + timedelta(self._random.randrange(365 * years))
-        day = self._or_odd(day, (day.replace(month=6, day=30), day.replace(month=7, day=1), day.replace(month=12, day=31)), 0.2)
-        spellings = (f"{day} 18:30:00", f"{day:%Y/%m/%d}", f"{day.day}/{day.month}/{day.year}", f" {day:%d-%m-%Y}\nlate")
+        day = self._or_odd(
+            day, (day.replace(month=6, day=30), day.replace(month=7, day=1), day.replace(month=12, day=31)), 0.2
+        )
+        spellings = (
+            f"{day} 18:30:00",
+            f"{day:%Y/%m/%d}",
+            f"{day.day}/{day.month}/{day.year}",
+            f" {day:%d-%m-%Y}\nlate",
+        )
         return self._or_odd(self._or_odd(str(day), spellings, 0.3), ODD_DATES, odd_share)
 
     def _competition(self) -> dict:
@@ -132,9 +149,13 @@ class DirtySource:
         }
 
     def _appearance(self) -> dict:
-        metrics = {name: self._integer(self._hot(range(3)), 0.01) for name in ("goals", "assists", "yellow_cards", "red_cards")}
+        metrics = {
+            name: self._integer(self._hot(range(3)), 0.01) for name in ("goals", "assists", "yellow_cards", "red_cards")
+        }
         return {
-            "appearance_id": self._or_odd(f"a{self._random.randrange(6000)}", (*BLANKS, " hot ", "HOT", "é" * 40, "x" * 41), 0.1),
+            "appearance_id": self._or_odd(
+                f"a{self._random.randrange(6000)}", (*BLANKS, " hot ", "HOT", "é" * 40, "x" * 41), 0.1
+            ),
             "game_id": self._integer(self._hot(self.games[:-15])),
             "player_id": self._integer(self._hot(self.players)),
             "player_club_id": self._integer(self._hot(self.clubs)),
@@ -145,7 +166,9 @@ class DirtySource:
 
     def _event(self) -> dict:
         return {
-            "game_event_id": self._or_odd(f"e{self._random.randrange(1500)}", (*BLANKS, "hot", "SYN-9-x", "y" * 64, "y" * 65), 0.15),
+            "game_event_id": self._or_odd(
+                f"e{self._random.randrange(1500)}", (*BLANKS, "hot", "SYN-9-x", "y" * 64, "y" * 65), 0.15
+            ),
             "date": self._date(2021, 4, 0.1),
             "game_id": self._integer(self._hot(self.games[10:])),
             "minute": self._integer(self._pick([0, 14, 15, 44, 45, 60, 89, 90, 104, 105, 130]), 0.1),
@@ -167,7 +190,15 @@ class DirtySource:
 
     def tables(self) -> dict[str, list[dict]]:
         """Raw rows in no particular order. Row ids are beyond 32 bits and do not follow the deliveries."""
-        makers = (self._competition, self._club, self._player, self._game, self._appearance, self._event, self._valuation)
+        makers = (
+            self._competition,
+            self._club,
+            self._player,
+            self._game,
+            self._appearance,
+            self._event,
+            self._valuation,
+        )
         tables = {}
         for entity, make, size in zip(SOURCE_COLUMNS, makers, (25, 30, 80, 330, 2600, 800, 500)):
             rows = [make() for _ in range(size)]
@@ -208,6 +239,12 @@ def odd_files() -> list[dict]:
         ("lineups", 3, b"who\nnobody\n"),
     ]
     return [
-        {"file_id": 2**62 - place, "entity": entity, "load_no": load_no, "file_name": f"{entity}.csv", "content": content}
+        {
+            "file_id": 2**62 - place,
+            "entity": entity,
+            "load_no": load_no,
+            "file_name": f"{entity}.csv",
+            "content": content,
+        }
         for place, (entity, load_no, content) in enumerate(files)
     ]

@@ -19,7 +19,9 @@ from touchline.streaming.queries import stream_bronze_ingest
 def feed(request):
     """A landing folder, and its files of known entities with what Python's own parser makes of them."""
     folder = request.getfixturevalue(request.param)
-    files = [file for file in pq.read_table(f"{folder}/csv_files.parquet").to_pylist() if file["entity"] in SOURCE_COLUMNS]
+    files = [
+        file for file in pq.read_table(f"{folder}/csv_files.parquet").to_pylist() if file["entity"] in SOURCE_COLUMNS
+    ]
     return folder, [(file, parse_with_python(file["entity"], file["content"])) for file in files]
 
 
@@ -30,7 +32,9 @@ def test_file_reports(spark, feed):
         schema = SOURCE_COLUMNS[file["entity"]]
         missing = ",".join(name for name in schema if name not in header)
         extra = ",".join(name for name in header if name not in schema)
-        expected.append((file["file_id"], file["entity"], encoding, len(records) + skipped, len(records), skipped, missing, extra))
+        expected.append(
+            (file["file_id"], file["entity"], encoding, len(records) + skipped, len(records), skipped, missing, extra)
+        )
     assert rows_of(queries.bronze_csv_ingest(spark, folder)) == in_order(expected)
 
 
@@ -49,8 +53,12 @@ def test_streamed_files_add_up(spark, feed):
     folder, files = feed
     totals = {file["entity"]: Counter() for file, _ in files}
     for file, parsed in files:
-        totals[file["entity"]].update(files=1, latin=parsed.encoding == "latin-1", skipped=parsed.skipped, rows=len(parsed.records))
-    assert rows_of(stream_bronze_ingest(spark, folder)) == in_order((entity, *sums.values()) for entity, sums in totals.items())
+        totals[file["entity"]].update(
+            files=1, latin=parsed.encoding == "latin-1", skipped=parsed.skipped, rows=len(parsed.records)
+        )
+    assert rows_of(stream_bronze_ingest(spark, folder)) == in_order(
+        (entity, *sums.values()) for entity, sums in totals.items()
+    )
 
 
 def test_a_lone_carriage_return_is_text_and_an_open_quote_ends_with_its_line(spark, tmp_path):
@@ -69,7 +77,9 @@ def test_a_reload_replaces_tables_that_have_files_and_keeps_the_others(spark, di
         (3, "FALTA_ARCHIVO", 0, 4, 1),
         (4, "OK", 1, 0, 4),
     ]
-    assert rows_of(report.where("entity = 'games'").drop("load_no").distinct()) == [("games", "FALTA_ARCHIVO", 0, 0, None)]
+    assert rows_of(report.where("entity = 'games'").drop("load_no").distinct()) == [
+        ("games", "FALTA_ARCHIVO", 0, 0, None)
+    ]
 
 
 def test_feed_rows_get_lineage_and_a_second_load_adds_none(spark, dirty, warehouse):
@@ -91,13 +101,19 @@ def test_an_export_directory_reads_like_the_feed(spark, tmp_path):
     expected = [record for content in ODD_FILE_CONTENTS for record in parse_with_python("game_events", content).records]
     export = read_export(spark, str(tmp_path), "game_events")
     assert in_file_order(export, "game_events") == expected
-    assert export.rows_read == len(expected) + sum(parse_with_python("game_events", content).skipped for content in ODD_FILE_CONTENTS)
+    assert export.rows_read == len(expected) + sum(
+        parse_with_python("game_events", content).skipped for content in ODD_FILE_CONTENTS
+    )
     assert export.extra_columns == ["", "odd, name"]
 
 
 def test_a_large_export_is_split_over_tasks_and_keeps_its_order(spark, tmp_path):
     path = tmp_path / "clubs.csv"
-    path.write_bytes("".join(["club_id,name\n", *(f'{number},"Club, {number}"\n' for number in range(40_000)), "0,Zoë"]).encode("latin-1"))
+    path.write_bytes(
+        "".join(
+            ["club_id,name\n", *(f'{number},"Club, {number}"\n' for number in range(40_000)), "0,Zoë"]
+        ).encode("latin-1")
+    )
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
         export = read_export(spark, str(path), "clubs")
         assert export.rows.rdd.getNumPartitions() > 4
@@ -108,4 +124,6 @@ def test_a_missing_export_is_skipped_and_the_rest_is_audited(warehouse, tmp_path
     (tmp_path / "clubs.csv").write_text("club_id,name\n1,Rovers\n2,United,too long\n3\n")
     statuses = load_exports(warehouse.start_run(), str(tmp_path))
     assert Counter(statuses.values()) == {"OK": 1, "FALTA_ARCHIVO": 6}
-    assert rows_of(warehouse.audit.steps(), "table_name", "rows_read", "rows_discarded", "rows_inserted") == [("clubs", 3, 1, 2)]
+    assert rows_of(
+        warehouse.audit.steps(), "table_name", "rows_read", "rows_discarded", "rows_inserted"
+    ) == [("clubs", 3, 1, 2)]

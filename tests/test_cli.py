@@ -65,7 +65,11 @@ def test_validation_ends_with_a_failing_status_only_when_something_is_wrong(buil
 def test_results_are_printed_or_written(spark, built, dirty_sql, tmp_path, capsys):
     command(built, "report", "top_scorers", "--output", str(tmp_path / "scorers"))
     dirty_sql.assert_matches(spark.read.parquet(str(tmp_path / "scorers")), "top_scorers")
-    for arguments, column in ((["profile", "ranges"], "unreadable_rows"), (["audit"], "rows_affected"), (["rejects"], "rule_id")):
+    for arguments, column in (
+        (["profile", "ranges"], "unreadable_rows"),
+        (["audit"], "rows_affected"),
+        (["rejects"], "rule_id"),
+    ):
         command(built, *arguments)
         assert column in capsys.readouterr().out
 

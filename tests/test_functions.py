@@ -21,10 +21,35 @@ def evaluated(spark, expression: str, inputs, kind: str = "string") -> dict:
 INTEGERS = {
     **{"12": 12, " +12 ": 12, "0012": 12, "0": 0, "-0": 0, "12.5": 13, "-12.5": -13, "12.49": 12, "\t7\r\n": 7},
     **{"2147483648": 2**31, "999999999999999.5": 10**15, "1." + "4" + "9" * 60: 1},
-    **dict.fromkeys([None, "", " ", "1.", ".5", "1e3", "1,5", "７", "+", "1 2", "0" * 16, "7\x00", "\x017", "7\u2028", "7\u00a0", "7d"]),
+    **dict.fromkeys(
+        [
+            None,
+            "",
+            " ",
+            "1.",
+            ".5",
+            "1e3",
+            "1,5",
+            "７",
+            "+",
+            "1 2",
+            "0" * 16,
+            "7\x00",
+            "\x017",
+            "7\u2028",
+            "7\u00a0",
+            "7d",
+        ]
+    ),
 }
 AMOUNTS = {
-    **{"1.": Decimal(1), ".5": Decimal("0.5"), "0.005": Decimal("0.01"), "-0": Decimal(0), "0.004" + "9" * 40: Decimal(0)},
+    **{
+        "1.": Decimal(1),
+        ".5": Decimal("0.5"),
+        "0.005": Decimal("0.01"),
+        "-0": Decimal(0),
+        "0.004" + "9" * 40: Decimal(0),
+    },
     **{"999999999999.994": Decimal("999999999999.99")},
     **dict.fromkeys(["-0.001", "-0." + "0" * 40 + "1", "999999999999.995", "1000000000000", ".", "NaN", "€1.5m"]),
 }
@@ -34,7 +59,9 @@ DATES = {
         date(2024, 2, 5),
     ),
     **{"0001-01-01": date(1, 1, 1), "10/10/1582": date(1582, 10, 10), "9999-12-31": date(9999, 12, 31)},
-    **dict.fromkeys(["2023-02-29", "12/31/2021", "2022-3-7", "0000-01-01", "1/1/0000", "2024-02/05", "5/2-2024", "\t2024-02-05"]),
+    **dict.fromkeys(
+        ["2023-02-29", "12/31/2021", "2022-3-7", "0000-01-01", "1/1/0000", "2024-02/05", "5/2-2024", "\t2024-02-05"]
+    ),
 }
 LABELS = {" a ": "a", "NA": "NA", "\t": "\t", "\u00a0": "\u00a0", **dict.fromkeys([None, "", "   "], "Desconocido")}
 
@@ -42,7 +69,12 @@ LABELS = {" a ": "a", "NA": "NA", "\t": "\t", "\u00a0": "\u00a0", **dict.fromkey
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize(
     ("expression", "expected"),
-    [(cells.integer("x"), INTEGERS), (cells.money(cells.number("x")), AMOUNTS), (cells.date("x"), DATES), (cells.label("x"), LABELS)],
+    [
+        (cells.integer("x"), INTEGERS),
+        (cells.money(cells.number("x")), AMOUNTS),
+        (cells.date("x"), DATES),
+        (cells.label("x"), LABELS),
+    ],
     ids=["integer", "money", "date", "label"],
 )
 def test_cells_read_as_documented(spark, expression, expected, ansi):
@@ -86,10 +118,14 @@ def test_ratios_round_exact_ties_up(spark):
 
 def test_checksum_ignores_order_but_sees_a_null_change_columns(spark):
     def checksum(*rows):
-        return report_frame(spark, {"a": "string", "b": "string"}, rows).selectExpr(hashing.checksum(["a", "b"])).first()[0]
+        return report_frame(
+            spark, {"a": "string", "b": "string"}, rows
+        ).selectExpr(hashing.checksum(["a", "b"])).first()[0]
 
     assert checksum(("x", None), ("y", "z")) == checksum(("y", "z"), ("x", None))
-    assert len({checksum(("x", None)), checksum((None, "x")), checksum(("x", "")), checksum(("x", None), ("x", None))}) == 4
+    assert len(
+        {checksum(("x", None)), checksum((None, "x")), checksum(("x", "")), checksum(("x", None), ("x", None))}
+    ) == 4
 
 
 def test_draws_cover_their_range_evenly(spark):

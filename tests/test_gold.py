@@ -42,7 +42,10 @@ def test_reports_on_stored_gold(loaded, sample_sql, name):
 
 
 def test_control_totals_obey_the_laws_of_the_game(loaded):
-    total = {(name.removeprefix("agg_"), measure): value for name, measure, value in control_totals(StoredStar(loaded)).collect()}
+    total = {
+        (name.removeprefix("agg_"), measure): value
+        for name, measure, value in control_totals(StoredStar(loaded)).collect()
+    }
     wins, draws = total["home_away", "home_wins"] + total["home_away", "away_wins"], total["home_away", "draws"]
     assert total["club_season", "matches"] == 2 * total["home_away", "matches"] == 2 * (wins + draws)
     assert total["club_season", "goals_for"] == total["club_season", "goals_against"]
@@ -67,7 +70,9 @@ def test_loading_again_changes_no_file(loaded, copy_of, sample):
 
 def test_members_keep_their_keys_and_new_ones_get_higher_keys(spark, warehouse):
     def load(*players):
-        load_dimension(warehouse.start_run(), model.DIM_PLAYER, clean_tables(raw_frames(spark, players=players))("players"))
+        load_dimension(
+            warehouse.start_run(), model.DIM_PLAYER, clean_tables(raw_frames(spark, players=players))("players")
+        )
         return {row.player_id: row for row in warehouse.table(model.DIM_PLAYER.spec).read().collect()}
 
     before = load({"player_id": "5", "height_in_cm": "180"}, {"player_id": "9"})

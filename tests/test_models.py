@@ -67,7 +67,11 @@ class CrowdedStar(Star):
     def __init__(self, spark, tasks: int):
         super().__init__()
         rows = spark.range(0, 400_000, 1, tasks).selectExpr(
-            "id", "id % 200000 AS player_key", "id % 50000 AS match_key", "1 AS competition_key", "false AS is_synthetic"
+            "id",
+            "id % 200000 AS player_key",
+            "id % 50000 AS match_key",
+            "1 AS competition_key",
+            "false AS is_synthetic",
         )
         self._given = {
             "fact_player_performance": rows,
@@ -91,7 +95,9 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, sample, sample_sql)
         if value is not None:
             groups[positions[player], season].append(value)
     actual = approx_value_quantiles(spark, sample).collect()
-    assert {(position, season): size for position, season, size, *_ in actual} == {key: len(group) for key, group in groups.items()}
+    assert {(position, season): size for position, season, size, *_ in actual} == {
+        key: len(group) for key, group in groups.items()
+    }
     for position, season, size, *bands in actual:
         values, slack = sorted(groups[position, season]), 0.01 * size + 1
         for share, band in zip((0.25, 0.5, 0.75, 0.95), bands, strict=True):
@@ -109,9 +115,14 @@ def test_market_values_beat_the_training_mean(large_star):
 
 def test_market_values_of_the_test_season_do_not_leak_into_its_predictions(loaded):
     inflated = F.expr("market_value_in_eur * IF(valuation_date >= DATE '2023-07-01', 3, 1)")
-    stars = altered(loaded), altered(loaded, player_valuations=lambda rows: rows.withColumn("market_value_in_eur", inflated))
+    stars = altered(loaded), altered(
+        loaded, player_valuations=lambda rows: rows.withColumn("market_value_in_eur", inflated)
+    )
     plain, tampered = (market_value.predict_market_values(star).predictions for star in stars)
-    assert_same_rows(rows_of(plain, "player_id", "season", "predicted_value"), rows_of(tampered, "player_id", "2023", "predicted_value"))
+    assert_same_rows(
+        rows_of(plain, "player_id", "season", "predicted_value"),
+        rows_of(tampered, "player_id", "2023", "predicted_value"),
+    )
 
 
 def test_outcomes_beat_the_training_shares(large_star):
@@ -133,7 +144,9 @@ def test_a_match_knows_nothing_from_its_own_day_or_later(loaded):
         player_valuations=lambda rows: rows.where(f"valuation_date < '{day}'"),
     )
     known = [
-        rows_of(match_outcome.examples(star).where(f"game_date <= '{day}'"), "game_id", *match_outcome.FEATURES.values())
+        rows_of(
+            match_outcome.examples(star).where(f"game_date <= '{day}'"), "game_id", *match_outcome.FEATURES.values()
+        )
         for star in (altered(loaded), tampered)
     ]
     assert_same_rows(*known)
@@ -141,7 +154,10 @@ def test_a_match_knows_nothing_from_its_own_day_or_later(loaded):
 
 def test_one_season_gives_no_predictions(loaded):
     star = altered(loaded, games=lambda rows: rows.withColumn("season", F.lit(2023)))
-    for module, predict in ((market_value, market_value.predict_market_values), (match_outcome, match_outcome.predict_outcomes)):
+    for module, predict in (
+        (market_value, market_value.predict_market_values),
+        (match_outcome, match_outcome.predict_outcomes),
+    ):
         predictions = predict(star).predictions
         assert predictions.isEmpty() and predictions.dtypes == list(module.COLUMNS.items())
 
@@ -151,10 +167,16 @@ def test_a_history_without_variety_still_gives_sound_predictions(loaded):
         loaded,
         games=lambda rows: rows.withColumn("home_club_goals", F.lit(50)),
         player_valuations=lambda rows: rows.withColumn("market_value_in_eur", F.expr("CAST(1 AS DECIMAL(14, 2))")),
-        appearances=lambda rows: rows.withColumns(dict.fromkeys(("goals", "assists", "yellow_cards", "red_cards"), F.lit(0))),
+        appearances=lambda rows: rows.withColumns(
+            dict.fromkeys(("goals", "assists", "yellow_cards", "red_cards"), F.lit(0))
+        ),
     )
-    assert rows_of(match_outcome.predict_outcomes(star).predictions, "every(predicted = 'home' AND p_away > 0)") == [(True,)]
-    assert rows_of(market_value.predict_market_values(star).predictions, "every(abs(value_ratio - 1) < 1e-9)") == [(True,)]
+    assert rows_of(
+        match_outcome.predict_outcomes(star).predictions, "every(predicted = 'home' AND p_away > 0)"
+    ) == [(True,)]
+    assert rows_of(
+        market_value.predict_market_values(star).predictions, "every(abs(value_ratio - 1) < 1e-9)"
+    ) == [(True,)]
     assert rows_of(player_profile_clusters(star), "count(DISTINCT cluster)", "max(distance)") == [(1, 0.0)]
 
 
@@ -165,7 +187,9 @@ def test_profiles_are_tight_and_distances_are_to_the_cluster_means(spark, sample
     rates, clusters = np.array([row[1:4] for row in actual]), np.array([row[4] for row in actual])
     points = (rates - rates.mean(axis=0)) / rates.std(axis=0)
     assert set(clusters) == set(range(5))
-    distances = np.linalg.norm(points[:, None] - [points[clusters == cluster].mean(axis=0) for cluster in range(5)], axis=2)
+    distances = np.linalg.norm(
+        points[:, None] - [points[clusters == cluster].mean(axis=0) for cluster in range(5)], axis=2
+    )
     own = distances[np.arange(len(points)), clusters]
     assert [row[5] for row in actual] == pytest.approx(own)
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.95

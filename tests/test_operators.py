@@ -28,12 +28,16 @@ EAGER_SKEW_HANDLING = {
 def skewed(spark):
     """Half of the rows are in group 0, the other groups are tiny, and every shuffle keeps all its tasks."""
     with settings(spark, MANY_SMALL_TASKS):
-        yield spark.range(0, 3000, 1, 6).selectExpr("id", "IF(id % 2 = 0, 0, id % 601) AS g", "pmod(hash(id), 9) - 2 AS v")
+        yield spark.range(0, 3000, 1, 6).selectExpr(
+            "id", "IF(id % 2 = 0, 0, id % 601) AS g", "pmod(hash(id), 9) - 2 AS v"
+        )
 
 
 @pytest.mark.parametrize("deduplicate", [keep_latest, drop_superseded])
 def test_the_latest_row_is_taken_whole(spark, deduplicate):
-    rows = report_frame(spark, {"k": "int", "a": "string", "n": "bigint"}, [(1, "old", 1), (1, None, 2**40), (2, "only", 3)])
+    rows = report_frame(
+        spark, {"k": "int", "a": "string", "n": "bigint"}, [(1, "old", 1), (1, None, 2**40), (2, "only", 3)]
+    )
     assert rows_of(deduplicate(rows, ["k"], "n")) == [(1, None, 2**40), (2, "only", 3)]
 
 
@@ -70,7 +74,9 @@ def test_ids_are_checked_exactly_and_without_shuffling_the_rows(spark):
 def test_surrogate_keys_are_unique_repeatable_and_nearly_dense(spark):
     members = spark.range(STRIPES * 100)
     summaries = [
-        assign_keys(layout, "id", "key", above=70).selectExpr("count(DISTINCT key)", "min(key)", "max(key)", "sum(hash(id, key))").first()
+        assign_keys(layout, "id", "key", above=70).selectExpr(
+            "count(DISTINCT key)", "min(key)", "max(key)", "sum(hash(id, key))"
+        ).first()
         for layout in (members, members.repartition(3))
     ]
     different, lowest, highest, _ = summaries[0]
@@ -82,7 +88,9 @@ def test_surrogate_keys_are_unique_repeatable_and_nearly_dense(spark):
 def test_running_sums_cross_block_borders(skewed):
     actual = ordering.with_running_sums(skewed, ["g"], ["id"], {"n": "1", "total": "v"}, {"last5": "v"}, recent_rows=5)
     in_order = "PARTITION BY g ORDER BY id"
-    expected = skewed.selectExpr("*", f"count(*) OVER ({in_order})", f"sum(v) OVER ({in_order})", f"sum(v) OVER ({in_order} ROWS 4 PRECEDING)")
+    expected = skewed.selectExpr(
+        "*", f"count(*) OVER ({in_order})", f"sum(v) OVER ({in_order})", f"sum(v) OVER ({in_order} ROWS 4 PRECEDING)"
+    )
     assert rows_of(actual) == rows_of(expected)
 
 
@@ -102,7 +110,9 @@ def test_ranks(skewed):
 
 @pytest.mark.parametrize("count", [0, 777, 5000])
 def test_the_first_rows_can_end_inside_a_group(skewed, count):
-    assert rows_of(ordering.take_first(skewed, ["g", "v", "id"], count)) == rows_of(skewed.orderBy("g", "v", "id").limit(count))
+    assert rows_of(ordering.take_first(skewed, ["g", "v", "id"], count)) == rows_of(
+        skewed.orderBy("g", "v", "id").limit(count)
+    )
 
 
 def test_the_median_is_exact_for_odd_and_even_groups(skewed):
@@ -110,7 +120,9 @@ def test_the_median_is_exact_for_odd_and_even_groups(skewed):
     for _, group, value in skewed.collect():
         groups.setdefault(group, []).append(value)
     actual = ordering.summarize_with_median(skewed, ["g"], "v", "median", {"size": "count(*)"})
-    assert_same_rows(actual.collect(), [(group, len(values), statistics.median(values)) for group, values in groups.items()])
+    assert_same_rows(
+        actual.collect(), [(group, len(values), statistics.median(values)) for group, values in groups.items()]
+    )
 
 
 def test_as_of_takes_the_same_day_but_never_a_later_one(spark):
@@ -140,10 +152,14 @@ def test_the_solver_agrees_with_a_direct_solution_on_an_awkward_graph(spark):
         report_frame(spark, {"source": "int", "target": "int", "weight": "double"}, edges),
         tolerance=1e-10,
     )
-    assert [value for _, value in rows_of(solved)] == pytest.approx(np.linalg.solve(np.eye(60) - weights, base), abs=1e-5)
+    assert [value for _, value in rows_of(solved)] == pytest.approx(
+        np.linalg.solve(np.eye(60) - weights, base), abs=1e-5
+    )
 
 
 def test_the_solver_reports_a_system_without_solution(spark, monkeypatch):
     monkeypatch.setattr(fixed_point, "MAX_CYCLES", 1)
     with pytest.raises(fixed_point.NotConvergedError):
-        fixed_point.solve(spark.sql("SELECT 1 AS node, 1D AS base"), spark.sql("SELECT 1 AS source, 1 AS target, 1D AS weight"), 1e-6)
+        fixed_point.solve(
+            spark.sql("SELECT 1 AS node, 1D AS base"), spark.sql("SELECT 1 AS source, 1 AS target, 1D AS weight"), 1e-6
+        )

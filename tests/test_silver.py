@@ -15,7 +15,14 @@ from touchline.silver.entities import APPEARANCES, CLUBS, COMPETITIONS, GAMES, P
 from touchline.silver.load import load_silver, load_table, stored_silver
 from touchline.silver.replay import replay_orphans
 
-GAME = {"game_id": "10", "competition_id": "L1", "season": "2023", "date": "2024-02-05", "home_club_id": "1", "away_club_id": "2"}
+GAME = {
+    "game_id": "10",
+    "competition_id": "L1",
+    "season": "2023",
+    "date": "2024-02-05",
+    "home_club_id": "1",
+    "away_club_id": "2",
+}
 PARENTS = {
     "competitions": [{"competition_id": "L1"}],
     "clubs": [{"club_id": "1"}, {"club_id": "2"}],
@@ -42,7 +49,9 @@ def test_only_the_first_broken_rule_counts(spark):
 def test_the_last_valid_version_wins_whole_and_is_repaired(spark):
     versions = [{"goals": "3", "date": "1/1/2024"}, {"assists": "40000", "minutes_played": "130.4"}, {"goals": "-1"}]
     silver = clean_tables(raw_frames(spark, **PARENTS, appearances=[APPEARANCE | version for version in versions]))
-    assert rows_of(silver("appearances"), "game_date", "goals", "assists", "minutes_played") == [(date(2024, 2, 5), 0, 0, 130)]
+    assert rows_of(silver("appearances"), "game_date", "goals", "assists", "minutes_played") == [
+        (date(2024, 2, 5), 0, 0, 130)
+    ]
 
 
 def test_an_event_without_id_is_named_by_its_raw_cells_and_loses_an_unknown_player(spark):
@@ -53,7 +62,11 @@ def test_an_event_without_id_is_named_by_its_raw_cells_and_loses_an_unknown_play
 
 
 def test_the_ledger_keeps_typed_values_with_their_nulls_and_the_repair_counts(spark, warehouse):
-    clubs = [{"club_id": "x", "squad_size": " 25 "}, {"club_id": "1", "average_age": "25,4"}, {"club_id": "+1", "domestic_competition_id": "?"}]
+    clubs = [
+        {"club_id": "x", "squad_size": " 25 "},
+        {"club_id": "1", "average_age": "25,4"},
+        {"club_id": "+1", "domestic_competition_id": "?"},
+    ]
     raw = raw_frames(spark, clubs=clubs)
     load_table(warehouse.start_run("r1"), CLUBS, raw("clubs"), known_parents(raw))
     (entry,) = ledger.rejected_rows(warehouse).collect()
@@ -68,7 +81,9 @@ def test_an_update_keeps_the_origin_marks(spark, warehouse):
     marks = {"origin": F.lit("sintetico"), "synthetic_batch": F.lit("b1"), "season": F.lit(1999)}
     warehouse.table(GAMES.spec).overwrite(clean_tables(raw)("games").withColumns(marks))
     load_table(warehouse.start_run(), GAMES, raw("games"), known_parents(raw))
-    assert rows_of(stored_silver(warehouse)("games"), "season", "origin", "synthetic_batch") == [(2023, "sintetico", "b1")]
+    assert rows_of(stored_silver(warehouse)("games"), "season", "origin", "synthetic_batch") == [
+        (2023, "sintetico", "b1")
+    ]
 
 
 def test_a_failed_table_keeps_its_rows_stops_the_run_and_can_be_restarted(spark, warehouse):
@@ -76,7 +91,9 @@ def test_a_failed_table_keeps_its_rows_stops_the_run_and_can_be_restarted(spark,
     load_silver(warehouse.start_run("start"), raw_frames(spark, clubs=[{"club_id": "5"}]), stages[1:2])
 
     def failing(entity: str):
-        return raw(entity).withColumn("name", F.expr("STRING(raise_error('disk full'))")) if entity == "clubs" else raw(entity)
+        return raw(entity).withColumn(
+            "name", F.expr("STRING(raise_error('disk full'))")
+        ) if entity == "clubs" else raw(entity)
 
     with pytest.raises(PySparkException, match="disk full"):
         load_silver(warehouse.start_run("first"), failing, stages)
@@ -93,7 +110,12 @@ def test_a_failed_table_keeps_its_rows_stops_the_run_and_can_be_restarted(spark,
 
 def test_replay_stores_only_the_orphans_that_are_now_current(spark, warehouse):
     late = APPEARANCE | {"player_id": "50"}
-    appearances = [late, late | {"appearance_id": "b"}, APPEARANCE | {"appearance_id": "b"}, late | {"appearance_id": "c", "goals": "-1"}]
+    appearances = [
+        late,
+        late | {"appearance_id": "b"},
+        APPEARANCE | {"appearance_id": "b"},
+        late | {"appearance_id": "c", "goals": "-1"},
+    ]
     raw = raw_frames(spark, **PARENTS, appearances=appearances)
     load_table(warehouse.start_run("early"), APPEARANCES, raw("appearances"), known_parents(raw))
     arrived = known_parents(raw_frames(spark, **PARENTS | {"players": [{"player_id": "7"}, {"player_id": "50"}]}))

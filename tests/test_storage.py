@@ -14,7 +14,9 @@ from touchline.storage.scratch import materialize, scratch_root, staged
 from touchline.storage.table import TableSpec
 from touchline.threads import map_together
 
-SPEC = TableSpec("test", "things", {"id": "int", "value": "string", "version": "int", "year": "int"}, ("id",), ("year",))
+SPEC = TableSpec(
+    "test", "things", {"id": "int", "value": "string", "version": "int", "year": "int"}, ("id",), ("year",)
+)
 START = [(1, "a", 5, 2020), (2, None, 5, 2020), (3, "c", 5, 2021), (4, "d", 5, 2022)]
 
 
@@ -48,7 +50,9 @@ def test_a_reader_keeps_its_state_while_the_table_is_replaced(table, things):
 
 
 def test_a_write_that_fails_in_one_task_leaves_no_trace(spark, table):
-    rows = spark.range(0, 100, 1, 4).selectExpr("id", "IF(id = 99, raise_error('lost'), 'x') AS value", "1 AS version", "2020 AS year")
+    rows = spark.range(0, 100, 1, 4).selectExpr(
+        "id", "IF(id = 99, raise_error('lost'), 'x') AS value", "1 AS version", "2020 AS year"
+    )
     with pytest.raises(PySparkException, match="lost"):
         table.overwrite(rows)
     assert rows_of(table.read()) == START
@@ -129,7 +133,8 @@ def test_a_step_is_running_and_then_ok_or_failed(warehouse):
         counts.rows_inserted, counts.rows_updated, counts.rows_unchanged = 2, 3, 4
     with pytest.raises(KeyError), run.step("silver", "bad"):
         raise KeyError("gone")
-    assert rows_of(warehouse.audit.steps(), "table_name", "status", "rows_affected", "error", "finished_at >= started_at") == [
+    steps = warehouse.audit.steps()
+    assert rows_of(steps, "table_name", "status", "rows_affected", "error", "finished_at >= started_at") == [
         ("bad", "ERROR", None, "KeyError: 'gone'", True),
         ("good", "OK", 5, None, True),
     ]

@@ -65,7 +65,9 @@ def test_each_file_lands_once(spark, warehouse, dirty, deliver):
     deliver("csv_files", lambda folder: ingest_files(warehouse, csv_feed_stream(spark, folder)), "game_events")
     files = pq.read_table(f"{dirty}/csv_files.parquet").to_pylist()
     for entity in ("game_events", "clubs"):
-        records = sum(len(parse_with_python(entity, file["content"]).records) for file in files if file["entity"] == entity)
+        records = sum(
+            len(parse_with_python(entity, file["content"]).records) for file in files if file["entity"] == entity
+        )
         assert rows_of(stored_bronze(warehouse)(entity), "count(*)", "count(DISTINCT row_id)") == [(records, records)]
     assert warehouse.table(FILE_REPORTS).row_count() == len(files) - 1
 

@@ -35,7 +35,10 @@ def season_kpis(star: Star) -> DataFrame:
     """Each season's matches, goals, crowds, clubs, players and market value."""
     goals = "sum(home_club_goals + away_club_goals)"
     games = exprs(
-        "count(*) AS matches", f"{goals} AS goals", f"{goals} / count(*) AS goals_per_match", "avg(attendance) AS avg_attendance"
+        "count(*) AS matches",
+        f"{goals} AS goals",
+        f"{goals} / count(*) AS goals_per_match",
+        "avg(attendance) AS avg_attendance",
     )
     squads = exprs("count(*) AS clubs", "CAST(sum(squad_value) AS DECIMAL(24, 2)) AS market_value")
     seasons = star.real("dim_match").groupBy("season").agg(*games)

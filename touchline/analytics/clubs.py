@@ -65,7 +65,9 @@ def squad_value_points_correlation(star: Star) -> DataFrame:
 def league_cost_per_goal(star: Star) -> DataFrame:
     """Squad value per goal of each league's clubs, ranked within the season from cheapest up."""
     leagues = star.table("dim_club").select("club_id", "competition_key").where("competition_key IS NOT NULL")
-    totals = exprs("count(*) AS clubs", "CAST(sum(squad_value) AS DECIMAL(24, 2)) AS squad_value", "sum(goals_for) AS goals")
+    totals = exprs(
+        "count(*) AS clubs", "CAST(sum(squad_value) AS DECIMAL(24, 2)) AS squad_value", "sum(goals_for) AS goals"
+    )
     # The window holds one row per league, and the list of competitions does not grow with the data.
     rank = "rank() OVER (PARTITION BY season ORDER BY cost_per_goal NULLS LAST)"
     ranked = (

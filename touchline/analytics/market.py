@@ -36,14 +36,16 @@ def market_value_rollup(star: Star) -> DataFrame:
     return (
         squads.groupingSets(levels, "season", *hierarchy)
         .agg(*exprs(level, "sum(players) AS players", f"{_TOTAL_VALUE} AS market_value"))
-        .selectExpr("season", "level", *(f"coalesce({name}, '') AS {name}" for name in hierarchy), "players", "market_value")
+        .selectExpr(
+            "season", "level", *(f"coalesce({name}, '') AS {name}" for name in hierarchy), "players", "market_value"
+        )
     )
 
 
 def value_by_position_age(star: Star) -> DataFrame:
     """Mean, exact median and top of the closing values, per position and age, over all seasons."""
-    players = star.table("dim_player").where("date_of_birth IS NOT NULL").select("player_key", "position", "date_of_birth")
-    values = closing_values(star).join(players, "player_key")
+    players = star.table("dim_player").select("player_key", "position", "date_of_birth")
+    values = closing_values(star).join(players.where("date_of_birth IS NOT NULL"), "player_key")
     curve = summarize_with_median(
         values.selectExpr("position", "season - year(date_of_birth) AS age", "market_value", "player_key"),
         keys=["position", "age"],
@@ -69,8 +71,8 @@ def lineup_value_at_match(star: Star) -> DataFrame:
         "CAST(sum(valuation.market_value) AS DECIMAL(24, 2)) AS lineup_value",
         "max(datediff(day, valuation.day)) AS max_value_age_days",
     )
-    lineups = join_as_of(fielded, values, "player_key", "day", "valuation").groupBy("match_key", "club_key").agg(*totals)
-    return star.with_ids(lineups, "match_key", "club_key")
+    valued = join_as_of(fielded, values, "player_key", "day", "valuation")
+    return star.with_ids(valued.groupBy("match_key", "club_key").agg(*totals), "match_key", "club_key")
 
 
 def monthly_squad_value(star: Star) -> DataFrame:
@@ -80,14 +82,18 @@ def monthly_squad_value(star: Star) -> DataFrame:
     than thirteen month ends.
     """
     values = star.reusable(
-        known_values(star, with_club=True).selectExpr("player_key", "club_key", f"{key_date('date_key')} AS day", "market_value")
+        known_values(star, with_club=True).selectExpr(
+            "player_key", "club_key", f"{key_date('date_key')} AS day", "market_value"
+        )
     )
     final_month_end = values.selectExpr("last_day(max(day))").scalar().alias("final_month_end")
     superseded = "lead(day) OVER (PARTITION BY player_key ORDER BY day)"
     month_ends = "INT(months_between(trunc(date_add(until, 1), 'month'), trunc(day, 'month')))"
     snapshots = (
         values.select("*", final_month_end)
-        .selectExpr("*", f"least(date_sub({superseded}, 1), date_add(day, {VALUE_LIFETIME_DAYS}), final_month_end) AS until")
+        .selectExpr(
+            "*", f"least(date_sub({superseded}, 1), date_add(day, {VALUE_LIFETIME_DAYS}), final_month_end) AS until"
+        )
         .selectExpr("*", f"{month_ends} AS month_ends")
         .where("month_ends > 0")
         .selectExpr("*", "explode(sequence(0, month_ends - 1)) AS months_later")

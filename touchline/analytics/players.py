@@ -1,6 +1,6 @@
 """How players perform: rankings, rates, form and scouting shortlists."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.frames import union_all
@@ -22,7 +22,7 @@ FORM_APPEARANCES = 5
 _OUTPUT = ("goals", "assists", "cards", "minutes")
 
 
-def _output_totals() -> list:
+def _output_totals() -> list[Column]:
     return exprs(
         "count(*) AS matches",
         *sums("goals", "assists"),
@@ -46,18 +46,22 @@ def careers(star: Star) -> DataFrame:
 
 def _season_totals(star: Star) -> DataFrame:
     """The player aggregate summed over competitions, for seasons with enough playing time."""
-    totals = star.table("agg_player_season").groupBy("player_id", "season").agg(*exprs(*sums("goals", "assists", "minutes")))
-    return totals.where(f"minutes > {MIN_MINUTES}")
+    seasons = star.table("agg_player_season").groupBy("player_id", "season")
+    return seasons.agg(*exprs(*sums("goals", "assists", "minutes"))).where(f"minutes > {MIN_MINUTES}")
 
 
 def scorer_assist_ranking(star: Star) -> DataFrame:
     """Every player's rank by goals and by assists within each competition and season; ties share a rank."""
     group = ["competition_id", "season"]
-    seasons = star.reusable(star.table("agg_player_season").selectExpr(*group, "player_id", "goals", "assists", "minutes"))
+    seasons = star.reusable(
+        star.table("agg_player_season").selectExpr(*group, "player_id", "goals", "assists", "minutes")
+    )
     ranked = seasons.join(_players(star, "name"), "player_id")
     for tally, rank in (("goals", "scorer_rank"), ("assists", "assist_rank")):
         ranked = look_up(ranked, ranks_of_counts(seasons, group, tally, rank), [*group, tally])
-    return ranked.selectExpr(*group, "player_id", "name", "goals", "assists", *_rates("goals"), "scorer_rank", "assist_rank")
+    return ranked.selectExpr(
+        *group, "player_id", "name", "goals", "assists", *_rates("goals"), "scorer_rank", "assist_rank"
+    )
 
 
 def performance_by_position(star: Star) -> DataFrame:
@@ -104,7 +108,9 @@ def under23_scouting(star: Star) -> DataFrame:
         .selectExpr("*", "season - year(date_of_birth) AS age", *_rates("goals"))
         .where(f"age < {SCOUTING_AGE_LIMIT}")
         .join(closing_values(star), ["player_key", "season"], "left")
-        .selectExpr("season", "player_id", "name", "position", "age", "minutes", "goals", "goals_per_90", "market_value")
+        .selectExpr(
+            "season", "player_id", "name", "position", "age", "minutes", "goals", "goals_per_90", "market_value"
+        )
     )
     order = [F.desc("goals_per_90"), F.asc_nulls_last("market_value"), "player_id"]
     return with_rank(prospects, ["season"], order, "scouting_rank")
@@ -120,7 +126,9 @@ def declining_valuable_players(star: Star) -> DataFrame:
     declines = (
         _season_totals(star)
         .selectExpr("player_id", "season", "CAST(goals + assists AS DECIMAL(18, 0)) AS output", "minutes")
-        .selectExpr("*", "lag(struct(season, output, minutes)) OVER (PARTITION BY player_id ORDER BY season) AS previous")
+        .selectExpr(
+            "*", "lag(struct(season, output, minutes)) OVER (PARTITION BY player_id ORDER BY season) AS previous"
+        )
         .where("previous.season = season - 1 AND output * previous.minutes < previous.output * minutes")
     )
     valued = look_up(star.with_keys(declines, "player_key").join(values, ["player_key", "season"]), markets, ["season"])
@@ -145,7 +153,9 @@ def player_season_drill_across(star: Star) -> DataFrame:
     )
     events = (
         star.with_ids(star.real("fact_match_events"), "event_type_key")
-        .selectExpr("date_key", "event_type", "stack(2, player_key, 0, assist_player_key, 1) AS (player_key, assist_events)")
+        .selectExpr(
+            "date_key", "event_type", "stack(2, player_key, 0, assist_player_key, 1) AS (player_key, assist_events)"
+        )
         .where("player_key IS NOT NULL")
         .selectExpr(
             "player_key",

@@ -7,9 +7,11 @@ WITH leagues AS (
     GROUP BY ALL
 ),
 costs AS (
-    SELECT *, CAST(CAST((CAST(squad_value * 200 AS HUGEINT) + goals) // nullif(2 * goals, 0) AS BIGINT) * 0.01 AS DECIMAL(24, 2))
+    SELECT *, CAST(CAST((CAST(squad_value * 200 AS HUGEINT) + goals) // nullif(2 * goals, 0) AS BIGINT) * 0.01
+        AS DECIMAL(24, 2))
                   AS cost_per_goal
     FROM leagues
 )
-SELECT *, CASE WHEN goals > 0 THEN rank() OVER (PARTITION BY season ORDER BY cost_per_goal NULLS LAST) END AS efficiency_rank
+SELECT *, CASE WHEN goals > 0 THEN rank() OVER (PARTITION BY season ORDER BY cost_per_goal NULLS LAST) END
+    AS efficiency_rank
 FROM costs

@@ -1,4 +1,5 @@
-SELECT *, rank() OVER (PARTITION BY competition_id, season ORDER BY points DESC, goal_difference DESC, goals_for DESC) AS place
+SELECT *, rank() OVER (PARTITION BY competition_id, season ORDER BY points DESC, goal_difference DESC, goals_for DESC)
+    AS place
 FROM (
     SELECT competition_id, season, club_id, count(*) AS matches, count(*) FILTER (earned = 3) AS wins,
            count(*) FILTER (earned = 1) AS draws, count(*) FILTER (earned = 0) AS losses,

@@ -1,6 +1,7 @@
 WITH valued AS (SELECT * FROM valuation_history WHERE market_value IS NOT NULL AND club_id IS NOT NULL),
 months AS (
-    SELECT last_day(unnest(generate_series(date_trunc('month', min(valuation_date)), max(valuation_date), INTERVAL 1 MONTH)))
+    SELECT last_day(unnest(generate_series(date_trunc('month', min(valuation_date)), max(valuation_date),
+           INTERVAL 1 MONTH)))
                AS month_end
     FROM valued
 )

@@ -5,7 +5,8 @@ WITH islands AS (
     WHERE club_id IS NOT NULL
 ),
 stays AS (
-    SELECT player_id, club_id, min(valuation_date) AS first_date, max(valuation_date) AS last_date, count(*) AS valuations,
+    SELECT player_id, club_id, min(valuation_date) AS first_date, max(valuation_date) AS last_date,
+           count(*) AS valuations,
            arg_max(market_value, valuation_date) FILTER (market_value IS NOT NULL) AS last_value
     FROM islands
     GROUP BY player_id, club_id, island

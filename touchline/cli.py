@@ -210,7 +210,9 @@ def _parser() -> argparse.ArgumentParser:
     validate = command(_validate)
     validate.add_argument("--target-total", type=int, help="fail if silver has fewer rows")
     validate.add_argument("--thorough", action="store_true", help="check every key of every table, and the audit trail")
-    validate.add_argument("--latency-limit", type=float, default=LIMIT_SECONDS, help="seconds per report; 0 skips the timing")
+    validate.add_argument(
+        "--latency-limit", type=float, default=LIMIT_SECONDS, help="seconds per report; 0 skips the timing"
+    )
 
     command(_report, prints_rows=True).add_argument("name", choices=REPORTS)
 

@@ -55,5 +55,6 @@ def statement(name: str, more_files: Iterable[Path] = ()) -> str:
         steps[table] = text
 
     include(name)
-    text = "WITH " + ",\n".join(f"{table} AS (\n{select}\n)" for table, select in steps.items()) + f"\nSELECT * FROM {name}"
+    clauses = ",\n".join(f"{table} AS (\n{select}\n)" for table, select in steps.items())
+    text = f"WITH {clauses}\nSELECT * FROM {name}"
     return re.sub(rf"\b({'|'.join(_READERS)})\(([\w.]+)\)", lambda call: _READERS[call[1]].replace("@", call[2]), text)

@@ -68,7 +68,9 @@ def _contents(warehouse: Warehouse, name: str) -> DataFrame:
     return union_all(
         warehouse.table(spec)
         .read()
-        .selectExpr(f"'{spec.name}' AS table_name", f"struct(count(*) AS rows, {checksum(spec.columns)} AS checksum) AS {name}")
+        .selectExpr(
+            f"'{spec.name}' AS table_name", f"struct(count(*) AS rows, {checksum(spec.columns)} AS checksum) AS {name}"
+        )
         for spec in CHILDREN_FIRST
     )
 

@@ -30,7 +30,11 @@ def match_sides(star: Star) -> DataFrame:
 def known_values(star: Star, with_club: bool = False) -> DataFrame:
     """The real valuations that state a ``market_value`` and, if asked, name a known club."""
     valuations = star.real("fact_market_valuations").selectExpr(
-        "player_key", "date_key", f"{key_season('date_key')} AS season", "club_key", "market_value_in_eur AS market_value"
+        "player_key",
+        "date_key",
+        f"{key_season('date_key')} AS season",
+        "club_key",
+        "market_value_in_eur AS market_value",
     )
     return valuations.where("market_value IS NOT NULL" + (" AND club_key IS NOT NULL" if with_club else ""))
 
@@ -46,7 +50,9 @@ def closing_values(star: Star, with_club: bool = False) -> DataFrame:
 def club_results(star: Star) -> DataFrame:
     """Matches, goals and points per ``club_key`` and season, over all competitions."""
     totals = exprs(
-        "count(*) AS matches", *sums("goals_for", "goals_against"), f"sum({points('goals_for', 'goals_against')}) AS points"
+        "count(*) AS matches",
+        *sums("goals_for", "goals_against"),
+        f"sum({points('goals_for', 'goals_against')}) AS points",
     )
     return match_sides(star).groupBy("club_key", "season").agg(*totals)
 

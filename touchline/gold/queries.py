@@ -12,6 +12,7 @@ from touchline.gold.load import load_calendar, load_dimension, load_fact, load_t
 from touchline.gold.model import Dimension, Fact, dimensions_behind
 from touchline.gold.refresh import control_totals, refresh_aggregate, refresh_aggregates, refresh_with_changes
 from touchline.gold.star import StoredStar
+from touchline.operators.lookup import look_up
 from touchline.operators.merge import INSERTED, UNCHANGED, UPDATED
 from touchline.plans.pipeline import load_scratch_warehouse
 from touchline.silver.cleaning import clean_tables
@@ -78,7 +79,9 @@ def dim_club(spark: SparkSession, data_dir: str) -> DataFrame:
     star = _stored(spark, data_dir, model.DIM_CLUB)
     leagues = star.table("dim_competition").selectExpr("competition_key", "competition_id", "name AS competition_name")
     clubs = star.table("dim_club").join(leagues, "competition_key", "left")
-    return clubs.selectExpr("club_id", "club_key", "name", *leagues.columns, "stadium_name", "squad_size", "average_age")
+    return clubs.selectExpr(
+        "club_id", "club_key", "name", *leagues.columns, "stadium_name", "squad_size", "average_age"
+    )
 
 
 def dim_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +89,10 @@ def dim_match(spark: SparkSession, data_dir: str) -> DataFrame:
     star = _stored(spark, data_dir, model.DIM_MATCH)
     matches = star.with_ids(star.table("dim_match"), "competition_key", "referee_key")
     leading = ["game_id", "match_key", "competition_id", "referee"]
+    clubs = star.table("dim_club").select("club_key", "club_id", "name")
     for role in ("home_club", "away_club"):
-        clubs = star.table("dim_club").select("club_key", "club_id", "name").toDF(f"{role}_key", f"{role}_id", f"{role}_name")
-        matches = matches.join(clubs, f"{role}_key", "left").drop(f"{role}_key")
+        in_role = clubs.toDF(f"{role}_key", f"{role}_id", f"{role}_name")
+        matches = look_up(matches, in_role, [f"{role}_key"], drop=[f"{role}_key"])
         leading += [f"{role}_id", f"{role}_name"]
     return _leading(matches, *leading)
 
@@ -147,7 +151,11 @@ def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = load_scratch_warehouse(spark, data_dir).warehouse
     sources = {name: ENTITIES[table.source].spec for name, table in (model.DIMENSIONS | model.FACTS).items()}
     sizes = [
-        (name, warehouse.table(sources[name]).row_count() if name in sources else None, warehouse.table(spec).row_count())
+        (
+            name,
+            warehouse.table(sources[name]).row_count() if name in sources else None,
+            warehouse.table(spec).row_count(),
+        )
         for name, spec in model.GOLD_TABLES.items()
     ]
     spans = union_all(
@@ -202,7 +210,9 @@ def _baseline_fact(spark: SparkSession, data_dir: str, fact: Fact) -> tuple[Run,
     raw, warehouse = raw_tables(spark, data_dir), Warehouse.scratch(spark)
     silver = _silver_for(raw, fact)
     _, source = run_together(
-        spark, lambda: _load_with_dimensions(warehouse.start_run(), delivered_until(raw), fact), lambda: silver(fact.source)
+        spark,
+        lambda: _load_with_dimensions(warehouse.start_run(), delivered_until(raw), fact),
+        lambda: silver(fact.source),
     )
     run = warehouse.start_run()
     load_tables(run, silver, dimensions_behind(fact))

@@ -56,9 +56,8 @@ def control_totals(star: Star) -> DataFrame:
 
     def totals_of(name: str, measures: tuple[str, ...]) -> DataFrame:
         totals = {"rows": "count(*)"} | {measure: f"coalesce(sum({measure}), 0)" for measure in measures}
-        summed = star.table(name).selectExpr(
-            f"'{name}' AS aggregate_name", *(f"CAST({text} AS DECIMAL(28, 2)) AS {alias}" for alias, text in totals.items())
-        )
+        amounts = [f"CAST({text} AS DECIMAL(28, 2)) AS {alias}" for alias, text in totals.items()]
+        summed = star.table(name).selectExpr(f"'{name}' AS aggregate_name", *amounts)
         return summed.unpivot("aggregate_name", list(totals), "measure", "total")
 
     return union_all(totals_of(name, measures) for name, measures in CONTROL_MEASURES.items())

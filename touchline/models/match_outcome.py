@@ -42,7 +42,9 @@ def standings_before(star: Star) -> DataFrame:
     margin = f"greatest(-{MAX_MARGIN}, least({MAX_MARGIN}, goals_for - goals_against))"
     results = match_sides(star).selectExpr("club_key", "game_date", "1 AS games", f"{margin} AS margin")
     values = known_values(star, with_club=True).where("market_value > 0")
-    valuations = values.selectExpr("club_key", f"{key_date('date_key')} AS game_date", "1 AS valued", "ln(market_value) AS worth")
+    valuations = values.selectExpr(
+        "club_key", f"{key_date('date_key')} AS game_date", "1 AS valued", "ln(market_value) AS worth"
+    )
     days = "OVER (PARTITION BY club_key ORDER BY game_date RANGE BETWEEN {} PRECEDING AND 1 PRECEDING)"
     ever, lately = days.format("UNBOUNDED"), days.format(RECENT_DAYS)
     return (

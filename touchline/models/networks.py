@@ -59,8 +59,12 @@ def transfer_network_rank(star: Star, precision: float = PRECISION) -> DataFrame
     ends = routes.selectExpr("stack(2, target, moves, 0L, node, 0L, moves) AS (node, moves_in, moves_out)")
     every_club = star.table("dim_club").selectExpr("club_key AS node", "0L AS moves_in", "0L AS moves_out")
     clubs = materialize(union_all([ends, every_club]).groupBy("node").agg(*exprs(*sums("moves_in", "moves_out"))))
-    edges = look_up(routes, clubs, ["node"]).selectExpr("node AS source", "target", f"{DAMPING}D * moves / moves_out AS weight")
+    edges = look_up(routes, clubs, ["node"]).selectExpr(
+        "node AS source", "target", f"{DAMPING}D * moves / moves_out AS weight"
+    )
     ranks = solve(clubs.selectExpr("node", "1D AS base"), edges, tolerance=precision / 2)
     (mean,) = ranks.selectExpr("coalesce(avg(value), 1)").first()
-    scored = clubs.join(ranks, "node").selectExpr("node AS club_key", "moves_in", "moves_out", f"value / {mean!r}D AS score")
+    scored = clubs.join(ranks, "node").selectExpr(
+        "node AS club_key", "moves_in", "moves_out", f"value / {mean!r}D AS score"
+    )
     return star.with_ids(scored, "club_key")

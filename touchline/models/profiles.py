@@ -36,7 +36,9 @@ def player_profile_clusters(star: Star, profiles: int = PROFILES) -> DataFrame:
     clustered = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     centres = clustered.groupBy("cluster").agg(*exprs(*(f"avg({trait}) AS mean_{trait}" for trait in _TRAITS)))
     distance = " + ".join(f"pow({trait} - mean_{trait}, 2)" for trait in _TRAITS)
-    return clustered.join(F.broadcast(centres), "cluster").selectExpr(*rates.columns, "cluster", f"sqrt({distance}) AS distance")
+    return clustered.join(F.broadcast(centres), "cluster").selectExpr(
+        *rates.columns, "cluster", f"sqrt({distance}) AS distance"
+    )
 
 
 def _standardized(rates: DataFrame) -> DataFrame:

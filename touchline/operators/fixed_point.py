@@ -46,7 +46,10 @@ def solve(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
 def _push(state: DataFrame, edges: DataFrame, push: int) -> DataFrame:
     """Add the column ``push_<n + 1> = W push_<n>``; ``push_0`` is the residual."""
     carried = ["value", "step", "step_effect", *(f"push_{earlier}" for earlier in range(push + 1))]
-    totals = [*(f"max(IF(is_loop, {name}, NULL)) AS {name}" for name in carried), f"sum(weight * push_{push}) AS push_{push + 1}"]
+    totals = [
+        *(f"max(IF(is_loop, {name}, NULL)) AS {name}" for name in carried),
+        f"sum(weight * push_{push}) AS push_{push + 1}",
+    ]
     messages = look_up(edges, state.withColumnRenamed("node", "source"), ["source"], "inner")
     return messages.groupBy(*exprs("target AS node")).agg(*exprs(*totals))
 
@@ -60,7 +63,9 @@ def _advance(pushed: DataFrame) -> DataFrame:
     def mixed(columns: list[str]) -> str:
         return " + ".join(f"{share:.17e}D * {column}" for share, column in zip(shares, columns))
 
-    moved = pushed.selectExpr("node", "value", "push_0", f"{mixed(directions)} AS step", f"{mixed(effects)} AS step_effect")
+    moved = pushed.selectExpr(
+        "node", "value", "push_0", f"{mixed(directions)} AS step", f"{mixed(effects)} AS step_effect"
+    )
     return moved.selectExpr("node", "value + step AS value", "push_0 - step_effect AS push_0", "step", "step_effect")
 
 

@@ -138,7 +138,9 @@ def summarize_with_median(
     others = [column for column in rows.columns if column not in (*keys, value)]
     numbered, _ = _number(rows, [*keys, value, *others])
     summary = numbered.groupBy(*keys).agg(
-        *exprs("min(_position) + max(_position) AS _ends", *(f"{text} AS {alias}" for alias, text in aggregates.items()))
+        *exprs(
+            "min(_position) + max(_position) AS _ends", *(f"{text} AS {alias}" for alias, text in aggregates.items())
+        )
     )
     middles = summary.selectExpr("*", "explode(array(_ends DIV 2, (_ends + 1) DIV 2)) AS _position")
     return (

@@ -66,19 +66,25 @@ def orphan_checks(raw: Tables) -> DataFrame:
     links = [(entity.name, link.column, link.parent) for entity in children for link in entity.links]
 
     def mentions(entity: Entity) -> DataFrame:
-        ids = raw(entity.name).selectExpr(*(f"{_as_delivered(entity, link.column)} AS {link.column}" for link in entity.links))
+        ids = raw(entity.name).selectExpr(
+            *(f"{_as_delivered(entity, link.column)} AS {link.column}" for link in entity.links)
+        )
         entries = ", ".join(f"'{link.column}', '{link.parent}', {link.column}" for link in entity.links)
         stacked = f"stack({len(entity.links)}, {entries}) AS (column_name, parent, id)"
         return ids.selectExpr(f"'{entity.name}' AS table_name", stacked)
 
     def keys(entity: Entity) -> DataFrame:
-        return raw(entity.name).selectExpr(f"'{entity.name}' AS parent", f"{_as_delivered(entity, entity.key[0])} AS id")
+        return raw(entity.name).selectExpr(
+            f"'{entity.name}' AS parent", f"{_as_delivered(entity, entity.key[0])} AS id"
+        )
 
     named = union_all(map(mentions, children)).groupBy("table_name", "column_name", "parent", "id").count()
     delivered = union_all(keys(ENTITIES[parent]) for parent in sorted({parent for *_, parent in links})).distinct()
     judged = named.join(delivered.selectExpr("*", "true AS delivered"), ["parent", "id"], "left")
     # A line without rows keeps the links of an empty table in the report.
-    every_link = report_frame(judged.sparkSession, dict.fromkeys(("table_name", "column_name", "parent"), "string"), links)
+    every_link = report_frame(
+        judged.sparkSession, dict.fromkeys(("table_name", "column_name", "parent"), "string"), links
+    )
     orphan = "id IS NOT NULL AND delivered IS NULL"
     totals = exprs(
         "coalesce(sum(count), 0) AS rows_checked",
@@ -130,7 +136,10 @@ def range_checks(raw: Tables) -> DataFrame:
             .groupBy(*exprs("load_no", *judgements))
             .count()
             .selectExpr(
-                f"'{table}' AS table_name", f"stack({len(lines)}, {', '.join(lines)}) AS (column_name, verdict)", "load_no", "count"
+                f"'{table}' AS table_name",
+                f"stack({len(lines)}, {', '.join(lines)}) AS (column_name, verdict)",
+                "load_no",
+                "count",
             )
         )
 
@@ -147,7 +156,11 @@ def _spellings(raw: Tables, **column_by_table: str) -> DataFrame:
 def number_spellings(raw: Tables) -> DataFrame:
     """Every spelling found in four numeric columns, and what it reads as. Each is parsed only once."""
     spellings = _spellings(
-        raw, clubs="average_age", games="attendance", appearances="minutes_played", player_valuations="market_value_in_eur"
+        raw,
+        clubs="average_age",
+        games="attendance",
+        appearances="minutes_played",
+        player_valuations="market_value_in_eur",
     )
     return spellings.selectExpr(
         "*", f"{cells.integer('cell')} AS as_integer", f"CAST({cells.number('cell')} AS DECIMAL(18, 2)) AS as_number"

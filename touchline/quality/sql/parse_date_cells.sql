@@ -1,4 +1,5 @@
-SELECT *, CAST(strftime(as_date, '%Y%m%d') AS INTEGER) AS date_key, CAST(year(as_date - INTERVAL 6 MONTH) AS INTEGER) AS season
+SELECT *, CAST(strftime(as_date, '%Y%m%d') AS INTEGER) AS date_key,
+       CAST(year(as_date - INTERVAL 6 MONTH) AS INTEGER) AS season
 FROM (
     SELECT cell, count(*) AS occurrences, as_date(cell) AS as_date
     FROM (

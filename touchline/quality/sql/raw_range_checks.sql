@@ -4,7 +4,8 @@ WITH checked (table_name, column_name, low, high) AS (
            ('appearances', 'minutes_played', 0, 130), ('game_events', 'minute', 0, 130)
 )
 SELECT table_name, column_name, load_no, count(*) FILTER (verdict = 'blank') AS blank_rows,
-       count(*) FILTER (verdict = 'unreadable') AS unreadable_rows, count(*) FILTER (verdict = 'stray') AS out_of_range_rows,
+       count(*) FILTER (verdict = 'unreadable') AS unreadable_rows,
+       count(*) FILTER (verdict = 'stray') AS out_of_range_rows,
        count(*) FILTER (verdict = 'good') AS good_rows
 FROM (
     SELECT *, CASE WHEN as_text(cell) IS NULL THEN 'blank'

@@ -118,7 +118,9 @@ def rejected(entity: Entity, inspected: DataFrame) -> DataFrame:
 def repairs(entity: Entity, inspected: DataFrame) -> DataFrame:
     """How often each silent repair was made, as ``rule_id`` and ``affected``, in one pass over the rows."""
     per_key = inspected.groupBy(*entity.key).agg(
-        *exprs(f"count_if({VALID}) AS valid", "sum(unreadable_cells) AS unreadable", "count_if(link_cleared) AS cleared")
+        *exprs(
+            f"count_if({VALID}) AS valid", "sum(unreadable_cells) AS unreadable", "count_if(link_cleared) AS cleared"
+        )
     )
     totals = per_key.agg(
         *exprs("sum(greatest(valid - 1, 0)) AS repeats", "sum(unreadable) AS unreadable", "sum(cleared) AS cleared")
@@ -134,7 +136,8 @@ def known_parents(raw: Tables) -> Tables:
     @once_per_name
     def parent(name: str) -> DataFrame:
         entity = ENTITIES[name].essentials()
-        return keep_latest(_repaired(entity, judge(entity, read_cells(entity, raw(name)), parent)), entity.key, "row_id")
+        judged = judge(entity, read_cells(entity, raw(name)), parent)
+        return keep_latest(_repaired(entity, judged), entity.key, "row_id")
 
     return parent
 

@@ -1,5 +1,6 @@
 SELECT row_id, now.appearance_id,
-       CASE WHEN now.fault IS NOT NULL THEN 'rejected' WHEN newest > row_id THEN 'superseded' ELSE 'recovered' END AS outcome,
+       CASE WHEN now.fault IS NOT NULL THEN 'rejected' WHEN newest > row_id THEN 'superseded' ELSE 'recovered' END
+           AS outcome,
        now.fault[1] AS rule_id
 FROM baseline_judged_appearances earlier
 JOIN (

@@ -2,7 +2,8 @@ WITH integer_cells AS (
     SELECT 'clubs' AS table_name, squad_size AS cell FROM raw_clubs
     UNION ALL SELECT 'players', height_in_cm FROM raw_players
     UNION ALL SELECT 'games', unnest([season, attendance, home_club_goals, away_club_goals]) FROM raw_games
-    UNION ALL SELECT 'appearances', unnest([goals, assists, yellow_cards, red_cards, minutes_played]) FROM raw_appearances
+    UNION ALL SELECT 'appearances', unnest([goals, assists, yellow_cards, red_cards, minutes_played])
+    FROM raw_appearances
     UNION ALL SELECT 'game_events', unnest([minute, player_in_id, player_assist_id]) FROM raw_game_events
     UNION ALL SELECT 'player_valuations', current_club_id FROM raw_player_valuations
 ),

@@ -52,7 +52,8 @@ def parse_files(files: DataFrame) -> DataFrame:
             "transform(expected, name -> INT(array_position(header, name)) - 1) AS places",
         )
     )
-    return per_file.selectExpr(*lineage, *REPORT_COLUMNS, "places", "posexplode_outer(loaded) AS (offset, record)").selectExpr(
+    records = per_file.selectExpr(*lineage, *REPORT_COLUMNS, "places", "posexplode_outer(loaded) AS (offset, record)")
+    return records.selectExpr(
         *lineage, *REPORT_COLUMNS, "offset + 1L AS record_no", "transform(places, place -> get(record, place)) AS cells"
     )
 
@@ -64,6 +65,8 @@ def file_reports(parsed: DataFrame) -> DataFrame:
 
 def entity_records(parsed: DataFrame, entity: str) -> DataFrame:
     """One entity's records of :func:`parse_files` under its source columns; an empty field is null."""
-    cells = [f"IF(cells[{place}] = '', NULL, cells[{place}]) AS {name}" for place, name in enumerate(SOURCE_COLUMNS[entity])]
+    cells = [
+        f"IF(cells[{place}] = '', NULL, cells[{place}]) AS {name}" for place, name in enumerate(SOURCE_COLUMNS[entity])
+    ]
     records = parsed.where(f"entity = {literal(entity)} AND record_no IS NOT NULL")
     return records.selectExpr("*", "file_name AS source_file", *cells)

@@ -20,7 +20,11 @@ FAULTS = {"bad_keys": BAD_KEY, "bad_dates": BAD_DATE, "orphans": ORPHAN, "bad_mi
 EVENT_QUALITY = TableSpec(
     "live",
     "event_quality",
-    {"window_start": "string", **dict.fromkeys(("rows_read", "rows_valid", *FAULTS), "bigint"), "reject_rate": "double"},
+    {
+        "window_start": "string",
+        **dict.fromkeys(("rows_read", "rows_valid", *FAULTS), "bigint"),
+        "reject_rate": "double",
+    },
     key=("window_start",),
 )
 

@@ -63,7 +63,9 @@ def _both_sides(games: DataFrame) -> DataFrame:
 SLOT_COUNTS = LiveTotals(
     entity=GAME_EVENTS,
     versions=_versions(
-        "counted_events", GAME_EVENTS, {"game_event_id": "string", "competition_id": "string", "type": "string", "minute": "int"}
+        "counted_events",
+        GAME_EVENTS,
+        {"game_event_id": "string", "competition_id": "string", "type": "string", "minute": "int"},
     ),
     totals=_totals("slot_counts", {"competition_id": "string", "event_type": "string", "slot": "int"}, "total_events"),
     describe=_with_competition,
@@ -80,7 +82,9 @@ CLUB_POINTS = LiveTotals(
             **dict.fromkeys(("season", "home_club_goals", "away_club_goals"), "int"),
         },
     ),
-    totals=_totals("club_points", {"club_id": "bigint", "season": "int"}, "matches", "goals_for", "goals_against", "points"),
+    totals=_totals(
+        "club_points", {"club_id": "bigint", "season": "int"}, "matches", "goals_for", "goals_against", "points"
+    ),
     describe=lambda games, parents: games,
     contribute=_both_sides,
 )

@@ -32,7 +32,9 @@ CURRENT_VALUES = TableSpec(
 _DAY = ("valuation_date", "market_value_in_eur", "current_club_id", "row_id")
 
 
-def maintain_current_values(warehouse: Warehouse, raw: DataFrame, parents: Tables, every: str | None = None) -> StreamingQuery:
+def maintain_current_values(
+    warehouse: Warehouse, raw: DataFrame, parents: Tables, every: str | None = None
+) -> StreamingQuery:
     """Keep one row per player from a stream of raw valuations.
 
     A day that has dropped out of a player's latest two can never return, so those two are all the
