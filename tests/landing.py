@@ -154,7 +154,7 @@ class DirtySource:
         }
         return {
             "appearance_id": self._or_odd(
-                f"a{self._random.randrange(6000)}", (*BLANKS, " hot ", "HOT", "é" * 40, "x" * 41), 0.1
+                f"a{self._random.randrange(15_000)}", (*BLANKS, " hot ", "HOT", "é" * 40, "x" * 41), 0.1
             ),
             "game_id": self._integer(self._hot(self.games[:-15])),
             "player_id": self._integer(self._hot(self.players)),
@@ -200,7 +200,7 @@ class DirtySource:
             self._valuation,
         )
         tables = {}
-        for entity, make, size in zip(SOURCE_COLUMNS, makers, (25, 30, 80, 330, 2600, 800, 500)):
+        for entity, make, size in zip(SOURCE_COLUMNS, makers, (25, 30, 80, 330, 5000, 800, 500)):
             rows = [make() for _ in range(size)]
             rows += self._random.choices(rows, k=size // 10)
             row_ids = self._random.sample(range(2**40, 2**40 + 10 * size), len(rows))

@@ -115,10 +115,8 @@ def test_market_values_beat_the_training_mean(large_star):
 
 def test_market_values_of_the_test_season_do_not_leak_into_its_predictions(loaded):
     inflated = F.expr("market_value_in_eur * IF(valuation_date >= DATE '2023-07-01', 3, 1)")
-    stars = altered(loaded), altered(
-        loaded, player_valuations=lambda rows: rows.withColumn("market_value_in_eur", inflated)
-    )
-    plain, tampered = (market_value.predict_market_values(star).predictions for star in stars)
+    changed = altered(loaded, player_valuations=lambda rows: rows.withColumn("market_value_in_eur", inflated))
+    plain, tampered = (market_value.predict_market_values(star).predictions for star in (altered(loaded), changed))
     assert_same_rows(
         rows_of(plain, "player_id", "season", "predicted_value"),
         rows_of(tampered, "player_id", "2023", "predicted_value"),
