@@ -99,15 +99,26 @@ def test_a_failed_table_keeps_its_rows_stops_the_run_and_can_be_restarted(spark,
         load_silver(warehouse.start_run("first"), failing, stages)
     assert rows_of(stored_silver(warehouse)("clubs"), "club_id") == [(5,)]
 
-    load_silver(warehouse.start_run("second"), raw, stages)
+    load_silver(warehouse.resume_run("first"), raw, stages)
     assert rows_of(stored_silver(warehouse)("clubs"), "club_id") == [(1,), (2,), (5,)]
-    assert rows_of(warehouse.audit.steps().where("run_id <> 'start'"), "run_id", "table_name", "status") == [
-        ("first", "clubs", "ERROR"),
-        ("first", "competitions", "OK"),
-        *(("second", name, "OK") for name in ("clubs", "competitions", "players")),
+    trail = rows_of(warehouse.audit.steps().where("run_id = 'first'"), "started_at", "table_name", "status")
+    assert [step[1:] for step in trail] == [
+        ("competitions", "OK"),
+        ("clubs", "ERROR"),
+        ("clubs", "OK"),
+        ("players", "OK"),
     ]
 
 
+def test_a_row_sent_again_is_matched_but_not_rewritten(spark, warehouse):
+    def load(row_id: int):
+        raw = raw_frames(spark, competitions=[{"competition_id": "L1", "row_id": row_id}])
+        return load_table(warehouse.start_run(), COMPETITIONS, raw("competitions"), known_parents(raw))
+
+    assert (load(1).rows_new, load(2).rows_matched) == (1, 1)
+    assert warehouse.table(COMPETITIONS.spec).manifest().version == 1
+
+
 def test_replay_stores_only_the_orphans_that_are_now_current(spark, warehouse):
     late = APPEARANCE | {"player_id": "50"}
     appearances = [

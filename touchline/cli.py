@@ -52,6 +52,8 @@ def _load(run: Run, args: Arguments) -> None:
     layers = LAYERS if args.layer == "all" else [args.layer]
     if args.landing and not args.exports and args.layer == "all":
         layers = ["silver", "gold"]
+    if args.resume:
+        run = run.warehouse.resume_run(run.run_id)
     run_layers(run, layers, args.exports, args.landing)
 
 
@@ -183,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--layer", choices=("all", *LAYERS), default="all")
     load.add_argument("--exports", help="folder that holds <entity>.csv, needed for bronze")
     load.add_argument("--landing", help=instead_of_bronze)
+    load.add_argument("--resume", action="store_true", help="skip the tables that --run-id has already finished")
 
     feed = command(_feed)
     feed.add_argument("--landing", required=True)

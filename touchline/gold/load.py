@@ -38,7 +38,8 @@ def load_tables(run: Run, silver: Tables, tables: Collection[Dimension | Fact])
         loader = load_dimension if isinstance(table, Dimension) else load_fact
         return table.spec.name, loader(run, table, silver(table.source))
 
-    stages = [[table for table in stage if table in tables] for stage in LOAD_STAGES]
+    pending = [table for table in tables if not run.has_finished("gold", table.spec.name)]
+    stages = [[table for table in stage if table in pending] for stage in LOAD_STAGES]
     return dict(result for stage in stages for result in map_together(run.spark, load, stage))
 
 

@@ -23,6 +23,11 @@ IF_DIFFERENT = "NOT (after <=> before)"
 NEVER = "false"
 
 
+def if_changed(columns: Sequence[str]) -> str:
+    """Update a stored row only if one of these columns differs; null equals only null."""
+    return " OR ".join(f"NOT (after.{column} <=> before.{column})" for column in columns)
+
+
 def if_newer(version: str) -> str:
     """Update a stored row only with a higher ``version``, so that the order of arrival does not matter."""
     return f"after.{version} > before.{version}"

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from touchline.frames import Tables, union_all
 from touchline.functions import exprs, sums
-from touchline.operators.dedup import keep_latest
 from touchline.quality.volumes import inventory
 from touchline.storage.audit import OK
 from touchline.storage.warehouse import Warehouse
@@ -45,7 +44,7 @@ def audit_balance(warehouse: Warehouse) -> DataFrame:
     """
     loaded = "coalesce(rows_inserted, 0) + coalesce(rows_updated, 0) + coalesce(rows_unchanged, 0)"
     key = ["layer", "table_name"]
-    latest = keep_latest(warehouse.audit.steps(), key, "started_at").selectExpr(
+    latest = warehouse.audit.latest_steps().selectExpr(
         *key, "status", "rows_read", "coalesce(rows_discarded, 0) AS rows_discarded", f"{loaded} AS rows_loaded"
     )
     balanced = f"""status = '{OK}'

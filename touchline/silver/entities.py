@@ -87,7 +87,7 @@ class Entity:
 
     @property
     def spec(self) -> TableSpec:
-        """The stored table. Dated tables are divided by origin and year; ``row_id`` names the raw row kept."""
+        """The stored table. Dated tables are divided by origin and year; ``row_id`` names a row's source."""
         columns = {field.name: field.kind for field in self.fields} | {"row_id": "bigint"}
         if not self.date_column:
             return TableSpec("silver", self.name, columns, self.key)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from touchline.frames import Tables, report_frame, union_all
-from touchline.operators.merge import INSERTED, UNCHANGED, UPDATED, upsert
+from touchline.operators.merge import INSERTED, UNCHANGED, UPDATED, if_changed, upsert
 from touchline.silver import cleaning, ledger
 from touchline.silver.entities import BAD_NUMBER, ENTITIES, LOAD_STAGES, ORPHAN, REAL, REPEAT, Entity
 from touchline.storage.audit import OK
@@ -47,21 +47,24 @@ def load_silver(run: Run, raw: Tables, stages: Sequence[Sequence[Entity]] = LOAD
     """Load the tables stage by stage, checking links against all real parents stored so far.
 
     An error ends the run after its stage. Each table changes whole or not at all and the merge is
-    repeatable, so the way to restart is to run it again.
+    repeatable, so a stopped load can be run again, or resumed without the tables that it finished.
     """
     parents = real_rows(stored_silver(run.warehouse))
 
     def load(entity: Entity) -> TableLoad:
         return load_table(run, entity, raw(entity.name), parents)
 
-    return [result for stage in stages for result in map_together(run.spark, load, stage)]
+    pending = [[entity for entity in stage if not run.has_finished("silver", entity.name)] for stage in stages]
+    return [result for stage in pending for result in map_together(run.spark, load, stage)]
 
 
-def load_table(run: Run, entity: Entity, raw: DataFrame, parents: Tables, **merge_options) -> TableLoad:
+def load_table(run: Run, entity: Entity, raw: DataFrame, parents: Tables, update_when: str | None = None) -> TableLoad:
     """Upsert one table's valid rows and quarantine the others. An empty source is skipped.
 
     The rows are parsed and looked up once; the counts, the merge and the ledger read that result.
+    By default a stored row is replaced when its content differs, so one that is merely sent again costs no write.
     """
+    update_when = update_when or if_changed(entity.business_columns)
     with run.step("silver", entity.name) as counts, staged(cleaning.inspect(entity, raw, parents)) as inspected:
         read, rejected, unreadable, cleared = inspected.selectExpr(
             "count(*)", "count(broken_rule)", "sum(unreadable_cells)", "count_if(link_cleared)"
@@ -71,7 +74,7 @@ def load_table(run: Run, entity: Entity, raw: DataFrame, parents: Tables, **merg
             return TableLoad(entity.name, EMPTY_SOURCE)
 
         winners = cleaning.latest_valid(entity, inspected, parents, is_staged=True)
-        merged = upsert(run.table(entity.spec), winners, keep=ORIGIN_MARKS, **merge_options)
+        merged = upsert(run.table(entity.spec), winners, keep=ORIGIN_MARKS, update_when=update_when)
         repeats = read - rejected - merged.count()
         repairs = report_frame(
             run.spark,

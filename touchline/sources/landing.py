@@ -17,8 +17,8 @@ BASELINE_DELIVERY = 4
 
 BYTES_PER_TRIGGER = 64 * 2**30
 
-_WORTH_SPREADING_BYTES = 2**19
-_SMALLEST_SPLIT_BYTES = 2**22
+_BYTES_WORTH_A_TASK = 2**18
+_SPREAD_BELOW_BYTES = 2**24
 
 
 def raw_tables(spark: SparkSession, folder: str) -> Tables:
@@ -52,20 +52,21 @@ def csv_feed_stream(spark: SparkSession, folder: str, bytes_per_trigger: int = B
 
 
 def _read(spark: SparkSession, folder: str, name: str, columns: Columns) -> DataFrame:
-    """Read a table, dealing out by its unique first column a lone file too small for Spark to split.
-
-    Parsing costs far more than scanning, so such a file would keep one core busy and the rest idle.
-    Directories and large files are never shuffled here.
-    """
-    rows = spark.read.schema(ddl(columns)).parquet(f"{folder}/{name}.parquet")
-    size = Folder(spark, str(folder)).file_size(f"{name}.parquet") or 0
-    cores = spark.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES // 2:
-        return rows.repartition(min(cores, 2 * size // _WORTH_SPREADING_BYTES), next(iter(columns)))
-    return rows
+    return _spread(spark.read.schema(ddl(columns)).parquet(f"{folder}/{name}.parquet"), folder, name)
 
 
 def _stream(spark: SparkSession, folder: str, name: str, columns: Columns, bytes_per_trigger: int) -> DataFrame:
     reader = spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", bytes_per_trigger)
     # A file source refuses the plain path of a single file, but follows a glob to a file or a directory.
-    return reader.parquet(f"{folder}/{{{name}}}.parquet")
+    return _spread(reader.parquet(f"{folder}/{{{name}}}.parquet"), folder, name)
+
+
+def _spread(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Deal out, by its unique first column, a lone file that is too small for Spark to split over all cores.
+
+    Parsing costs far more than scanning, so such a file would keep one core busy and the rest idle.
+    Directories and large files are never shuffled here.
+    """
+    size = Folder(rows.sparkSession, str(folder)).file_size(f"{name}.parquet") or 0
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < _SPREAD_BELOW_BYTES else rows

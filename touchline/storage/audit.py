@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.frames import ddl, empty_frame
+from touchline.functions import literal
 from touchline.operators.dedup import keep_latest
 from touchline.storage.folder import Folder
 
@@ -80,6 +81,11 @@ class AuditTrail:
         """The last known state of every step."""
         return keep_latest(self.records(), ["step_id"], "finished_at IS NOT NULL")
 
+    def latest_steps(self, run_id: str | None = None) -> DataFrame:
+        """The most recent step on each table, over all runs or within one."""
+        steps = self.steps() if run_id is None else self.steps().where(f"run_id = {literal(run_id)}")
+        return keep_latest(steps, ["layer", "table_name"], "started_at")
+
     def _add(self, step: dict, status: str, **details) -> None:
         record = {**step, "status": status, **details}
         self._folder.create_text(f"{step['step_id']}-{status}.json", json.dumps(record))

@@ -3,12 +3,12 @@
 import re
 import uuid
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import SparkSession
 
-from touchline.storage.audit import AuditTrail, Counts
+from touchline.storage.audit import OK, AuditTrail, Counts
 from touchline.storage.scratch import scratch_path
 from touchline.storage.table import Table, TableSpec
 
@@ -36,6 +36,11 @@ class Warehouse:
             raise ValueError(f"A run id names folders, so it takes only letters, digits and '._-': {run_id!r}")
         return Run(self, run_id or str(uuid.uuid4()))
 
+    def resume_run(self, run_id: str) -> "Run":
+        """Take up a stopped run on the same input. Loads skip the tables that its audit trail shows as finished."""
+        finished = self.audit.latest_steps(run_id).where(f"status = '{OK}'").select("layer", "table_name")
+        return replace(self.start_run(run_id), finished=frozenset(map(tuple, finished.collect())))
+
 
 @dataclass(frozen=True)
 class Run:
@@ -43,6 +48,7 @@ class Run:
 
     warehouse: Warehouse
     run_id: str
+    finished: frozenset[tuple[str, str]] = frozenset()
 
     @property
     def spark(self) -> SparkSession:
@@ -53,6 +59,10 @@ class Run:
         """Open a table of the warehouse."""
         return self.warehouse.table(spec)
 
+    def has_finished(self, layer: str, table_name: str) -> bool:
+        """Whether an earlier attempt of this run already loaded the table."""
+        return (layer, table_name) in self.finished
+
     def step(self, layer: str, table_name: str) -> AbstractContextManager[Counts]:
         """Audit a block of work under this run's id."""
         return self.warehouse.audit.step(self.run_id, layer, table_name)
