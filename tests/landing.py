@@ -213,6 +213,13 @@ class DirtySource:
         return {"load_no": self._random.randint(1, 6), "loaded_at": arrived}
 
 
+def awkward_records(count: int, width: int) -> list[list[str]]:
+    """Random fields made of everything that means something to a CSV parser."""
+    generator = random.Random(width)
+    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "a", "é", "😀", "\0", "\ufeff", "\u2028", "\x85"]
+    return [["".join(generator.choices(pieces, k=generator.randrange(4))) for _ in range(width)] for _ in range(count)]
+
+
 _EVENT_HEADER = ",".join(SOURCE_COLUMNS["game_events"])
 ODD_FILE_CONTENTS = (
     b"",

@@ -1,11 +1,12 @@
 """Reading CSV files and landing them in bronze. The files, and their faults, are made up."""
 
+import csv
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.landing import ODD_FILE_CONTENTS, write_landing
+from tests.landing import ODD_FILE_CONTENTS, awkward_records, write_landing
 from tests.support import in_order, parse_with_python, rows_of, settings
 from touchline.bronze import queries
 from touchline.bronze.load import load_exports, load_feed, stored_bronze
@@ -107,6 +108,22 @@ def test_an_export_directory_reads_like_the_feed(spark, tmp_path):
     assert export.extra_columns == ["", "odd, name"]
 
 
+def test_any_text_survives_both_readers_in_records_of_any_length(spark, tmp_path):
+    path, columns = tmp_path / "game_events.csv", SOURCE_COLUMNS["game_events"]
+    records = [record[: 9 + place % 5] for place, record in enumerate(awkward_records(30_000, 13))]
+    records[3][0] = "long, " * 10_000
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([columns, *records])
+    expected = parse_with_python("game_events", path.read_bytes()).records
+
+    export = read_export(spark, str(path), "game_events")
+    assert (in_file_order(export, "game_events"), export.rows_read) == (expected, len(records))
+
+    fed = {"file_id": 1, "entity": "game_events", "load_no": 1, "file_name": "f", "content": path.read_bytes()}
+    from_feed = queries.bronze_event_records(spark, write_landing(tmp_path / "landing", {}, [fed]))
+    assert [row[3:] for row in rows_of(from_feed)] == expected
+
+
 def test_a_large_export_is_split_over_tasks_and_keeps_its_order(spark, tmp_path):
     path = tmp_path / "clubs.csv"
     path.write_bytes(

@@ -17,7 +17,7 @@ from touchline.operators.merge import INSERTED, UNCHANGED, UPDATED
 from touchline.plans.pipeline import load_scratch_warehouse
 from touchline.silver.cleaning import clean_tables
 from touchline.silver.entities import ENTITIES
-from touchline.sources.landing import delivered_until, raw_tables
+from touchline.sources.landing import BASELINE_DELIVERY, delivered_until, raw_tables
 from touchline.storage.warehouse import Run, Warehouse
 from touchline.threads import run_together
 
@@ -177,18 +177,18 @@ def aggregate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(StoredStar(run.warehouse))
 
 
-def aggregate_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def aggregate_change_feed(spark: SparkSession, data_dir: str, cutoff: int = BASELINE_DELIVERY) -> DataFrame:
     """Store the baseline's player seasons, refresh them from all deliveries and list what changed."""
     raw, warehouse, name = raw_tables(spark, data_dir), Warehouse.scratch(spark), "agg_player_season"
-    refresh_aggregate(warehouse.start_run(), name, DerivedStar(clean_tables(delivered_until(raw))))
+    refresh_aggregate(warehouse.start_run(), name, DerivedStar(clean_tables(delivered_until(raw, cutoff))))
     return refresh_with_changes(warehouse.start_run(), name, DerivedStar(clean_tables(raw)))
 
 
-def player_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_dimension_upsert(spark: SparkSession, data_dir: str, cutoff: int = BASELINE_DELIVERY) -> DataFrame:
     """Store the baseline's players, merge in all deliveries, and show what became of each member and its key."""
     raw, warehouse, dimension = raw_tables(spark, data_dir), Warehouse.scratch(spark), model.DIM_PLAYER
     states = []
-    for delivered in (delivered_until(raw), raw):
+    for delivered in (delivered_until(raw, cutoff), raw):
         load_dimension(warehouse.start_run(), dimension, clean_tables(delivered)(dimension.source))
         states.append(warehouse.table(dimension.spec).read())
     _, _, *attributes = dimension.spec.columns
@@ -202,7 +202,7 @@ def player_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.selectExpr("player_id", f"{action} AS action", "old_player_key", "player_key", *attributes)
 
 
-def _baseline_fact(spark: SparkSession, data_dir: str, fact: Fact) -> tuple[Run, DataFrame]:
+def _baseline_fact(spark: SparkSession, data_dir: str, fact: Fact, cutoff: int) -> tuple[Run, DataFrame]:
     """Store a fact as of the baseline, then bring only its dimensions up to date.
 
     Returns the second run and the fact's complete silver source.
@@ -211,7 +211,7 @@ def _baseline_fact(spark: SparkSession, data_dir: str, fact: Fact) -> tuple[Run,
     silver = _silver_for(raw, fact)
     _, source = run_together(
         spark,
-        lambda: _load_with_dimensions(warehouse.start_run(), delivered_until(raw), fact),
+        lambda: _load_with_dimensions(warehouse.start_run(), delivered_until(raw, cutoff), fact),
         lambda: silver(fact.source),
     )
     run = warehouse.start_run()
@@ -219,10 +219,10 @@ def _baseline_fact(spark: SparkSession, data_dir: str, fact: Fact) -> tuple[Run,
     return run, source
 
 
-def event_fact_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_fact_change_merge(spark: SparkSession, data_dir: str, cutoff: int = BASELINE_DELIVERY) -> DataFrame:
     """Merge all deliveries into the baseline's event fact and account for each year's rows."""
     fact = model.FACT_MATCH_EVENTS
-    run, events = _baseline_fact(spark, data_dir, fact)
+    run, events = _baseline_fact(spark, data_dir, fact, cutoff)
     table = run.table(fact.spec)
     entries = [(part.partition, "rows_before", part.rows) for part in table.manifest().parts]
     for tally in load_fact(run, fact, events).tallies:
@@ -239,10 +239,12 @@ def event_fact_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_frame(spark, {"event_year": "int", **dict.fromkeys(measures, "bigint")}, lines)
 
 
-def performance_year_backfill(spark: SparkSession, data_dir: str, year: int = BACKFILL_YEAR) -> DataFrame:
+def performance_year_backfill(
+    spark: SparkSession, data_dir: str, year: int = BACKFILL_YEAR, cutoff: int = BASELINE_DELIVERY
+) -> DataFrame:
     """Reload one year of the baseline's performance fact from all deliveries, and total the stored years."""
     fact = model.FACT_PLAYER_PERFORMANCE
-    run, appearances = _baseline_fact(spark, data_dir, fact)
+    run, appearances = _baseline_fact(spark, data_dir, fact, cutoff)
     load_fact(run, fact, appearances, year)
     totals = exprs("count(*) AS row_count", "sum(goals) AS goals", "sum(minutes_played) AS minutes")
     return run.table(fact.spec).read().groupBy("year").agg(*totals)

@@ -8,7 +8,7 @@ from touchline.quality import baseline, integrity, profiling, reconciliation
 from touchline.quality.latency import time_reports
 from touchline.silver.cleaning import clean_tables
 from touchline.silver.load import load_silver
-from touchline.sources.landing import delivered_until, raw_tables
+from touchline.sources.landing import BASELINE_DELIVERY, delivered_until, raw_tables
 from touchline.storage.warehouse import Warehouse
 
 
@@ -47,10 +47,10 @@ def match_goal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.goal_disagreements(clean_tables(raw_tables(spark, data_dir)))
 
 
-def checksum_baseline_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+def checksum_baseline_compare(spark: SparkSession, data_dir: str, cutoff: int = BASELINE_DELIVERY) -> DataFrame:
     """Store the fingerprints of the baseline deliveries, and show which tables and years have changed since."""
     raw, warehouse = raw_tables(spark, data_dir), Warehouse.scratch(spark)
-    baseline.record_silver(warehouse, clean_tables(delivered_until(raw)))
+    baseline.record_silver(warehouse, clean_tables(delivered_until(raw, cutoff)))
     return baseline.compare_silver(warehouse, clean_tables(raw))
 
 

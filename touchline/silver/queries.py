@@ -10,7 +10,7 @@ from touchline.silver.cleaning import known_parents
 from touchline.silver.entities import ENTITIES, Entity
 from touchline.silver.load import load_silver, load_table
 from touchline.silver.replay import replay_orphans
-from touchline.sources.landing import delivered_after, delivered_until, raw_tables
+from touchline.sources.landing import BASELINE_DELIVERY, delivered_after, delivered_until, raw_tables
 from touchline.storage.warehouse import Warehouse
 from touchline.threads import map_together
 
@@ -77,11 +77,11 @@ def silver_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def silver_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_incremental_run(spark: SparkSession, data_dir: str, cutoff: int = BASELINE_DELIVERY) -> DataFrame:
     """Load the baseline deliveries, merge the later ones into the result, and report both runs per table."""
     raw, warehouse = raw_tables(spark, data_dir), Warehouse.scratch(spark)
     lines = []
-    for run_no, delivered in enumerate((delivered_until(raw), delivered_after(raw)), start=1):
+    for run_no, delivered in enumerate((delivered_until(raw, cutoff), delivered_after(raw, cutoff)), start=1):
         for load in load_silver(warehouse.start_run(), delivered):
             stored = warehouse.table(ENTITIES[load.table_name].spec).row_count()
             fates = (load.rows_rejected, load.rows_duplicate, load.rows_new, load.rows_matched)
@@ -116,9 +116,9 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.repair_summaries(warehouse).select("table_name", "rule_id", "affected")
 
 
-def orphan_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_replay(spark: SparkSession, data_dir: str, cutoff: int = BASELINE_DELIVERY) -> DataFrame:
     """Load the baseline's appearances, then replay its orphans against the parents of all deliveries."""
     raw, warehouse, entity = raw_tables(spark, data_dir), Warehouse.scratch(spark), entities.APPEARANCES
-    baseline, first_run = delivered_until(raw), warehouse.start_run()
+    baseline, first_run = delivered_until(raw, cutoff), warehouse.start_run()
     load_table(first_run, entity, baseline(entity.name), known_parents(baseline))
     return replay_orphans(warehouse.start_run(), entity, first_run.run_id, raw(entity.name), known_parents(raw))

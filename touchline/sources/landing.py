@@ -13,7 +13,7 @@ from touchline.sources.schemas import CSV_FEED_COLUMNS, raw_columns
 from touchline.storage.folder import Folder
 
 BASELINE_DELIVERY = 4
-"""The last delivery of the earlier state, for jobs that compare two states of a landing folder."""
+"""Jobs that compare two states of a landing folder take the deliveries up to this ``cutoff`` as their baseline."""
 
 BYTES_PER_TRIGGER = 64 * 2**30
 
@@ -31,12 +31,12 @@ def csv_feed(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "csv_files", CSV_FEED_COLUMNS)
 
 
-def delivered_until(raw: Tables, load_no: int = BASELINE_DELIVERY) -> Tables:
+def delivered_until(raw: Tables, load_no: int) -> Tables:
     """The raw tables as they stood after a delivery."""
     return lambda entity: raw(entity).where(f"load_no <= {load_no}")
 
 
-def delivered_after(raw: Tables, load_no: int = BASELINE_DELIVERY) -> Tables:
+def delivered_after(raw: Tables, load_no: int) -> Tables:
     """What the raw tables have received since a delivery."""
     return lambda entity: raw(entity).where(f"load_no > {load_no}")
 
