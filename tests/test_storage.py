@@ -9,7 +9,16 @@ from pyspark.errors import PySparkException
 
 from tests.support import plan_of, rows_of
 from touchline.frames import report_frame
-from touchline.operators.merge import INSERTED, NEVER, UNCHANGED, UPDATED, change_feed, if_newer, upsert
+from touchline.operators.merge import (
+    INSERTED,
+    NEVER,
+    UNCHANGED,
+    UPDATED,
+    change_feed,
+    if_newer,
+    partitions_holding,
+    upsert,
+)
 from touchline.storage.scratch import materialize, scratch_root, staged
 from touchline.storage.table import TableSpec
 from touchline.threads import map_together
@@ -81,6 +90,17 @@ def test_upsert_moves_rows_and_rewrites_only_the_partitions_they_left(table, thi
     assert untouched <= set(table.read().inputFiles())
 
 
+def test_a_small_merge_looks_only_where_its_keys_are_stored(table, things):
+    arriving = things((3, "moved", 6, 2020), (7, "g", 1, 2022))
+    within = partitions_holding(table, arriving)
+    assert within == [{"year": 2021}]
+    upsert(table, arriving, within=within)
+
+    unseen = things((8, "h", 1, 2020))
+    assert upsert(table, unseen, within=partitions_holding(table, unseen)).count(INSERTED) == 1
+    assert rows_of(table.read(), "id", "year") == [(1, 2020), (2, 2020), (3, 2020), (4, 2022), (7, 2022), (8, 2020)]
+
+
 def test_upsert_without_changes_writes_nothing(table, things):
     before = table.manifest()
     assert upsert(table, things(*START)).count(UNCHANGED) == 4

@@ -62,25 +62,33 @@ def load_dimension(run: Run, dimension: Dimension, source: DataFrame) -> Merged:
         return _reported(upsert(table, keyless, keep=[key], on_insert=with_new_keys), counts)
 
 
-def load_fact(run: Run, fact: Fact, source: DataFrame, year: int | None = None) -> Merged:
-    """Upsert a fact's rows, or only those of one calendar year.
+def load_fact(run: Run, fact: Fact, source: DataFrame) -> Merged:
+    """Upsert a fact's rows.
 
     Rows are matched by business key across all years, so one whose date was corrected moves to its
     new year instead of being stored twice. Years without a change are left alone. A key never changes
     its origin, so real and synthetic rows are merged apart and fresh clones need no comparison.
     """
-    name, star = fact.spec.name, StoredStar(run.warehouse)
-    if year is not None:
-        source = source.where(f"year = {year:d}")
+    name, table = fact.spec.name, run.table(fact.spec)
     has_clones = run.table(ENTITIES[fact.source].spec).row_count(origin=SYNTHETIC) > 0
     with run.step("gold", name) as counts:
-        rows, tallies = SHAPES[name](source, star), []
-        for synthetic in (False, True) if has_clones else (False,):
+        rows, tallies = SHAPES[name](source, StoredStar(run.warehouse)), []
+        if not has_clones:
+            return _reported(upsert(table, rows), counts)
+        for synthetic in (False, True):
             of_origin = rows.where(f"is_synthetic = {synthetic}")
-            tallies += upsert(run.table(fact.spec), of_origin, within=[{"is_synthetic": synthetic}]).tallies
+            tallies += upsert(table, of_origin, within=[{"is_synthetic": synthetic}]).tallies
         return _reported(Merged(tallies), counts)
 
 
+def load_fact_year(run: Run, fact: Fact, source: DataFrame, year: int) -> Merged:
+    """Upsert only the rows of one calendar year. Another year is touched only if one of them lay there before."""
+    name, table = fact.spec.name, run.table(fact.spec)
+    with run.step("gold", name) as counts:
+        with staged(SHAPES[name](source.where(f"year = {year:d}"), StoredStar(run.warehouse))) as rows:
+            return _reported(upsert(table, rows, within=partitions_holding(table, rows)), counts)
+
+
 def _reported(merged: Merged, counts: Counts) -> Merged:
     counts.rows_read = counts.rows_transformed = merged.count()
     counts.rows_discarded = 0

@@ -8,7 +8,7 @@ from touchline.frames import Tables, report_frame, union_all
 from touchline.functions import exprs, struct_of
 from touchline.gold import model
 from touchline.gold.derived import DerivedStar
-from touchline.gold.load import load_calendar, load_dimension, load_fact, load_tables
+from touchline.gold.load import load_calendar, load_dimension, load_fact, load_fact_year, load_tables
 from touchline.gold.model import Dimension, Fact, dimensions_behind
 from touchline.gold.refresh import control_totals, refresh_aggregate, refresh_aggregates, refresh_with_changes
 from touchline.gold.star import StoredStar
@@ -245,6 +245,6 @@ def performance_year_backfill(
     """Reload one year of the baseline's performance fact from all deliveries, and total the stored years."""
     fact = model.FACT_PLAYER_PERFORMANCE
     run, appearances = _baseline_fact(spark, data_dir, fact, cutoff)
-    load_fact(run, fact, appearances, year)
+    load_fact_year(run, fact, appearances, year)
     totals = exprs("count(*) AS row_count", "sum(goals) AS goals", "sum(minutes_played) AS minutes")
     return run.table(fact.spec).read().groupBy("year").agg(*totals)

@@ -63,6 +63,19 @@ def _as_is(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def partitions_holding(table: Table, keys: DataFrame) -> Sequence[Partition]:
+    """The partitions that store any of these keys, found by reading nothing but the key columns.
+
+    A delivery that is small beside the table's history merges ``within`` these, and so neither reads
+    nor shuffles the rest. ``keys`` may repeat keys and hold others that will not be merged.
+    """
+    key, partition_by = list(table.spec.key), table.spec.partition_by
+    if not partition_by or not table.row_count():
+        return WHOLE_TABLE
+    held = table.read().join(keys.select(*key).distinct(), key, "left_semi")
+    return [partition.asDict() for partition in held.select(*partition_by).distinct().collect()]
+
+
 def upsert(
     table: Table,
     rows: DataFrame,

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from touchline.frames import Tables, report_frame, union_all
-from touchline.operators.merge import INSERTED, UNCHANGED, UPDATED, if_changed, upsert
+from touchline.operators.merge import INSERTED, UNCHANGED, UPDATED, if_changed, partitions_holding, upsert
 from touchline.silver import cleaning, ledger
 from touchline.silver.entities import BAD_NUMBER, ENTITIES, LOAD_STAGES, ORPHAN, REAL, REPEAT, Entity
 from touchline.storage.audit import OK
@@ -73,8 +73,9 @@ def load_table(run: Run, entity: Entity, raw: DataFrame, parents: Tables, update
         if not read:
             return TableLoad(entity.name, EMPTY_SOURCE)
 
-        winners = cleaning.latest_valid(entity, inspected, parents, is_staged=True)
-        merged = upsert(run.table(entity.spec), winners, keep=ORIGIN_MARKS, update_when=update_when)
+        table, winners = run.table(entity.spec), cleaning.latest_valid(entity, inspected, parents, is_staged=True)
+        within = partitions_holding(table, inspected)
+        merged = upsert(table, winners, keep=ORIGIN_MARKS, update_when=update_when, within=within)
         repeats = read - rejected - merged.count()
         repairs = report_frame(
             run.spark,

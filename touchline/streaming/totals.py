@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.frames import Columns, Tables, union_all
 from touchline.functions import exprs, measures
 from touchline.operators.lookup import look_up
-from touchline.operators.merge import apply_changes, find_changes, if_newer
+from touchline.operators.merge import apply_changes, find_changes, if_newer, partitions_holding
 from touchline.silver import cleaning
 from touchline.silver.entities import GAME_EVENTS, GAMES, Entity
 from touchline.storage.scratch import staged
@@ -106,7 +106,8 @@ def apply_batch(batch: Batch, live: LiveTotals, parents: Tables) -> None:
     versions, totals = batch.run.table(live.versions), batch.run.table(live.totals)
     clean = cleaning.clean(live.entity, batch.rows, parents)
     base = versions.manifest()
-    found = find_changes(versions, live.describe(clean, parents), update_when=if_newer("row_id"))
+    within = partitions_holding(versions, cleaning.read_cells(live.entity, batch.rows))
+    found = find_changes(versions, live.describe(clean, parents), update_when=if_newer("row_id"), within=within)
     with batch.run.step("live", live.totals.name) as counts, staged(found) as changes:
         if not batch.reached(totals):
             totals.overwrite(_adjusted(totals.read(), changes, live), **batch.receipt)
