@@ -11,7 +11,7 @@ from touchline.frames import Tables, report_frame, union_all
 from touchline.functions.hashing import checksum
 from touchline.plans.pipeline import load_scratch_warehouse
 from touchline.quality.volumes import origin_counts
-from touchline.silver.cleaning import clean_tables
+from touchline.silver.cleaning import clean_tables, known_parents
 from touchline.silver.entities import ENTITIES
 from touchline.sources.landing import raw_tables
 from touchline.storage.warehouse import Warehouse
@@ -19,11 +19,15 @@ from touchline.threads import run_together
 
 
 def _planned(spark: SparkSession, data_dir: str, *pinned: str) -> tuple[Tables, DataFrame, Plan]:
-    """Silver on demand, its ranked base games and its plan. Games are read by several jobs in any case."""
-    silver = clean_tables(raw_tables(spark, data_dir), pinned=("games", *pinned))
-    counts = union_all(silver(name).selectExpr(f"'{name}' AS name", "count(*) AS rows") for name in ENTITIES)
-    counted, base = run_together(spark, counts.collect, lambda: rank_base_games(silver("game_events")))
-    return silver, base, make_plan(dict(counted), base)
+    """Silver on demand, its ranked base games and its plan. Counting a table takes only its valid keys."""
+    raw = raw_tables(spark, data_dir)
+    silver, keys = clean_tables(raw, pinned), known_parents(raw)
+
+    def count_rows() -> dict[str, int]:
+        return dict(union_all(keys(name).selectExpr(f"'{name}' AS name", "count(*)") for name in ENTITIES).collect())
+
+    counts, base = run_together(spark, count_rows, lambda: rank_base_games(silver("game_events")))
+    return silver, base, make_plan(counts, base)
 
 
 def expansion_plan(spark: SparkSession, data_dir: str) -> DataFrame:

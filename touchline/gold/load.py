@@ -10,10 +10,11 @@ from touchline.gold.model import DIM_DATE, DIMENSIONS, FACTS, LOAD_STAGES, Dimen
 from touchline.gold.rows import SHAPES
 from touchline.gold.star import StoredStar
 from touchline.operators.keys import assign_keys
-from touchline.operators.merge import NEVER, Merged, upsert
+from touchline.operators.merge import NEVER, Merged, partitions_holding, upsert
 from touchline.silver.entities import DATED_ENTITIES, ENTITIES, SYNTHETIC
 from touchline.silver.load import stored_silver
 from touchline.storage.audit import Counts
+from touchline.storage.scratch import staged
 from touchline.storage.warehouse import Run
 from touchline.threads import map_together, run_together
 
@@ -72,9 +73,10 @@ def load_fact(run: Run, fact: Fact, source: DataFrame) -> Merged:
     name, table = fact.spec.name, run.table(fact.spec)
     has_clones = run.table(ENTITIES[fact.source].spec).row_count(origin=SYNTHETIC) > 0
     with run.step("gold", name) as counts:
-        rows, tallies = SHAPES[name](source, StoredStar(run.warehouse)), []
+        rows = SHAPES[name](source, StoredStar(run.warehouse))
         if not has_clones:
             return _reported(upsert(table, rows), counts)
+        tallies = []
         for synthetic in (False, True):
             of_origin = rows.where(f"is_synthetic = {synthetic}")
             tallies += upsert(table, of_origin, within=[{"is_synthetic": synthetic}]).tallies
