@@ -14,6 +14,11 @@ class Folder:
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -42,11 +47,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, content: str) -> None:
+        """Like :meth:`create_bytes`, for UTF-8 text."""
+        self.create_bytes(name, content.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Add a file that readers see whole or not at all; an existing file is never replaced."""
         draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
