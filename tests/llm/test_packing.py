@@ -60,7 +60,8 @@ def test_it_finds_a_perfect_packing_that_first_fit_misses():
 
 def test_odd_rows_are_packed_and_assembled(odd):
     placed = pack_documents(odd, vocabulary_file(TOKENIZER), end_id=1, capacity=300)
-    expected = [(*piece[:2], brute_force.id_bytes(piece[2]), piece[3]) for piece in expected_pieces(odd_documents(), 300)]
+    pieces = expected_pieces(odd_documents(), 300)
+    expected = [(name, start, brute_force.id_bytes(ids), total) for name, start, ids, total in pieces]
     assert in_order(placed.select("doc_id", "start", "ids", "doc_tokens")) == in_order(expected)
 
     sequences, assembled = sequences_of(placed.collect(), 300), assemble_sequences(placed, 300, pad_id=258).collect()

@@ -17,7 +17,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
         104: f"{prose(63, 80)}!{passage}",
         105: f"{passage}?{prose(64, 80)}",
     }
-    docs, states = frame(spark, [*odd_documents(), *planted.items()]).withColumn("n_chars", F.lit(None).cast("long")), []
+    docs = frame(spark, [*odd_documents(), *planted.items()]).withColumn("n_chars", F.lit(None).cast("long"))
+    states = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         columns, docs = docs.dtypes, materialize(stage(spark, docs, ""))
         assert docs.dtypes == columns
@@ -40,7 +41,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
 
 def test_a_run_fills_its_sequences(spark, data_root):
     pieces = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
-    documents, sequences, tokens = pieces.selectExpr("count_if(start = 0)", "max(sequence_id) + 1", "sum(length)").first()
+    totals = pieces.selectExpr("count_if(start = 0)", "max(sequence_id) + 1", "sum(length)")
+    documents, sequences, tokens = totals.first()
     assert 120 < documents < 189 and tokens > 0.97 * 2048 * sequences
 
 

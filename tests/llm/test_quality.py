@@ -60,7 +60,8 @@ def test_each_distance_rejects_what_the_base_rules_let_through(spark, references
     clean = prose(100, 300)
     # Junk made up for the test: shouting, numbers and signs in every word, and a list without function words.
     junk = [clean.upper(), re.sub("[klrm]", "4=2", clean), " ".join(w for w in clean.split() if len(w) > 5)]
-    rows = sorted(score_quality(frame(spark, list(enumerate([clean, prose(7, 60, "de"), *junk]))), references).collect())
+    documents = list(enumerate([clean, prose(7, 60, "de"), *junk]))
+    rows = sorted(score_quality(frame(spark, documents), references).collect())
     assert not any(row.base_failed for row in rows)
     assert [row.kept for row in rows] == [True, True, False, False, False]
     assert [row.nearest_lang for row in rows[:2]] == ["en", "de"]

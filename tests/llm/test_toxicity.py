@@ -58,7 +58,8 @@ def test_odd_rows_and_labels(spark, odd):
     # The insults are made up for the test.
     rude = [(100 + number, f"{prose(number + 30, 20 * 2**number)} You IDIOT, you moron!") for number in range(12)]
     docs = odd.unionByName(frame(spark, [*rude, (200, prose(20, 9000) + " «Idiots», morons…" * 9)]))
-    marks = [*((name, 1) for name, _ in rude), *((name, 0) for name, _ in odd_documents()), (100, 0), (3, None), (999, 1)]
+    marks = [*((name, 1) for name, _ in rude), *((name, 0) for name, _ in odd_documents())]
+    marks += [(100, 0), (3, None), (999, 1)]
     scores = score_toxicity(docs, fit_toxicity(docs, spark.createDataFrame(marks, LABELS))).collect()
     assert in_order(row[:1] for row in scores) == in_order(docs.select("doc_id"))
     assert {row.doc_id for row in scores if row.score >= 0.5} == {200, *(name for name, _ in rude)}

@@ -204,7 +204,7 @@ def _counterfactual_changes(examples: DataFrame, vocabulary: pa.Array, swapper:
             yield batch.filter(pc.match_substring_regex(batch["text"], swapper.pattern, ignore_case=True))
 
     changes = map_batches(examples.select("text"), lambda batches: subtract(naming_a_group(batches)), _VECTOR)
-    return changes.where("size(terms) > 0").groupBy("terms", "values").count()
+    return changes.where("size(terms) > 0").groupBy("terms", "values").count().orderBy("terms", "values")
 
 
 def _list_columns(matrix: SparseRows, size: int) -> dict[str, pa.Array]:
