@@ -9,11 +9,14 @@ from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.landing import Rows, raw_table
 from touchline.crosscheck import statement
 from touchline.frames import Tables, ddl
 from touchline.sources.schemas import SOURCE_COLUMNS, raw_columns
+from touchline.storage.table import TableSpec
+from touchline.storage.warehouse import Warehouse
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
@@ -55,9 +58,9 @@ class SqlCheck:
     def rows(self, name: str, columns: str = "*") -> list[tuple]:
         return self._connection.sql(statement(name)).select(columns).fetchall()
 
-    def assert_matches(self, frame: DataFrame, name: str, **options) -> None:
+    def assert_matches(self, frame: DataFrame, name: str) -> None:
         """Compare on all columns of the SQL, which must have rows to compare."""
-        expected = self._connection.sql(statement(name, **options))
+        expected = self._connection.sql(statement(name))
         rows = expected.fetchall()
         assert rows, f"{name} is empty on this data"
         assert_same_rows(frame.select(*expected.columns).collect(), rows)
@@ -68,6 +71,13 @@ def raw_frames(spark: SparkSession, **tables: Rows) -> Tables:
     return lambda entity: spark.createDataFrame(raw_table(entity, tables.get(entity, ())), ddl(raw_columns(entity)))
 
 
+def add_altered_row(warehouse: Warehouse, spec: TableSpec, condition: str, **changes: str) -> None:
+    """Damage a stored table with a copy of one of its rows in which some columns are changed."""
+    table = warehouse.table(spec)
+    row = table.read().where(condition).limit(1)
+    table.append(row.withColumns({name: F.expr(text) for name, text in changes.items()}))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -82,6 +92,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 MANY_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+EAGER_SKEW_HANDLING = {
+    **NO_BROADCASTS,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def plan_of(frame: DataFrame) -> str:

@@ -1,6 +1,7 @@
 """Reading CSV files and landing them in bronze. The files, and their faults, are made up."""
 
 import csv
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from tests.landing import ODD_FILE_CONTENTS, awkward_records, write_landing
 from tests.support import in_order, parse_with_python, rows_of, settings
 from touchline.bronze import queries
 from touchline.bronze.load import load_exports, load_feed, stored_bronze
+from touchline.plans.pipeline import export_landing
 from touchline.sources.csv_export import read_export
 from touchline.sources.landing import csv_feed
 from touchline.sources.schemas import SOURCE_COLUMNS
@@ -137,6 +139,39 @@ def test_a_large_export_is_split_over_tasks_and_keeps_its_order(spark, tmp_path)
         assert in_file_order(export, "clubs") == parse_with_python("clubs", path.read_bytes()).records
 
 
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_mixed_line_ends_stray_quotes_and_quoted_breaks_are_read_by_many_tasks(spark, tmp_path, header_end):
+    generator, path = random.Random(header_end), tmp_path / "clubs.csv"
+    cells = ["", " ", "a", "5'11\"", '"x"y"', '","', '""', '""""', '"a\nb"', '"\r\n,""\n\n"', '"\n"', '"a,\n"",b"']
+    records = [",".join(generator.choices(cells, k=generator.randrange(5))) for _ in range(6000)]
+    records[3000] = '1,"' + "longer than a split\n" * 1000 + '"'
+    lines = (record + generator.choice(["\n", "\r\n"]) for record in records)
+    path.write_bytes("".join([f"club_id,name,url{header_end}", *lines]).encode())
+    expected = parse_with_python("clubs", path.read_bytes())
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        export = read_export(spark, str(path), "clubs")
+        assert export.rows.selectExpr("spark_partition_id()").distinct().count() > 15
+    assert in_file_order(export, "clubs") == expected.records
+    assert export.rows.count() == len(expected.records)
+    assert (export.rows_read, export.rows_skipped) == (6000, expected.skipped)
+
+
+def test_a_quote_that_is_never_closed_swallows_no_record_of_an_export(spark, tmp_path):
+    (tmp_path / "a+b.csv").write_bytes(b'\n\n"club_id","na\nme",name\n1,,"never closed\n2,,last')
+    export = read_export(spark, str(tmp_path), "clubs")
+    assert rows_of(export.rows, "club_id", "name") == [("1", '"never closed'), ("2", "last")]
+    assert (export.rows.first().source_file, export.extra_columns) == ("a+b.csv", ["na\nme"])
+
+
+def test_any_text_survives_being_exported(spark, tmp_path):
+    columns = SOURCE_COLUMNS["game_events"]
+    records = [*awkward_records(5000, len(columns)), [""] * len(columns), [","] * len(columns), columns]
+    landing = write_landing(tmp_path, {"game_events": [dict(zip(columns, record)) for record in records]})
+    export = read_export(spark, f"{export_landing(spark, landing)}/game_events.csv", "game_events")
+    assert in_file_order(export, "game_events") == [tuple(cell or None for cell in record) for record in records]
+
+
 def test_a_missing_export_is_skipped_and_the_rest_is_audited(warehouse, tmp_path):
     (tmp_path / "clubs.csv").write_text("club_id,name\n1,Rovers\n2,United,too long\n3\n")
     statuses = load_exports(warehouse.start_run(), str(tmp_path))

@@ -66,6 +66,15 @@ def test_loading_again_changes_no_file(loaded, copy_of, sample):
     assert [warehouse.table(spec).manifest() for spec in specs] == [loaded.table(spec).manifest() for spec in specs]
     merges = warehouse.audit.steps().where("run_id = 'second' AND layer IN ('silver', 'gold')")
     assert rows_of(merges, "count(*)", "sum(rows_affected)") == [(17, 0)]
+    assert rows_of(merges.where("layer = 'gold'"), "sum(rows_read)", "sum(rows_unchanged)") == [(0, 0)]
+
+
+def test_a_rebuild_repairs_what_a_plain_load_does_not_look_at(loaded, copy_of):
+    warehouse = copy_of(loaded)
+    lost = warehouse.table(model.FACT_MARKET_VALUATIONS.spec).drop_partition(year=2021)
+    load_gold(warehouse.start_run("rebuild"), rebuild=True)
+    repairs = warehouse.audit.steps().where("run_id = 'rebuild' AND rows_affected > 0")
+    assert rows_of(repairs, "table_name", "rows_inserted") == [("fact_market_valuations", lost)]
 
 
 def test_members_keep_their_keys_and_new_ones_get_higher_keys(spark, warehouse):

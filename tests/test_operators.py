@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MANY_SMALL_TASKS, assert_same_rows, plan_of, rows_of, settings
+from tests.support import EAGER_SKEW_HANDLING, MANY_SMALL_TASKS, assert_same_rows, plan_of, rows_of, settings
 from touchline.frames import report_frame
 from touchline.operators import fixed_point, ordering
 from touchline.operators.asof import join_as_of
@@ -15,14 +15,6 @@ from touchline.operators.dedup import drop_superseded, keep_latest
 from touchline.operators.keys import STRIPES, assign_keys
 from touchline.operators.lookup import check_ids, look_up
 
-EAGER_SKEW_HANDLING = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
-
 
 @pytest.fixture
 def skewed(spark):
@@ -61,14 +53,15 @@ def test_a_lookup_refuses_keys_of_different_types(spark):
         look_up(spark.range(1), spark.range(1).selectExpr("INT(id) AS id"), ["id"])
 
 
-def test_ids_are_checked_exactly_and_without_shuffling_the_rows(spark):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_ids_are_checked_exactly_and_broadcast_only_if_the_session_allows(spark, broadcasts):
     members = {0, 1, 63, 64, 127, 511, 512, 1023, 2**31 - 1, *random.Random(1).sample(range(3000), 500)}
     probes = [*range(-600, 3100), 2**31 - 2, 2**31 - 1, 2**31, 2**32 + 1, 10**15, None]
     table = report_frame(spark, {"id": "bigint"}, [(value,) for value in [*members, 0, None, -5, 2**40]])
-    with settings(spark, EAGER_SKEW_HANDLING):
+    with settings(spark, {} if broadcasts else EAGER_SKEW_HANDLING):
         checked = check_ids(report_frame(spark, {"x": "bigint"}, zip(probes)), "x", table, "id", "known")
         assert dict(checked.collect()) == {probe: probe if probe in members else None for probe in probes}
-    assert "BroadcastHashJoin" in plan_of(checked)
+    assert ("Broadcast" in plan_of(checked)) == broadcasts
 
 
 def test_surrogate_keys_are_unique_repeatable_and_nearly_dense(spark):

@@ -3,14 +3,21 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import plan_of, settings
+from tests.support import EAGER_SKEW_HANDLING, MANY_SMALL_TASKS, plan_of, rows_of, settings
+from touchline.analytics.activity import season_kpis
 from touchline.gold import queries as gold
+from touchline.gold.derived import DerivedStar
+from touchline.gold.model import FACT_MATCH_EVENTS, key_columns
+from touchline.gold.rows import SHAPES
+from touchline.gold.star import StoredStar
 from touchline.silver import cleaning
-from touchline.silver.cleaning import known_parents
-from touchline.silver.entities import APPEARANCES, ENTITIES, GAME_EVENTS, PLAYER_VALUATIONS
+from touchline.silver.cleaning import clean_tables
+from touchline.silver.entities import APPEARANCES, ENTITIES, GAME_EVENTS, PARENT_NAMES, PLAYER_VALUATIONS
 from touchline.silver.load import stored_silver
 from touchline.sources.landing import raw_tables
+from touchline.storage.scratch import materialize
 
 JIT_LIMIT_BYTES = 8000
 FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.hugeMethodLimit": "65535"}
@@ -34,17 +41,56 @@ def test_so_are_the_parsers_behind_a_derived_star(spark, sample, capsys, query):
         assert longest_method(query(spark, sample), capsys) <= JIT_LIMIT_BYTES
 
 
+@pytest.fixture(scope="module")
+def hot_player(spark, sample):
+    """The sample's raw appearances with made-up players: a third are one, and the others' ids lie far apart."""
+    players = F.expr("STRING(IF(row_id % 3 = 0, 100, pmod(hash(row_id), 1000000)))")
+    return materialize(raw_tables(spark, sample)("appearances").withColumn("player_id", players).repartition(8))
+
+
+def executed(frame) -> tuple[list[tuple], str]:
+    with settings(frame.sparkSession, EAGER_SKEW_HANDLING | MANY_SMALL_TASKS):
+        return rows_of(frame), plan_of(frame)
+
+
 @pytest.mark.parametrize("entity", [APPEARANCES, GAME_EVENTS, PLAYER_VALUATIONS], ids=lambda entity: entity.name)
-def test_a_large_table_is_judged_without_being_shuffled(spark, sample, entity):
-    raw = raw_tables(spark, sample)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(cleaning.inspect(entity, raw(entity.name), known_parents(raw)))
+def test_with_small_parents_a_large_table_is_judged_without_being_shuffled(spark, sample, loaded, entity):
+    plan = plan_of(cleaning.inspect(entity, raw_tables(spark, sample)(entity.name), stored_silver(loaded)))
     above_its_scan, _ = plan.split("FileScan", 1)
     assert "Exchange" not in above_its_scan
 
 
+def test_without_broadcasts_the_verdicts_are_the_same_and_a_hot_player_is_split(loaded, hot_player):
+    verdicts, plan = executed(cleaning.inspect(APPEARANCES, hot_player, stored_silver(loaded)))
+    assert verdicts == rows_of(cleaning.inspect(APPEARANCES, hot_player, stored_silver(loaded)))
+    assert "SortMergeJoin(skew=true) [(player_id" in plan and "Broadcast" not in plan
+
+
+def test_a_hot_player_is_split_on_the_way_into_the_fact(loaded, hot_player):
+    silver = materialize(cleaning.clean(APPEARANCES, hot_player, stored_silver(loaded)))
+    _, plan = executed(SHAPES["fact_player_performance"](silver, StoredStar(loaded)))
+    assert "SortMergeJoin(skew=true) [player_id" in plan
+
+
+def test_events_without_an_assist_go_around_that_join_in_both_directions(loaded):
+    star = StoredStar(loaded)
+    keyed = SHAPES["fact_match_events"](stored_silver(loaded)("game_events"), star)
+    resolved = star.with_ids(star.table("fact_match_events"), *key_columns(FACT_MATCH_EVENTS))
+    for frame, column in (keyed, "player_assist_id"), (resolved, "assist_player_key"):
+        rows, plan = executed(frame)
+        assert len(rows) == loaded.table(GAME_EVENTS.spec).row_count()
+        assert f"PushedFilters: [IsNull({column})]" in plan and f"PushedFilters: [IsNotNull({column})]" in plan
+
+
+def test_a_derived_report_parses_each_parent_once(spark, sample):
+    raw, parsed = raw_tables(spark, sample), []
+    report = season_kpis(DerivedStar(clean_tables(lambda name: parsed.append(name) or raw(name))))
+    assert parsed.count("games") == 1
+    assert not any(f"raw_{name}" in file for name in PARENT_NAMES for file in report.inputFiles())
+
+
 def test_a_derived_aggregate_reads_only_the_cells_it_needs(spark, sample, capsys):
-    gold.agg_home_away(spark, sample).explain("formatted")
+    gold.agg_events_15min(spark, sample).explain("formatted")
     read = " ".join(re.findall(r"ReadSchema: (.*)", capsys.readouterr().out))
-    assert "home_club_goals" in read
-    assert not any(column in read for column in ("referee", "attendance", "stadium", "url", "player_id"))
+    assert "minute" in read
+    assert not any(column in read for column in ("referee", "attendance", "stadium", "club_name", "date_of_birth"))

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import raw_frames, rows_of
+from touchline.operators.merge import if_newer
 from touchline.silver import cleaning, ledger
 from touchline.silver.cleaning import clean_tables, known_parents
 from touchline.silver.entities import APPEARANCES, CLUBS, COMPETITIONS, GAMES, PLAYERS
@@ -110,13 +111,19 @@ def test_a_failed_table_keeps_its_rows_stops_the_run_and_can_be_restarted(spark,
     ]
 
 
-def test_a_row_sent_again_is_matched_but_not_rewritten(spark, warehouse):
-    def load(row_id: int):
-        raw = raw_frames(spark, competitions=[{"competition_id": "L1", "row_id": row_id}])
-        return load_table(warehouse.start_run(), COMPETITIONS, raw("competitions"), known_parents(raw))
+def test_an_old_version_does_not_win_over_a_row_that_was_sent_again(spark, warehouse):
+    def load(row_id: int, name: str, **policy):
+        raw = raw_frames(spark, competitions=[{"competition_id": "L1", "name": name, "row_id": row_id}])
+        return load_table(warehouse.start_run(), COMPETITIONS, raw("competitions"), known_parents(raw), **policy)
 
-    assert (load(1).rows_new, load(2).rows_matched) == (1, 1)
-    assert warehouse.table(COMPETITIONS.spec).manifest().version == 1
+    assert (load(1, "A").rows_new, load(3, "A").rows_matched) == (1, 1)
+    load(2, "B", update_when=if_newer("row_id"))
+    assert rows_of(stored_silver(warehouse)("competitions"), "name", "row_id") == [("A", 3)]
+
+
+def test_an_empty_source_is_audited_as_such(spark, warehouse):
+    load_silver(warehouse.start_run(), raw_frames(spark), [(COMPETITIONS,)])
+    assert rows_of(warehouse.audit.steps(), "status", "rows_read") == [("BRONCE_VACIO", 0)]
 
 
 def test_replay_stores_only_the_orphans_that_are_now_current(spark, warehouse):

@@ -1,5 +1,6 @@
 """Publishing, merging, scratch space and the audit trail."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import plan_of, rows_of
+from tests.support import MANY_SMALL_TASKS, plan_of, rows_of, settings
 from touchline.frames import report_frame
 from touchline.operators.merge import (
     INSERTED,
@@ -15,12 +16,15 @@ from touchline.operators.merge import (
     UNCHANGED,
     UPDATED,
     change_feed,
+    compact,
+    files_holding,
     if_newer,
-    partitions_holding,
     upsert,
 )
+from touchline.storage.retention import clean_up, expired, stored_bytes
 from touchline.storage.scratch import materialize, scratch_root, staged
 from touchline.storage.table import TableSpec
+from touchline.storage.warehouse import Warehouse
 from touchline.threads import map_together
 
 SPEC = TableSpec(
@@ -92,15 +96,69 @@ def test_upsert_moves_rows_and_rewrites_only_the_partitions_they_left(table, thi
 
 def test_a_small_merge_looks_only_where_its_keys_are_stored(table, things):
     arriving = things((3, "moved", 6, 2020), (7, "g", 1, 2022))
-    within = partitions_holding(table, arriving)
-    assert within == [{"year": 2021}]
-    upsert(table, arriving, within=within)
-
-    unseen = things((8, "h", 1, 2020))
-    assert upsert(table, unseen, within=partitions_holding(table, unseen)).count(INSERTED) == 1
+    (held,) = files_holding(table, arriving, table.manifest())
+    assert "/year=2021/" in held
+    upsert(table, arriving)
+    assert upsert(table, things((8, "h", 1, 2020))).count(INSERTED) == 1
     assert rows_of(table.read(), "id", "year") == [(1, 2020), (2, 2020), (3, 2020), (4, 2022), (7, 2022), (8, 2020)]
 
 
+def test_a_few_corrections_leave_most_files_of_a_year_untouched(spark, warehouse, things):
+    table, expected = warehouse.table(SPEC), {number: (number, "old", 1, 2020) for number in range(8000)}
+    with settings(spark, MANY_SMALL_TASKS):
+        upsert(table, things(*expected.values()))
+    first = files_of(table, 2020)
+    assert len(first) == 8
+
+    for corrected, files_left in ([1, 2], 7), ([7998, 7999], 6), ([3], 6):
+        expected |= {number: (number, "new", 2, 2020) for number in corrected}
+        upsert(table, things(*map(expected.get, corrected)))
+        clean_up(warehouse, timedelta(0))
+        assert len(first & files_of(table, 2020)) == files_left
+        assert sum(Path(urlparse(file).path).exists() for file in first) == files_left
+    assert rows_of(table.read()) == list(expected.values()) and table.row_count() == 8000
+
+
+def test_a_merge_can_delete(table, things):
+    upsert(table, things((1, "a", 0, 2020), (3, "c", 0, 2021), (4, "e", 6, 2022)), delete_when="after.version = 0")
+    assert rows_of(table.read()) == [START[1], (4, "e", 6, 2022)] and table.row_count() == 2
+
+
+def test_compaction_joins_only_the_small_parts_of_one_partition(table, things):
+    untouched = files_of(table, 2020) | files_of(table, 2022)
+    table.append(things((5, "e", 1, 2020), (6, "f", 1, 2021)))
+    rows = rows_of(table.read())
+    assert [compact(table, small_below=2), compact(table, small_below=2)] == [2, 0]
+    assert rows_of(table.read()) == rows
+    assert len(files_of(table, 2021)) == 1 and untouched <= set(table.read().inputFiles())
+
+
+def test_a_reader_is_safe_within_the_retention_period_and_space_comes_back_after_it(warehouse, table, things):
+    size, reader, base = stored_bytes(table), table.read(), table.manifest()
+    for _ in range(2):
+        table.overwrite(things(*START))
+    table.prepare(things((9, "never published", 1, 2020)))
+    assert clean_up(warehouse, timedelta(hours=1)) == 0
+    assert rows_of(reader) == START
+
+    assert stored_bytes(table) - clean_up(warehouse, timedelta(0)) == stored_bytes(table) < 1.01 * size
+    assert clean_up(warehouse, timedelta(0)) == 0
+    assert rows_of(Warehouse(warehouse.spark, warehouse.root).table(SPEC).read()) == START
+    with pytest.raises(FileExistsError):
+        table.publish(base)
+
+
+def test_what_another_job_wrote_is_listed_but_not_deleted(warehouse, table, things):
+    reader, later = table.read(), Warehouse(warehouse.spark, warehouse.root)
+    later.table(SPEC).overwrite(things(START[0]))
+    manifest, data = expired(later.table(SPEC), timedelta(0))
+    assert manifest.name == "0000000001.json" and all(f"/{data.name}/" in file for file in reader.inputFiles())
+    assert clean_up(later, timedelta(0)) == 0
+    with pytest.raises(PermissionError):
+        data.folder.remove(data.name)
+    assert rows_of(reader) == START
+
+
 def test_upsert_without_changes_writes_nothing(table, things):
     before = table.manifest()
     assert upsert(table, things(*START)).count(UNCHANGED) == 4

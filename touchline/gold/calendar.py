@@ -13,10 +13,19 @@ MONTH_NAMES = "Enero Febrero Marzo Abril Mayo Junio Julio Agosto Septiembre Octu
 
 def calendar(silver: Tables) -> DataFrame:
     """Every day of every year from the first to the last that a dated silver table touches."""
+    return days_of(year_span(silver))
+
+
+def year_span(silver: Tables) -> DataFrame:
+    """One row with the ``first_year`` and ``last_year`` of the dated silver tables; both are null if they are empty."""
     dates = union_all(silver(entity.name).selectExpr(f"{entity.date_column} AS day") for entity in DATED_ENTITIES)
+    return dates.selectExpr("year(min(day)) AS first_year", "year(max(day)) AS last_year")
+
+
+def days_of(span: DataFrame) -> DataFrame:
+    """The calendar rows for a span of years."""
     return (
-        dates.selectExpr("year(min(day)) AS first_year", "year(max(day)) AS last_year")
-        .selectExpr("explode(sequence(first_year, last_year)) AS year")
+        span.selectExpr("explode(sequence(first_year, last_year)) AS year")
         .selectExpr("year", "explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS full_date")
         .selectExpr(
             f"{date_key('full_date')} AS date_key",

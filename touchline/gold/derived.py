@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.frames import Tables
 from touchline.gold.aggregates import compute_aggregate
 from touchline.gold.calendar import calendar
-from touchline.gold.model import AGGREGATES, DIM_DATE, DIMENSIONS, FACTS, role_of
+from touchline.gold.model import AGGREGATES, DIM_DATE, DIMENSIONS, FACTS, REVISION, role_of
 from touchline.gold.rows import SHAPES
 from touchline.gold.star import Star
 from touchline.silver.cleaning import clean_tables
@@ -46,7 +46,7 @@ class DerivedStar(Star):
         if name in AGGREGATES:
             return compute_aggregate(self, name)
         table = (DIMENSIONS | FACTS)[name]
-        columns = list(table.spec.columns)
+        columns = [column for column in table.spec.columns if column != REVISION]
         if name in DIMENSIONS:
             columns[0] = f"{table.business_key} AS {table.surrogate_key}"
         return SHAPES[name](self._silver(table.source), self).selectExpr(*columns)

@@ -1,98 +1,176 @@
-"""Merge silver into the stored gold layer."""
+"""Merge silver into the stored gold layer.
 
-from collections.abc import Collection
+Each gold table notes in its manifest how far it has followed its silver source, and each fact how far it
+has followed its dimensions. A load then shapes only the silver parts published since, and the older rows
+that a corrected match or a late player or club has a bearing on.
+"""
+
+from collections.abc import Callable, Collection, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from touchline.frames import Tables
-from touchline.gold.calendar import calendar
-from touchline.gold.model import DIM_DATE, DIMENSIONS, FACTS, LOAD_STAGES, Dimension, Fact
+from touchline.functions import exprs
+from touchline.gold.calendar import days_of
+from touchline.gold.model import DIM_DATE, DIMENSIONS, FACTS, LOAD_STAGES, REVISION, Dimension, Fact
 from touchline.gold.rows import SHAPES
 from touchline.gold.star import StoredStar
 from touchline.operators.keys import assign_keys
-from touchline.operators.merge import NEVER, Merged, partitions_holding, upsert
+from touchline.operators.lookup import look_up
+from touchline.operators.merge import NEVER, Merged, if_changed, insert, upsert
 from touchline.silver.entities import DATED_ENTITIES, ENTITIES, SYNTHETIC
-from touchline.silver.load import stored_silver
 from touchline.storage.audit import Counts
-from touchline.storage.scratch import staged
-from touchline.storage.warehouse import Run
+from touchline.storage.table import Table
+from touchline.storage.warehouse import Run, Warehouse
 from touchline.threads import map_together, run_together
 
 
-def load_gold(run: Run) -> dict[str, Merged]:
-    """Bring all ten gold tables up to date with stored silver. Without any dated row there is nothing to load."""
-    if not any(run.table(entity.spec).row_count() for entity in DATED_ENTITIES):
+def load_gold(run: Run, rebuild: bool = False) -> dict[str, Merged]:
+    """Bring all ten gold tables up to date with stored silver. Without any dated row there is nothing to load.
+
+    ``rebuild`` compares every row again, which repairs a table that has been damaged.
+    """
+    if not (years := silver_years(run.warehouse)):
         return {}
-    silver = stored_silver(run.warehouse)
+    tables = [*DIMENSIONS.values(), *FACTS.values()]
     dates, others = run_together(
         run.spark,
-        lambda: load_calendar(run, silver),
-        lambda: load_tables(run, silver, [*DIMENSIONS.values(), *FACTS.values()]),
+        lambda: load_calendar(run, years, rebuild),
+        lambda: _in_stages(run, tables, lambda table: _catch_up(run, table, rebuild)),
     )
     return {DIM_DATE.name: dates, **others}
 
 
 def load_tables(run: Run, silver: Tables, tables: Collection[Dimension | Fact]) -> dict[str, Merged]:
-    """Load the given dimensions and facts, each after those whose keys it stores."""
+    """Load the given dimensions and facts from their whole sources, which should be stored."""
+    return _in_stages(run, tables, lambda table: _load(run, table, silver(table.source)))
+
+
+def silver_years(warehouse: Warehouse) -> range:
+    """The years from the first to the last that stored silver touches, as its partitions tell."""
+    parts = [part for entity in DATED_ENTITIES for part in warehouse.table(entity.spec).manifest().parts]
+    years = {part.partition["year"] for part in parts} - {None}
+    return range(min(years), max(years) + 1) if years else range(0)
 
-    def load(table: Dimension | Fact) -> tuple[str, Merged]:
-        loader = load_dimension if isinstance(table, Dimension) else load_fact
-        return table.spec.name, loader(run, table, silver(table.source))
 
+def _in_stages(
+    run: Run, tables: Collection[Dimension | Fact], load: Callable[[Dimension | Fact], Merged]
+) -> dict[str, Merged]:
+    """Load each table after those whose keys it stores."""
     pending = [table for table in tables if not run.has_finished("gold", table.spec.name)]
     stages = [[table for table in stage if table in pending] for stage in LOAD_STAGES]
-    return dict(result for stage in stages for result in map_together(run.spark, load, stage))
+    results = (zip(stage, map_together(run.spark, load, stage)) for stage in stages)
+    return {table.spec.name: merged for stage in results for table, merged in stage}
+
+
+def _load(run: Run, table: Dimension | Fact, source: DataFrame) -> Merged:
+    return (load_dimension if isinstance(table, Dimension) else load_fact)(run, table, source)
+
+
+def _catch_up(run: Run, table: Dimension | Fact, rebuild: bool) -> Merged:
+    """Merge what is new to a table. Progress is noted last, so after a crash the same rows are merged again."""
+    target, silver = run.table(table.spec), run.table(ENTITIES[table.source].spec)
+    state, followed = silver.manifest(), {} if rebuild else target.manifest().notes
+    seen = followed.get("silver", -1)
+    source, reached = silver.read_parts([part for part in state.parts if part.since > seen]), {"silver": state.version}
 
+    if isinstance(table, Fact):
+        for _, dimension, mark in table.dependencies:
+            reached[dimension.spec.name] = _highest(run.table(dimension.spec), mark)
+        older = silver.read_parts([part for part in state.parts if part.since <= seen])
+        source = source.unionByName(_affected(run, table, older, followed, reached))
 
-def load_calendar(run: Run, silver: Tables) -> Merged:
-    """Add the days that the calendar lacks; stored days are never changed."""
+    merged = _load(run, table, source)
+    _note(target, reached)
+    return merged
+
+
+def _affected(
+    run: Run, fact: Fact, rows: DataFrame, followed: Mapping[str, int], reached: Mapping[str, int]
+) -> DataFrame:
+    """The silver rows that name a member whose mark the fact has not followed yet."""
+    flagged, flags = rows, ["false"]
+    for column, dimension, mark in fact.dependencies:
+        name = dimension.spec.name
+        if reached[name] > followed.get(name, 0):
+            members = run.table(dimension.spec).read().where(f"{mark} > {followed.get(name, 0)}")
+            ids = members.selectExpr(f"{dimension.business_key} AS {column}", f"true AS {name}_moved")
+            flagged = look_up(flagged, ids, [column])
+            flags.append(f"{name}_moved")
+    return flagged.where(" OR ".join(flags)).select(*rows.columns)
+
+
+def load_calendar(run: Run, years: range, rebuild: bool = False) -> Merged:
+    """Add the days of these years that the calendar lacks; stored days are never changed."""
+    table = run.table(DIM_DATE)
+    first, last = table.manifest().notes.get("years", (1, 0))
     with run.step("gold", DIM_DATE.name) as counts:
-        return _reported(upsert(run.table(DIM_DATE), calendar(silver), update_when=NEVER), counts)
+        if not years or first <= years[0] and years[-1] <= last and not rebuild:
+            return _reported(Merged(), counts, read=0)
+        span = run.spark.sql(f"SELECT {years[0]} AS first_year, {years[-1]} AS last_year")
+        merged = upsert(table, days_of(span), update_when=NEVER)
+        _note(table, {"years": [years[0], years[-1]]})
+        return _reported(merged, counts, read=(date(years[-1], 12, 31) - date(years[0], 1, 1)).days + 1)
 
 
 def load_dimension(run: Run, dimension: Dimension, source: DataFrame) -> Merged:
     """Overwrite the attributes of known members, which keep their keys; new members get higher keys."""
     name, key, table = dimension.spec.name, dimension.surrogate_key, run.table(dimension.spec)
 
-    def with_new_keys(members: DataFrame) -> DataFrame:
-        highest = table.read().selectExpr(f"max({key})").first()[0] if table.row_count() else 0
-        return assign_keys(members, dimension.business_key, key, above=highest)
+    def as_new_members(members: DataFrame) -> DataFrame:
+        unrevised = members.drop(REVISION).selectExpr("*", f"0L AS {REVISION}")
+        return assign_keys(unrevised, dimension.business_key, key, above=_highest(table, key))
 
     with run.step("gold", name) as counts:
-        keyless = SHAPES[name](source, StoredStar(run.warehouse)).selectExpr("*", f"CAST(NULL AS BIGINT) AS {key}")
-        return _reported(upsert(table, keyless, keep=[key], on_insert=with_new_keys), counts)
+        members = f"count(DISTINCT {dimension.distinct_of})" if dimension.distinct_of else "count(*)"
+        read, expected = source.selectExpr("count(*)", members).first()
+        if not read:
+            return _reported(Merged(), counts, read)
+        keyless = SHAPES[name](source, StoredStar(run.warehouse)).selectExpr(
+            "*", f"CAST(NULL AS BIGINT) AS {key}", f"{table.manifest().version + 1}L AS {REVISION}"
+        )
+        differs = if_changed([column for column in dimension.spec.columns if column != REVISION])
+        merged = upsert(table, keyless, keep=[key], update_when=differs, on_insert=as_new_members)
+        return _reported(merged, counts, read, repeats=read - expected)
 
 
 def load_fact(run: Run, fact: Fact, source: DataFrame) -> Merged:
-    """Upsert a fact's rows.
+    """Upsert the fact rows of some or all silver rows.
 
     Rows are matched by business key across all years, so one whose date was corrected moves to its
-    new year instead of being stored twice. Years without a change are left alone. A key never changes
-    its origin, so real and synthetic rows are merged apart and fresh clones need no comparison.
+    new year instead of being stored twice. Files without a change are left alone. A key never changes
+    its origin, so real and synthetic rows are merged apart, and fresh clones are neither compared nor sorted.
     """
-    name, table = fact.spec.name, run.table(fact.spec)
-    has_clones = run.table(ENTITIES[fact.source].spec).row_count(origin=SYNTHETIC) > 0
+    name, table, is_synthetic = fact.spec.name, run.table(fact.spec), f"(origin = '{SYNTHETIC}')"
     with run.step("gold", name) as counts:
-        rows = SHAPES[name](source, StoredStar(run.warehouse))
-        if not has_clones:
-            return _reported(upsert(table, rows), counts)
-        tallies = []
-        for synthetic in (False, True):
-            of_origin = rows.where(f"is_synthetic = {synthetic}")
-            tallies += upsert(table, of_origin, within=[{"is_synthetic": synthetic}]).tallies
-        return _reported(Merged(tallies), counts)
+        read, tallies = dict(source.groupBy(*exprs(is_synthetic)).count().collect()), []
+        for synthetic in sorted(read.keys() - {None}):
+            rows = SHAPES[name](source.where(f"{is_synthetic} = {synthetic}"), StoredStar(run.warehouse))
+            if synthetic and not table.row_count(is_synthetic=True):
+                tallies += insert(table, rows, table.manifest()).tallies
+            else:
+                tallies += upsert(table, rows, within=[{"is_synthetic": synthetic}]).tallies
+        return _reported(Merged(tallies), counts, sum(read.values()))
 
 
 def load_fact_year(run: Run, fact: Fact, source: DataFrame, year: int) -> Merged:
     """Upsert only the rows of one calendar year. Another year is touched only if one of them lay there before."""
-    name, table = fact.spec.name, run.table(fact.spec)
-    with run.step("gold", name) as counts:
-        with staged(SHAPES[name](source.where(f"year = {year:d}"), StoredStar(run.warehouse))) as rows:
-            return _reported(upsert(table, rows, within=partitions_holding(table, rows)), counts)
+    return load_fact(run, fact, source.where(f"year = {year:d}"))
+
+
+def _highest(table: Table, column: str) -> int:
+    return (table.row_count() and table.read().selectExpr(f"max({column})").first()[0]) or 0
+
+
+def _note(table: Table, notes: Mapping) -> None:
+    base = table.manifest()
+    if any(base.notes.get(name) != value for name, value in notes.items()):
+        table.publish(base, notes=notes)
 
 
-def _reported(merged: Merged, counts: Counts) -> Merged:
-    counts.rows_read = counts.rows_transformed = merged.count()
-    counts.rows_discarded = 0
+def _reported(merged: Merged, counts: Counts, read: int, repeats: int = 0) -> Merged:
+    """``read`` and ``repeats`` are counted on the source, apart from the merge, so that lost rows show."""
+    counts.rows_read, counts.rows_discarded, counts.rows_transformed = read, repeats, merged.count()
     merged.report_to(counts)
     return merged

@@ -5,18 +5,30 @@ files and a rollback drops them unread. Facts are divided by calendar year as we
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from touchline.frames import Columns
+from touchline.silver.entities import CLONED_MONEY
 from touchline.storage.table import TableSpec
 
+REVISION = "revision"
+"""In a dimension that has this column: the version of the table that last corrected a member, or 0."""
+
+SPARSE_KEYS = ("assist_player_key",)
+"""Key columns that are null in most rows."""
+
 
 @dataclass(frozen=True)
 class Dimension:
-    """A table of members, fed by the silver table ``source``, that facts point to by ``surrogate_key``."""
+    """A table of members, fed by the silver table ``source``, that facts point to by ``surrogate_key``.
+
+    It has one member per source row or, with ``distinct_of``, per different value of that source column.
+    """
 
     spec: TableSpec
     source: str
     surrogate_key: str
+    distinct_of: str | None = None
 
     @property
     def business_key(self) -> str:
@@ -24,12 +36,21 @@ class Dimension:
         return self.spec.key[0]
 
 
+class Dependency(NamedTuple):
+    """A fact row must be shaped again when the member that its source ``column`` names gets a new highest ``mark``."""
+
+    column: str
+    dimension: Dimension
+    mark: str
+
+
 @dataclass(frozen=True)
 class Fact:
     """A table with one row for each row of the silver table ``source``."""
 
     spec: TableSpec
     source: str
+    dependencies: tuple[Dependency, ...]
 
     @property
     def year_column(self) -> str:
@@ -37,14 +58,19 @@ class Fact:
         return self.spec.partition_by[-1]
 
 
-def _dimension(name: str, source: str, columns: Columns, partition_by: tuple[str, ...] = ()) -> Dimension:
+def _dimension(
+    name: str, source: str, columns: Columns, partition_by: tuple[str, ...] = (), distinct_of: str | None = None
+) -> Dimension:
     surrogate_key, business_key, *_ = columns
-    return Dimension(TableSpec("gold", name, columns, (business_key,), partition_by), source, surrogate_key)
+    spec = TableSpec("gold", name, columns, (business_key,), partition_by)
+    return Dimension(spec, source, surrogate_key, distinct_of)
 
 
-def _fact(name: str, source: str, key: tuple[str, ...], columns: Columns, year_column: str = "year") -> Fact:
+def _fact(
+    name: str, source: str, key: tuple[str, ...], columns: Columns, *dependencies: Dependency, year_column: str = "year"
+) -> Fact:
     layout = {"is_synthetic": "boolean", year_column: "int"}
-    return Fact(TableSpec("gold", name, {**columns, **layout}, key, tuple(layout)), source)
+    return Fact(TableSpec("gold", name, {**columns, **layout}, key, tuple(layout)), source, dependencies)
 
 
 DIM_DATE = TableSpec(
@@ -106,9 +132,11 @@ DIM_PLAYER = _dimension(
     },
 )
 
-DIM_REFEREE = _dimension("dim_referee", "games", {"referee_key": "bigint", "referee": "string"})
+DIM_REFEREE = _dimension("dim_referee", "games", {"referee_key": "bigint", "referee": "string"}, distinct_of="referee")
 
-DIM_EVENT_TYPE = _dimension("dim_event_type", "game_events", {"event_type_key": "bigint", "event_type": "string"})
+DIM_EVENT_TYPE = _dimension(
+    "dim_event_type", "game_events", {"event_type_key": "bigint", "event_type": "string"}, distinct_of="type"
+)
 
 DIM_MATCH = _dimension(
     "dim_match",
@@ -128,11 +156,17 @@ DIM_MATCH = _dimension(
         "away_club_goals": "int",
         "stadium": "string",
         "attendance": "int",
+        REVISION: "bigint",
         "is_synthetic": "boolean",
     },
     partition_by=("is_synthetic",),
 )
 
+# Facts copy keys from their match. Cleaning checks all their ids but two, whose members may thus come later.
+_CORRECTED_MATCH = Dependency("game_id", DIM_MATCH, REVISION)
+_LATE_ASSIST_PLAYER = Dependency("player_assist_id", DIM_PLAYER, DIM_PLAYER.surrogate_key)
+_LATE_CLUB = Dependency("current_club_id", DIM_CLUB, DIM_CLUB.surrogate_key)
+
 FACT_MATCH_EVENTS = _fact(
     "fact_match_events",
     "game_events",
@@ -151,6 +185,8 @@ FACT_MATCH_EVENTS = _fact(
         "slot": "int",
         "is_home": "boolean",
     },
+    _CORRECTED_MATCH,
+    _LATE_ASSIST_PLAYER,
     year_column="event_year",
 )
 """One incident in a match. It has no measure: events are only ever counted."""
@@ -172,6 +208,7 @@ FACT_PLAYER_PERFORMANCE = _fact(
         "red_cards": "int",
         "minutes_played": "int",
     },
+    _CORRECTED_MATCH,
 )
 """One player in one match. Its measures add up along every dimension."""
 
@@ -179,7 +216,8 @@ FACT_MARKET_VALUATIONS = _fact(
     "fact_market_valuations",
     "player_valuations",
     ("player_key", "date_key"),
-    {"player_key": "bigint", "date_key": "int", "club_key": "bigint", "market_value_in_eur": "decimal(14,2)"},
+    {"player_key": "bigint", "date_key": "int", "club_key": "bigint", "market_value_in_eur": CLONED_MONEY},
+    _LATE_CLUB,
 )
 """A player's value on one day. Values add up across players, but never over time."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.frames import Tables, report_frame, union_all
 from touchline.functions import exprs, struct_of
 from touchline.gold import model
+from touchline.gold.calendar import year_span
 from touchline.gold.derived import DerivedStar
 from touchline.gold.load import load_calendar, load_dimension, load_fact, load_fact_year, load_tables
 from touchline.gold.model import Dimension, Fact, dimensions_behind
@@ -25,9 +26,8 @@ BACKFILL_YEAR = 2023
 
 
 def _silver_for(raw: Tables, table: Dimension | Fact) -> Tables:
-    """Silver on demand, with the tables pinned that more than one gold table is made from."""
-    readers = Counter(needed.source for needed in (*dimensions_behind(table), table))
-    return clean_tables(raw, pinned=[source for source, count in readers.items() if count > 1])
+    """Silver on demand, with the sources of a gold table and its dimensions pinned: a load also counts them."""
+    return clean_tables(raw, pinned={needed.source for needed in (*dimensions_behind(table), table)})
 
 
 def _load_with_dimensions(run: Run, raw: Tables, table: Dimension | Fact) -> None:
@@ -44,7 +44,8 @@ def _stored(spark: SparkSession, data_dir: str, table: Dimension | Fact) -> Stor
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calendar: every day of the years that the cleaned data spans."""
     run = Warehouse.scratch(spark).start_run()
-    load_calendar(run, clean_tables(raw_tables(spark, data_dir)))
+    first, last = year_span(clean_tables(raw_tables(spark, data_dir))).first()
+    load_calendar(run, range(first, last + 1) if first else range(0))
     return run.table(model.DIM_DATE).read()
 
 
@@ -87,7 +88,7 @@ def dim_club(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored match dimension, with the competition, referee and clubs that its keys lead to."""
     star = _stored(spark, data_dir, model.DIM_MATCH)
-    matches = star.with_ids(star.table("dim_match"), "competition_key", "referee_key")
+    matches = star.with_ids(star.table("dim_match").drop(model.REVISION), "competition_key", "referee_key")
     leading = ["game_id", "match_key", "competition_id", "referee"]
     clubs = star.table("dim_club").select("club_key", "club_id", "name")
     for role in ("home_club", "away_club"):
@@ -103,7 +104,7 @@ def _leading(rows: DataFrame, *columns: str) -> DataFrame:
 
 def _resolved_fact(spark: SparkSession, data_dir: str, fact: Fact) -> DataFrame:
     star = _stored(spark, data_dir, fact)
-    return star.with_ids(star.table(fact.spec.name), *model.key_columns(fact))
+    return star.with_ids(star.real(fact.spec.name), *model.key_columns(fact))
 
 
 def fact_match_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +190,7 @@ def player_dimension_upsert(spark: SparkSession, data_dir: str, cutoff: int = BA
     raw, warehouse, dimension = raw_tables(spark, data_dir), Warehouse.scratch(spark), model.DIM_PLAYER
     states = []
     for delivered in (delivered_until(raw, cutoff), raw):
-        load_dimension(warehouse.start_run(), dimension, clean_tables(delivered)(dimension.source))
+        load_dimension(warehouse.start_run(), dimension, _silver_for(delivered, dimension)(dimension.source))
         states.append(warehouse.table(dimension.spec).read())
     _, _, *attributes = dimension.spec.columns
     old = states[0].selectExpr("player_id", "player_key AS old_player_key", f"{struct_of(attributes)} AS old")

@@ -53,8 +53,9 @@ def _match_events(events: DataFrame, star: Star) -> DataFrame:
         "year AS event_year",
     )
     matches = star.table("dim_match").select("game_id", "match_key", "competition_key", "referee_key", "home_club_key")
-    keyed = star.with_keys(look_up(own, matches, ["game_id"]), "event_type_key", "club_key", "player_key")
-    return star.look_up_key(keyed, "assist_player_key").selectExpr("*", "club_key = home_club_key AS is_home")
+    assisted = star.look_up_key(own, "assist_player_key")
+    keyed = star.with_keys(look_up(assisted, matches, ["game_id"]), "event_type_key", "club_key", "player_key")
+    return keyed.selectExpr("*", "club_key = home_club_key AS is_home")
 
 
 def _performances(appearances: DataFrame, star: Star) -> DataFrame:

@@ -4,8 +4,9 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 
-from touchline.gold.model import AGGREGATES, GOLD_TABLES, role_of
-from touchline.operators.lookup import look_up
+from touchline.gold.model import AGGREGATES, GOLD_TABLES, SPARSE_KEYS, role_of
+from touchline.operators.lookup import look_up, look_up_sparse
+from touchline.silver.entities import CLONED_MONEY, MONEY
 from touchline.storage.warehouse import Warehouse
 
 
@@ -16,6 +17,9 @@ class Star(ABC):
     only once the rows are few.
     """
 
+    # Going around a join reads the rows twice, which pays only where they are stored.
+    _sparse_keys: tuple[str, ...] = ()
+
     def __init__(self):
         self._tables: dict[str, DataFrame] = {}
 
@@ -30,8 +34,10 @@ class Star(ABC):
         return self._tables[name]
 
     def real(self, name: str) -> DataFrame:
-        """A fact or the match dimension without its synthetic rows."""
-        return self.table(name).where("NOT is_synthetic")
+        """A fact or the match dimension without its synthetic rows, and without the digit that only those need."""
+        rows = self.table(name).where("NOT is_synthetic")
+        wide = [column for column, kind in GOLD_TABLES[name].columns.items() if kind == CLONED_MONEY]
+        return rows.withColumns({column: rows[column].cast(MONEY) for column in wide})
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Prepare a selection of one table's columns for being read twice. A stored table needs nothing."""
@@ -50,7 +56,7 @@ class Star(ABC):
     def with_ids(self, rows: DataFrame, *key_columns: str) -> DataFrame:
         """Replace these key columns, in place, by the business ids they stand for."""
         columns = [role_of(column)[1] if column in key_columns else column for column in rows.columns]
-        for key_column in key_columns:
+        for key_column in sorted(key_columns, key=lambda column: column not in self._sparse_keys):
             rows = self._swap(rows, key_column, key_column)
         return rows.selectExpr(*columns)
 
@@ -59,12 +65,14 @@ class Star(ABC):
         pairs = self.table(dimension.spec.name).selectExpr(
             f"{dimension.surrogate_key} AS {key_column}", f"{dimension.business_key} AS {id_column}"
         )
-        return look_up(rows, pairs, [given], drop=[given])
+        return (look_up_sparse if key_column in self._sparse_keys else look_up)(rows, pairs, [given], drop=[given])
 
 
 class StoredStar(Star):
     """The gold layer of a warehouse. Each table stays as it was when first asked for; a new star sees later loads."""
 
+    _sparse_keys = SPARSE_KEYS
+
     def __init__(self, warehouse: Warehouse):
         super().__init__()
         self._warehouse = warehouse

@@ -9,6 +9,7 @@ from touchline.functions.cells import INT32_MAX
 
 _BITS_PER_WORD_LOG = 6
 _WORDS_PER_PAGE_LOG = 3
+_IDS_PER_PAGE_LOG = _BITS_PER_WORD_LOG + _WORDS_PER_PAGE_LOG
 
 
 def look_up(
@@ -29,25 +30,37 @@ def look_up(
     return joined.drop(*theirs.values(), *drop)
 
 
+def look_up_sparse(rows: DataFrame, table: DataFrame, on: Sequence[str], drop: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`look_up`, for a key that most rows lack: those go around the join and are not shuffled.
+
+    ``rows`` is read twice, so this should come straight after its scan.
+    """
+    keyed = " AND ".join(f"{column} IS NOT NULL" for column in on)
+    matched = look_up(rows.where(keyed), table, on, drop=drop)
+    return matched.unionByName(rows.where(f"NOT ({keyed})").drop(*drop), allowMissingColumns=True)
+
+
 def check_ids(rows: DataFrame, column: str, table: DataFrame, id_column: str, name: str) -> DataFrame:
     """Add ``name``: the value of ``column`` if it is one of the table's non-negative 32-bit ids, else null.
 
-    The ids are broadcast as a bitmap, so ``rows`` is not shuffled at all and a hot id costs nothing.
-    Only pages that hold an id are sent. The id range caps them at 2^22 pages with 256 MiB of bits,
-    however many rows the table has.
+    The ids are looked up in the pages of a bitmap, which for dense ids is some sixty times smaller than
+    their list. Spark broadcasts the pages while they measure less than its threshold, and otherwise joins
+    them like any other table, splitting the page of a hot id.
     """
     words = ", ".join(
         f"bit_or(IF({_word(id_column)} = {word}, {_mask(id_column)}, 0L))" for word in range(2**_WORDS_PER_PAGE_LOG)
     )
     page = f"IF({id_column} >= 0 AND {id_column} <= {INT32_MAX}, {_page(id_column)}, NULL) AS _page"
     pages = table.groupBy(F.expr(page)).agg(F.expr(f"array({words}) AS _words"))
-    paged = rows.join(F.broadcast(pages), F.expr(f"{_page(column)} = _page"), "left")
+    # Joining on the page's first id, not on the grouping key, has the pages shuffled anew, as in look_up.
+    pages = pages.selectExpr(f"shiftleft(_page, {_IDS_PER_PAGE_LOG}) AS _first_id", "_words")
+    paged = rows.join(pages, F.expr(f"{column} & {-(2**_IDS_PER_PAGE_LOG)} = _first_id"), "left")
     is_set = f"get(_words, {_word(column)}) & {_mask(column)} <> 0"
-    return paged.selectExpr("* EXCEPT (_page, _words)", f"IF({is_set}, {column}, NULL) AS {name}")
+    return paged.selectExpr("* EXCEPT (_first_id, _words)", f"IF({is_set}, {column}, NULL) AS {name}")
 
 
 def _page(value: str) -> str:
-    return f"shiftright({value}, {_BITS_PER_WORD_LOG + _WORDS_PER_PAGE_LOG})"
+    return f"shiftright({value}, {_IDS_PER_PAGE_LOG})"
 
 
 def _word(value: str) -> str:

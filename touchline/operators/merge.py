@@ -1,26 +1,31 @@
 """Keyed merges into stored tables.
 
-A merge has two halves. :func:`find_changes` compares arriving rows with stored ones, and
-:func:`apply_changes` publishes the difference. New keys are appended, only partitions that hold a
-replaced row are written again, and a merge that changes nothing writes nothing.
+A merge has two halves. :func:`found_changes` compares arriving rows with the stored files that hold their
+keys, and :func:`apply_changes` publishes the difference. New keys are appended, only the files that hold a
+replaced row are written again, and a merge that changes nothing writes nothing. Files are written by ranges
+of the key, so neighbouring keys share a file and the search skips the files outside a delivery's range.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.frames import union_all
+from touchline.frames import cast_to, union_all
 from touchline.functions import exprs, struct_of
 from touchline.storage.audit import Counts
 from touchline.storage.scratch import staged
-from touchline.storage.table import WHOLE_TABLE, Manifest, Partition, Table
+from touchline.storage.table import WHOLE_TABLE, Manifest, Partition, Table, TableSpec
 
 INSERTED, UPDATED, UNCHANGED, DELETED = "inserted", "updated", "unchanged", "deleted"
 
 IF_DIFFERENT = "NOT (after <=> before)"
 NEVER = "false"
+SMALL_PART_ROWS = 1_000_000
 
 
 def if_changed(columns: Sequence[str]) -> str:
@@ -34,19 +39,20 @@ def if_newer(version: str) -> str:
 
 
 class Tally(NamedTuple):
-    """How many rows took one action, from one partition to another."""
+    """How many rows took one action, from one partition to another, and the files that they made outdated."""
 
     action: str
     before: Partition
     after: Partition
     rows: int
+    outdated_files: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Merged:
     """What a merge did with the rows that it was given."""
 
-    tallies: Sequence[Tally]
+    tallies: Sequence[Tally] = ()
 
     def count(self, *actions: str) -> int:
         """The number of rows with one of these actions; without any, of all rows."""
@@ -63,101 +69,143 @@ def _as_is(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def partitions_holding(table: Table, keys: DataFrame) -> Sequence[Partition]:
-    """The partitions that store any of these keys, found by reading nothing but the key columns.
-
-    A delivery that is small beside the table's history merges ``within`` these, and so neither reads
-    nor shuffles the rest. ``keys`` may repeat keys and hold others that will not be merged.
-    """
-    key, partition_by = list(table.spec.key), table.spec.partition_by
-    if not partition_by or not table.row_count():
-        return WHOLE_TABLE
-    held = table.read().join(keys.select(*key).distinct(), key, "left_semi")
-    return [partition.asDict() for partition in held.select(*partition_by).distinct().collect()]
-
-
 def upsert(
     table: Table,
     rows: DataFrame,
     *,
     keep: Sequence[str] = (),
     update_when: str = IF_DIFFERENT,
+    delete_when: str = NEVER,
     on_insert: Callable[[DataFrame], DataFrame] = _as_is,
     within: Sequence[Partition] = WHOLE_TABLE,
+    notes: Mapping[str, Any] | None = None,
 ) -> Merged:
-    """Merge rows, unique by the table's key, all at once or not at all. Stored rows are never deleted.
+    """Merge rows, unique by the table's key, all at once or not at all. Stored rows with other keys stay.
 
     An updated row keeps its stored value in the ``keep`` columns. ``on_insert`` completes the new
     rows, for instance with surrogate keys. If the rows' keys can only be stored ``within`` some
-    partitions, the others are not read; with nothing to compare, the rows are simply appended.
+    partitions, the others are not read. ``notes`` are published together with any change.
     """
     base = table.manifest()
     if not any(part.lies_in(within) for part in base.parts):
-        parts = table.prepare(on_insert(rows))
-        table.publish(base, parts)
-        return Merged([Tally(INSERTED, {}, part.partition, part.rows) for part in parts])
-    with staged(find_changes(table, rows, keep=keep, update_when=update_when, within=within)) as changes:
-        return apply_changes(table, changes, base, on_insert)
+        return insert(table, _by_key_range(on_insert(rows), table.spec), base, notes)
+    with found_changes(table, rows, base, keep, update_when, delete_when, within) as changes:
+        return apply_changes(table, changes, base, on_insert, notes)
+
+
+def insert(table: Table, rows: DataFrame, base: Manifest, notes: Mapping[str, Any] | None = None) -> Merged:
+    """Append rows whose keys are known to be new, as they lie and without any comparison."""
+    parts = table.prepare(rows)
+    table.publish(base, parts, notes=notes)
+    return Merged([Tally(INSERTED, {}, part.partition, part.rows) for part in parts])
 
 
-def find_changes(
+@contextmanager
+def found_changes(
     table: Table,
     rows: DataFrame,
-    *,
+    base: Manifest,
     keep: Sequence[str] = (),
     update_when: str = IF_DIFFERENT,
+    delete_when: str = NEVER,
     within: Sequence[Partition] = WHOLE_TABLE,
-) -> DataFrame:
-    """One row per arriving row: its ``action``, its partition, and the whole row ``before`` and ``after``.
+) -> Iterator[DataFrame]:
+    """One staged row per arriving row: its ``action``, its partition, and the whole row ``before`` and ``after``.
 
     The last two are structs, and null for an unchanged row, which can thus be counted but takes no space.
     """
     columns, key = table.spec.columns, list(table.spec.key)
-    stored = table.read(within).selectExpr(*key, "struct(*) AS before")
     values = {name: f"IF(before IS NULL, {name}, before.{name})" if name in keep else name for name in columns}
-    after = struct_of(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in columns.items())
-    action = f"CASE WHEN before IS NULL THEN '{INSERTED}' WHEN {update_when} THEN '{UPDATED}' ELSE '{UNCHANGED}' END"
-    return (
-        rows.join(stored, key, "left")
-        .selectExpr("before", f"{after} AS after")
-        .selectExpr("*", f"{action} AS action")
-        .selectExpr(
-            "action",
-            *(f"after.{column}" for column in table.spec.partition_by),
-            f"IF(action = '{UNCHANGED}', NULL, before) AS before",
-            f"IF(action = '{UNCHANGED}', NULL, after) AS after",
+    action = f"""CASE
+        WHEN before IS NULL THEN '{INSERTED}'
+        WHEN {delete_when} THEN '{DELETED}'
+        WHEN {update_when} THEN '{UPDATED}'
+        ELSE '{UNCHANGED}'
+    END"""
+    with staged(cast_to(rows, columns)) as arriving:
+        stored = table.scan(files_holding(table, arriving, base, within), with_file=True)
+        compared = (
+            arriving.join(stored.selectExpr(*key, f"{struct_of(columns)} AS before", "_file"), key, "left")
+            .selectExpr("before", f"{struct_of(f'{values[name]} AS {name}' for name in columns)} AS after", "_file")
+            .selectExpr("*", f"{action} AS action")
+            .selectExpr(
+                "action",
+                *(f"after.{column}" for column in table.spec.partition_by),
+                *(f"IF(action = '{UNCHANGED}', NULL, {name}) AS {name}" for name in ("before", "after", "_file")),
+            )
         )
-    )
+        with staged(compared) as changes:
+            yield changes
+
+
+def files_holding(
+    table: Table, keys: DataFrame, base: Manifest, within: Sequence[Partition] = WHOLE_TABLE
+) -> list[str]:
+    """The files that store any of these keys, found by reading only the key columns within the keys' range.
+
+    If ``keys`` is stored and small, Spark broadcasts it and the table's history is not shuffled.
+    """
+    key = list(table.spec.key)
+    lowest, highest = keys.selectExpr(f"min({key[0]})", f"max({key[0]})").first()
+    stored = table.read_parts([part for part in base.parts if part.lies_in(within)], with_file=True)
+    held = stored.where(F.col(key[0]).between(lowest, highest)).join(keys.select(*key), key, "left_semi")
+    return [file for (file,) in held.select("_file").distinct().collect()]
 
 
 def apply_changes(
-    table: Table, changes: DataFrame, base: Manifest, on_insert: Callable[[DataFrame], DataFrame] = _as_is
+    table: Table,
+    changes: DataFrame,
+    base: Manifest,
+    on_insert: Callable[[DataFrame], DataFrame] = _as_is,
+    notes: Mapping[str, Any] | None = None,
 ) -> Merged:
-    """Publish changes that were found against ``base``. They are read several times, so stage them first."""
-    merged = _tally(changes, table.spec.partition_by)
-    outdated = [tally.before for tally in merged.tallies if tally.action == UPDATED]
+    """Publish changes that were found against ``base``."""
+    merged, key = _tally(changes, table.spec.partition_by), list(table.spec.key)
+    outdated = sorted({file for tally in merged.tallies for file in tally.outdated_files})
     to_write = []
     if merged.count(INSERTED):
         to_write.append(on_insert(changes.where(f"action = '{INSERTED}'").selectExpr("after.*")))
-    if merged.count(UPDATED):
-        updated = changes.where(f"action = '{UPDATED}'").selectExpr("after.*")
-        to_write += [updated, table.read(outdated).join(updated, list(table.spec.key), "left_anti")]
+    if outdated:
+        replaced = changes.where("_file IS NOT NULL").selectExpr(*(f"after.{column}" for column in key))
+        to_write.append(changes.where(f"action = '{UPDATED}'").selectExpr("after.*"))
+        to_write.append(table.scan(outdated).join(replaced, key, "left_anti"))
+        base = table.without_files(base, outdated)
     if to_write:
-        table.write(union_all(to_write), replacing=outdated, base=base)
+        table.write(_by_key_range(union_all(to_write), table.spec), notes=notes, base=base)
     return merged
 
 
+def compact(table: Table, small_below: int = SMALL_PART_ROWS) -> int:
+    """Join the small parts that many small merges leave in a partition; return how many were rewritten."""
+    base = table.manifest()
+    small = [part for part in base.parts if part.rows < small_below]
+    per_partition = Counter(tuple(part.partition.values()) for part in small)
+    joined = {part.folder: part for part in small if per_partition[tuple(part.partition.values())] > 1}
+    if joined:
+        others = replace(base, parts=[part for part in base.parts if part.folder not in joined])
+        table.write(_by_key_range(table.read_parts(list(joined.values())), table.spec), base=others)
+    return len(joined)
+
+
+def _by_key_range(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Give each task one range of one or two partitions, so that it writes few and well-filled files."""
+    order = [*spec.partition_by, *spec.key]
+    return cast_to(rows, spec.columns).repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _tally(changes: DataFrame, partition_by: Sequence[str]) -> Merged:
     origins = [f"before.{column} AS before_{column}" for column in partition_by]
+    groups = changes.groupBy(*exprs("action", *partition_by, *origins))
     return Merged(
         [
             Tally(
                 row["action"],
                 {column: row[f"before_{column}"] for column in partition_by},
                 {column: row[column] for column in partition_by},
-                row["count"],
+                row["rows"],
+                row["files"],
             )
-            for row in changes.groupBy(*exprs("action", *partition_by, *origins)).count().collect()
+            for row in groups.agg(*exprs("count(*) AS rows", "collect_set(_file) AS files")).collect()
         ]
     )
 

@@ -63,7 +63,7 @@ def inspect(entity: Entity, raw: DataFrame, parents: Tables) -> DataFrame:
 
 
 def _look_up(rows: DataFrame, link: Link, parents: Tables) -> DataFrame:
-    """Add the link's ``known_`` column. Integer ids, the only kind that large tables use, need no shuffle."""
+    """Add the link's ``known_`` column. Integer ids, the only kind that large tables use, go through a bitmap."""
     parent, key, known = parents(link.parent), ENTITIES[link.parent].fields[0], f"known_{link.column}"
     if key.kind == "bigint":
         return check_ids(rows, link.column, parent, key.name, known)
@@ -115,17 +115,22 @@ def rejected(entity: Entity, inspected: DataFrame) -> DataFrame:
     )
 
 
+def totals(entity: Entity, inspected: DataFrame) -> DataFrame:
+    """One row, from one pass: the rows ``read`` and ``rejected``, and how often each silent repair was made."""
+    per_key = {
+        "read": "count(*)",
+        "rejected": "count(broken_rule)",
+        "repeats": f"greatest(count_if({VALID}) - 1, 0)",
+        "unreadable": "sum(unreadable_cells)",
+        "cleared": "count_if(link_cleared)",
+    }
+    keys = inspected.groupBy(*entity.key).agg(*exprs(*(f"{text} AS {name}" for name, text in per_key.items())))
+    return keys.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in per_key))
+
+
 def repairs(entity: Entity, inspected: DataFrame) -> DataFrame:
-    """How often each silent repair was made, as ``rule_id`` and ``affected``, in one pass over the rows."""
-    per_key = inspected.groupBy(*entity.key).agg(
-        *exprs(
-            f"count_if({VALID}) AS valid", "sum(unreadable_cells) AS unreadable", "count_if(link_cleared) AS cleared"
-        )
-    )
-    totals = per_key.agg(
-        *exprs("sum(greatest(valid - 1, 0)) AS repeats", "sum(unreadable) AS unreadable", "sum(cleared) AS cleared")
-    )
-    return totals.selectExpr(
+    """How often each silent repair was made, as ``rule_id`` and ``affected``."""
+    return totals(entity, inspected).selectExpr(
         f"stack(3, '{REPEAT}', repeats, '{BAD_NUMBER}', unreadable, '{ORPHAN}', cleared) AS (rule_id, affected)"
     )
 
@@ -136,8 +141,8 @@ def known_parents(raw: Tables) -> Tables:
     @once_per_name
     def parent(name: str) -> DataFrame:
         entity = ENTITIES[name].essentials()
-        judged = judge(entity, read_cells(entity, raw(name)), parent)
-        return keep_latest(_repaired(entity, judged), entity.key, "row_id")
+        valid = _repaired(entity, judge(entity, read_cells(entity, raw(name)), parent))
+        return keep_latest(materialize(valid) if name in PARENT_NAMES else valid, entity.key, "row_id")
 
     return parent
 
@@ -145,18 +150,17 @@ def known_parents(raw: Tables) -> Tables:
 def clean_tables(raw: Tables, pinned: Collection[str] = ()) -> Tables:
     """The silver layer computed on demand from raw tables, with nothing stored in a warehouse.
 
-    A job parses only the columns that it goes on to use. Name as ``pinned`` the tables that several
-    jobs will read: they are computed once, when first asked for.
+    A parent table is parsed and judged once, when first asked for, however many lookups need it. Of the
+    large tables, a job parses only the columns that it goes on to use. Name as ``pinned`` the tables
+    whose finished rows several jobs will read.
     """
-    unpinned_parents = known_parents(raw)
-
-    def parents(name: str) -> DataFrame:
-        return silver(name) if name in pinned else unpinned_parents(name)
 
     @once_per_name
     def silver(name: str) -> DataFrame:
         entity = ENTITIES[name]
-        rows = clean(entity, raw(name), parents)
-        return materialize(rows) if name in pinned else rows
+        inspected = inspect(entity, raw(name), silver)
+        if name in pinned:
+            return materialize(latest_valid(entity, inspected, silver))
+        return latest_valid(entity, materialize(inspected) if name in PARENT_NAMES else inspected, silver)
 
     return silver

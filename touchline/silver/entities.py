@@ -25,6 +25,9 @@ REAL, SYNTHETIC = "real", "sintetico"
 
 BAD_DATE, REPEAT, OUT_OF_RANGE, ORPHAN, BAD_NUMBER, BAD_KEY = "E04", "E05", "E06", "E07", "E09", "E10"
 
+# A clone may be worth a little more than the highest real value, so the tables that hold clones have a digit more.
+MONEY, CLONED_MONEY = "decimal(14,2)", "decimal(15,2)"
+
 SEASON_RANGE = (1900, 2100)
 MINUTE_RANGE = (0, MAX_MINUTE)
 APPEARANCE_METRICS = ("goals", "assists", "yellow_cards", "red_cards", "minutes_played")
@@ -38,7 +41,7 @@ class Field(NamedTuple):
 
     ``read`` types the raw cell, and rules judge that value. ``repair`` turns it into what is stored.
     If ``watched`` names the raw cell, ``<name>_unreadable`` tells bad text from a blank, and a
-    ``counted`` field adds those cases to the table's E09 total.
+    ``counted`` field adds those cases to the table's E09 total. ``stored_as`` is a wider type for the table.
     """
 
     name: str
@@ -47,6 +50,7 @@ class Field(NamedTuple):
     repair: str | None = None
     watched: str | None = None
     counted: bool = False
+    stored_as: str | None = None
 
 
 class Link(NamedTuple):
@@ -76,8 +80,9 @@ class Entity:
 
     @property
     def published_columns(self) -> list[str]:
-        """The business columns, with the origin mark where there is one."""
-        return [*self.business_columns, "origin"] if self.date_column else self.business_columns
+        """What to select from real stored rows: the business columns, with the origin mark where there is one."""
+        columns = [f"CAST({field.name} AS {field.kind}) AS {field.name}" for field in self.fields]
+        return [*columns, "origin"] if self.date_column else columns
 
     def essentials(self) -> Self:
         """The entity cut down to its key and to what decides whether a row is valid."""
@@ -88,7 +93,7 @@ class Entity:
     @property
     def spec(self) -> TableSpec:
         """The stored table. Dated tables are divided by origin and year; ``row_id`` names a row's source."""
-        columns = {field.name: field.kind for field in self.fields} | {"row_id": "bigint"}
+        columns = {field.name: field.stored_as or field.kind for field in self.fields} | {"row_id": "bigint"}
         if not self.date_column:
             return TableSpec("silver", self.name, columns, self.key)
         columns |= {"synthetic_batch": "string", "origin": "string", "year": "int"}
@@ -164,7 +169,7 @@ def _minute_rule(column: str) -> Rule:
     return Rule(OUT_OF_RANGE, column, f"{column} is outside 0 to {MAX_MINUTE}", outside(column, *MINUTE_RANGE))
 
 
-_MARKET_VALUE = _number("market_value_in_eur", "decimal(14,2)", cells.money("market_value_in_eur"))
+_MARKET_VALUE = _number("market_value_in_eur", MONEY, cells.money("market_value_in_eur"))
 
 COMPETITIONS = Entity(
     name="competitions",
@@ -285,7 +290,12 @@ PLAYER_VALUATIONS = Entity(
     name="player_valuations",
     key=("player_id", "valuation_date"),
     date_column="valuation_date",
-    fields=(_id("player_id"), _date("valuation_date", "date"), _MARKET_VALUE, _unchecked_id("current_club_id")),
+    fields=(
+        _id("player_id"),
+        _date("valuation_date", "date"),
+        _MARKET_VALUE._replace(stored_as=CLONED_MONEY),
+        _unchecked_id("current_club_id"),
+    ),
     rules=(_required_date_rule("valuation_date"), _parent_rule("player_id", "player")),
     links=(Link("player_id", "players"),),
 )

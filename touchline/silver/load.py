@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from touchline.frames import Tables, report_frame, union_all
-from touchline.operators.merge import INSERTED, UNCHANGED, UPDATED, if_changed, partitions_holding, upsert
+from touchline.operators.merge import IF_DIFFERENT, INSERTED, UNCHANGED, UPDATED, upsert
 from touchline.silver import cleaning, ledger
 from touchline.silver.entities import BAD_NUMBER, ENTITIES, LOAD_STAGES, ORPHAN, REAL, REPEAT, Entity
 from touchline.storage.audit import OK
@@ -58,25 +58,22 @@ def load_silver(run: Run, raw: Tables, stages: Sequence[Sequence[Entity]] = LOAD
     return [result for stage in pending for result in map_together(run.spark, load, stage)]
 
 
-def load_table(run: Run, entity: Entity, raw: DataFrame, parents: Tables, update_when: str | None = None) -> TableLoad:
+def load_table(run: Run, entity: Entity, raw: DataFrame, parents: Tables, update_when: str = IF_DIFFERENT) -> TableLoad:
     """Upsert one table's valid rows and quarantine the others. An empty source is skipped.
 
     The rows are parsed and looked up once; the counts, the merge and the ledger read that result.
-    By default a stored row is replaced when its content differs, so one that is merely sent again costs no write.
+    A row that is sent again replaces the stored one even if only its ``row_id`` is new, since that decides
+    whether a version that comes still later may win.
     """
-    update_when = update_when or if_changed(entity.business_columns)
     with run.step("silver", entity.name) as counts, staged(cleaning.inspect(entity, raw, parents)) as inspected:
-        read, rejected, unreadable, cleared = inspected.selectExpr(
-            "count(*)", "count(broken_rule)", "sum(unreadable_cells)", "count_if(link_cleared)"
-        ).first()
+        read, rejected, repeats, unreadable, cleared = cleaning.totals(entity, inspected).first()
         counts.rows_read, counts.rows_transformed = read, read - rejected
         if not read:
+            counts.status = EMPTY_SOURCE
             return TableLoad(entity.name, EMPTY_SOURCE)
 
-        table, winners = run.table(entity.spec), cleaning.latest_valid(entity, inspected, parents, is_staged=True)
-        within = partitions_holding(table, inspected)
-        merged = upsert(table, winners, keep=ORIGIN_MARKS, update_when=update_when, within=within)
-        repeats = read - rejected - merged.count()
+        winners = cleaning.latest_valid(entity, inspected, parents, is_staged=True)
+        merged = upsert(run.table(entity.spec), winners, keep=ORIGIN_MARKS, update_when=update_when)
         repairs = report_frame(
             run.spark,
             {"rule_id": "string", "affected": "bigint"},

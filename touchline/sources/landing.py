@@ -10,16 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.frames import Columns, Tables, ddl
 from touchline.sources.schemas import CSV_FEED_COLUMNS, raw_columns
-from touchline.storage.folder import Folder
 
 BASELINE_DELIVERY = 4
 """Jobs that compare two states of a landing folder take the deliveries up to this ``cutoff`` as their baseline."""
 
 BYTES_PER_TRIGGER = 64 * 2**30
 
-_BYTES_WORTH_A_TASK = 2**18
-_SPREAD_BELOW_BYTES = 2**24
-
 
 def raw_tables(spark: SparkSession, folder: str) -> Tables:
     """The raw tables of a landing folder, by entity."""
@@ -52,21 +48,10 @@ def csv_feed_stream(spark: SparkSession, folder: str, bytes_per_trigger: int = B
 
 
 def _read(spark: SparkSession, folder: str, name: str, columns: Columns) -> DataFrame:
-    return _spread(spark.read.schema(ddl(columns)).parquet(f"{folder}/{name}.parquet"), folder, name)
+    return spark.read.schema(ddl(columns)).parquet(f"{folder}/{name}.parquet")
 
 
 def _stream(spark: SparkSession, folder: str, name: str, columns: Columns, bytes_per_trigger: int) -> DataFrame:
     reader = spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", bytes_per_trigger)
     # A file source refuses the plain path of a single file, but follows a glob to a file or a directory.
-    return _spread(reader.parquet(f"{folder}/{{{name}}}.parquet"), folder, name)
-
-
-def _spread(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Deal out, by its unique first column, a lone file that is too small for Spark to split over all cores.
-
-    Parsing costs far more than scanning, so such a file would keep one core busy and the rest idle.
-    Directories and large files are never shuffled here.
-    """
-    size = Folder(rows.sparkSession, str(folder)).file_size(f"{name}.parquet") or 0
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < _SPREAD_BELOW_BYTES else rows
+    return reader.parquet(f"{folder}/{{{name}}}.parquet")

@@ -24,6 +24,7 @@ RUNNING, OK, ERROR = "RUNNING", "OK", "ERROR"
 class Counts:
     """What a step reports about its rows. A count that does not apply stays None."""
 
+    status: str = OK
     rows_read: int | None = None
     rows_transformed: int | None = None
     rows_discarded: int | None = None
@@ -41,7 +42,7 @@ class Counts:
 RECORD_COLUMNS = {
     **dict.fromkeys(("step_id", "run_id", "layer", "table_name", "status", "error"), "string"),
     **dict.fromkeys(("started_at", "finished_at"), "timestamp"),
-    **dict.fromkeys((*(count.name for count in fields(Counts)), "rows_affected"), "bigint"),
+    **dict.fromkeys((*(count.name for count in fields(Counts)[1:]), "rows_affected"), "bigint"),
 }
 
 
@@ -58,7 +59,7 @@ class AuditTrail:
 
     @contextmanager
     def step(self, run_id: str, layer: str, table_name: str) -> Iterator[Counts]:
-        """Record a block as ``RUNNING``, then as ``OK`` with the counts it filled in, or as ``ERROR``."""
+        """Record a block as ``RUNNING``, then with the status and counts it filled in, or as ``ERROR``."""
         step = dict(step_id=uuid.uuid4().hex, run_id=run_id, layer=layer, table_name=table_name, started_at=_now())
         self._add(step, RUNNING)
         counts = Counts()
@@ -67,7 +68,7 @@ class AuditTrail:
         except BaseException as error:
             self._add(step, ERROR, finished_at=_now(), error=f"{type(error).__name__}: {error}")
             raise
-        self._add(step, OK, finished_at=_now(), rows_affected=counts.rows_affected, **asdict(counts))
+        self._add(step, finished_at=_now(), rows_affected=counts.rows_affected, **asdict(counts))
         reported = {name: count for name, count in asdict(counts).items() if count is not None}
         logger.info("%s.%s: %s", layer, table_name, reported)
 

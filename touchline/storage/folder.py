@@ -6,13 +6,17 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A directory reached through Hadoop's file system API, so that it can be local, HDFS or a bucket."""
+    """A directory reached through Hadoop's file system API, so that it can be local, HDFS or a bucket.
+
+    The object remembers the entries that it has made itself, and those are the only ones it can remove.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._jvm = spark._jvm
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     @property
     def uri(self) -> str:
@@ -26,10 +30,18 @@ class Folder:
         """Whether the entry exists; by default, the folder itself."""
         return self._fs.exists(self._child(name))
 
-    def file_size(self, name: str) -> int | None:
-        """The size of a file in bytes; None for a directory."""
-        status = self._fs.getFileStatus(self._child(name))
-        return status.getLen() if status.isFile() else None
+    def size(self, name: str = ".") -> int:
+        """The bytes of a file, or of all files below a directory."""
+        return self._fs.getContentSummary(self._child(name)).getLength() if self.has(name) else 0
+
+    def modified_at(self, name: str) -> float:
+        """When an entry was last changed, in seconds since the epoch."""
+        return self._fs.getFileStatus(self._child(name)).getModificationTime() / 1000
+
+    def names(self, directory: str = ".") -> list[str]:
+        """The entries of a directory in name order, without drafts and Spark's markers."""
+        entries = self._fs.listStatus(self._child(directory)) if self.has(directory) else []
+        return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith("_"))
 
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the entries matching a glob pattern."""
@@ -60,14 +72,22 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
-
-
-class TemporaryFolder(Folder):
-    """A new, uniquely named directory below ``parent``: the only kind that can be removed."""
-
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/staging-{uuid.uuid4().hex}")
-
-    def remove(self) -> None:
-        """Delete the directory with everything written into it."""
-        self._fs.delete(self._hadoop_path(self.path), True)
+        self._made.add(name)
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has used yet, for a directory that the caller is about to write."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._made.add(name)
+        return name
+
+    def made(self, name: str) -> bool:
+        """Whether an entry is, or lies in, one that this object has made."""
+        top, *below = name.split("/")
+        return top in self._made and ".." not in below
+
+    def remove(self, name: str) -> None:
+        """Delete an entry of this object's own making, with everything in it."""
+        if not self.made(name):
+            raise PermissionError(f"{self.path}/{name} was not made by this job")
+        self._fs.delete(self._child(name), True)
+        self._made.discard(name)

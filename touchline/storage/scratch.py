@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.storage.folder import TemporaryFolder
+from touchline.storage.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,11 +41,12 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Compute the rows once for the length of a ``with`` block, then remove their files."""
-    folder = TemporaryFolder(rows.sparkSession, scratch_root(rows.sparkSession))
+    folder = Folder(rows.sparkSession, scratch_root(rows.sparkSession))
+    name = folder.new_name("staging-")
     try:
-        yield _write_and_read(rows, folder.path, partition_by)
+        yield _write_and_read(rows, f"{folder.path}/{name}", partition_by)
     finally:
-        folder.remove()
+        folder.remove(name)
 
 
 def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:

@@ -6,14 +6,15 @@ table. Here every write goes to a new folder and counts only once a manifest lis
     <table>/data/write_id=<id>/<partition folders>/*.parquet
     <table>/manifests/0000000007.json
 
-Readers follow the newest manifest. A change to one partition lists the other folders again instead
-of copying them. A table takes one writer at a time; a writer that was overtaken fails.
+Readers follow the newest manifest. A change to some files lists the others again instead of copying
+them. A table takes one writer at a time; a writer that was overtaken fails.
 """
 
 import json
-import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+import time
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from touchline.storage.folder import Folder
 Partition = Mapping[str, Any]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FILE = "concat('write_id=', substring_index(_metadata.file_path, '/write_id=', -1)) AS _file"
 
 
 @dataclass(frozen=True)
@@ -39,11 +41,21 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Part:
-    """The rows that one write put into one partition."""
+    """The rows that one write put into one partition, visible ``since`` a version of the table.
+
+    Once a merge has replaced some of its files, ``files`` names those that remain.
+    """
 
     folder: str
     partition: Partition
     rows: int
+    since: int = 0
+    files: Sequence[str] | None = None
+
+    @property
+    def paths(self) -> list[str]:
+        """What to read, relative to the table's data folder."""
+        return [self.folder] if self.files is None else [f"{self.folder}/{name}" for name in self.files]
 
     def lies_in(self, partitions: Sequence[Partition]) -> bool:
         """Whether one of the given full or partial sets of partition values describes this part."""
@@ -57,6 +69,7 @@ class Manifest:
     version: int = 0
     parts: Sequence[Part] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
+    published_at: float = 0.0
 
 
 WHOLE_TABLE: Sequence[Partition] = ({},)
@@ -68,25 +81,40 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self._data = f"{path}/data"
-        self._manifests = Folder(spark, f"{path}/manifests")
+        self.data = Folder(spark, f"{path}/data")
+        self.manifests = Folder(spark, f"{path}/manifests")
+        self._last_seen = 0
 
     def manifest(self) -> Manifest:
-        """The state that readers see now."""
-        name = self._manifests.last_name("*.json")
-        if name is None:
-            return Manifest()
-        stored = json.loads(self._manifests.read_text(name))
-        return Manifest(stored["version"], [Part(**part) for part in stored["parts"]], stored["notes"])
+        """The state that readers see now. The manifests are listed once; after that, only newer ones are looked for."""
+        version = self._last_seen
+        if not self.manifests.has(_manifest_name(version)):
+            version = int((self.manifests.last_name("*.json") or "0").removesuffix(".json"))
+        while self.manifests.has(_manifest_name(version + 1)):
+            version += 1
+        self._last_seen = version
+        return self.stored_manifest(_manifest_name(version)) if version else Manifest()
+
+    def stored_manifest(self, name: str) -> Manifest:
+        """The state that a manifest file describes."""
+        stored = json.loads(self.manifests.read_text(name))
+        return Manifest(**stored | {"parts": [Part(**part) for part in stored["parts"]]})
 
     def read(self, partitions: Sequence[Partition] = WHOLE_TABLE) -> DataFrame:
         """The current rows. Later writes do not change what the returned frame holds."""
         return self.read_parts([part for part in self.manifest().parts if part.lies_in(partitions)])
 
-    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+    def read_parts(self, parts: Sequence[Part], with_file: bool = False) -> DataFrame:
         """The rows of these parts, published or not."""
-        folders = [f"{self._data}/{part.folder}" for part in parts]
-        return self._scan(folders) if folders else empty_frame(self.spark, self.spec.columns)
+        return self.scan([path for part in parts for path in part.paths], with_file)
+
+    def scan(self, paths: Collection[str], with_file: bool = False) -> DataFrame:
+        """The rows below some paths of the data folder and, if asked, the path of each one's ``_file``."""
+        if not paths:
+            return empty_frame(self.spark, {**self.spec.columns, **({"_file": "string"} if with_file else {})})
+        reader = self.spark.read.schema(ddl(self.spec.columns)).option("basePath", self.data.path)
+        rows = reader.parquet(*(f"{self.data.path}/{path}" for path in paths))
+        return rows.selectExpr(*self.spec.columns, *([_FILE] if with_file else []))
 
     def row_count(self, **partition: Any) -> int:
         """The number of stored rows, as counted from the files when they were published."""
@@ -124,13 +152,26 @@ class Table:
             self.publish(base, replacing=[partition])
         return deleted
 
+    def without_files(self, base: Manifest, files: Collection[str]) -> Manifest:
+        """A state less some of its files, as the base for the write that replaces them."""
+        leaving = defaultdict(dict)
+        for file, rows in self.scan(files, with_file=True).groupBy("_file").count().collect():
+            folder, _, name = file.rpartition("/")
+            leaving[folder][name] = rows
+
+        def reduced(part: Part, gone: Mapping[str, int]) -> Part:
+            remaining = [name for name in part.files or self.data.names(part.folder) if name not in gone]
+            return replace(part, rows=part.rows - sum(gone.values()), files=remaining)
+
+        parts = [reduced(part, leaving[part.folder]) if part.folder in leaving else part for part in base.parts]
+        return replace(base, parts=[part for part in parts if part.rows])
+
     def prepare(self, rows: DataFrame) -> list[Part]:
         """Write rows where no reader looks yet, and count what arrived in each partition."""
-        folder = f"write_id=w{uuid.uuid4().hex}"
-        path, partition_by = f"{self._data}/{folder}", list(self.spec.partition_by)
-        cast_to(rows, self.spec.columns).write.parquet(path, partitionBy=partition_by or None)
+        folder, partition_by = self.data.new_name("write_id=w"), list(self.spec.partition_by)
+        cast_to(rows, self.spec.columns).write.parquet(f"{self.data.path}/{folder}", partitionBy=partition_by or None)
         parts = []
-        for *values, count in self._scan([path]).groupBy(*partition_by).count().collect():
+        for *values, count in self.scan([folder]).groupBy(*partition_by).count().collect():
             partition = dict(zip(partition_by, values))
             names = [f"{column}={_folder_value(value)}" for column, value in partition.items()]
             parts.append(Part("/".join([folder, *names]), partition, count))
@@ -144,13 +185,18 @@ class Table:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Make prepared parts visible as the state that follows ``base``."""
+        version = base.version + 1
+        # The name alone would not stop an overtaken writer once old manifests have been cleaned up.
+        if self.manifest().version != base.version:
+            raise FileExistsError(f"{self.manifests.path}/{_manifest_name(version)} was written by another job")
         kept = [part for part in base.parts if not part.lies_in(replacing)]
-        manifest = Manifest(base.version + 1, [*kept, *parts], {**base.notes, **(notes or {})})
-        self._manifests.create_text(f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
+        added = [replace(part, since=version) for part in parts]
+        manifest = Manifest(version, [*kept, *added], {**base.notes, **(notes or {})}, time.time())
+        self.manifests.create_text(_manifest_name(version), json.dumps(asdict(manifest)))
+
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.spec.columns)).option("basePath", self._data)
-        return reader.parquet(*folders).selectExpr(*self.spec.columns)
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def _folder_value(value: Any) -> str:

@@ -13,13 +13,21 @@ from touchline.storage.scratch import scratch_path
 from touchline.storage.table import Table, TableSpec
 
 
+def folder_name(name: str, what: str) -> str:
+    """Return a name that a user chose, after checking that it can be a partition value."""
+    if not re.fullmatch(r"[A-Za-z0-9._-]+", name):
+        raise ValueError(f"A {what} names folders, so it takes only letters, digits and '._-': {name!r}")
+    return name
+
+
 class Warehouse:
-    """The tables below one root folder. The object holds no state, so it can be opened again at any time."""
+    """The tables below one root folder. All their state is stored, so it can be opened again at any time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.audit = AuditTrail(spark, f"{self.root}/meta/audit")
+        self._tables: dict[str, Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -28,13 +36,16 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table, whether or not it has been written yet."""
-        return Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec)
+        path = f"{self.root}/{spec.layer}/{spec.name}"
+        return self._tables.get(path) or self._tables.setdefault(path, Table(self.spark, path, spec))
+
+    def opened_tables(self) -> list[Table]:
+        """The tables that have been used through this object."""
+        return list(self._tables.values())
 
     def start_run(self, run_id: str | None = None) -> "Run":
         """Begin a run under the given id or a new one."""
-        if run_id is not None and not re.fullmatch(r"[A-Za-z0-9._-]+", run_id):
-            raise ValueError(f"A run id names folders, so it takes only letters, digits and '._-': {run_id!r}")
-        return Run(self, run_id or str(uuid.uuid4()))
+        return Run(self, str(uuid.uuid4()) if run_id is None else folder_name(run_id, "run id"))
 
     def resume_run(self, run_id: str) -> "Run":
         """Take up a stopped run on the same input. Loads skip the tables that its audit trail shows as finished."""

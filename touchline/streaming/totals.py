@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.frames import Columns, Tables, union_all
 from touchline.functions import exprs, measures
 from touchline.operators.lookup import look_up
-from touchline.operators.merge import apply_changes, find_changes, if_newer, partitions_holding
+from touchline.operators.merge import apply_changes, found_changes, if_newer, upsert
 from touchline.silver import cleaning
 from touchline.silver.entities import GAME_EVENTS, GAMES, Entity
-from touchline.storage.scratch import staged
 from touchline.storage.table import TableSpec
 from touchline.storage.warehouse import Warehouse
 from touchline.streaming.batches import Batch, start
@@ -33,6 +32,11 @@ class LiveTotals:
     describe: Callable[[DataFrame, Tables], DataFrame]
     contribute: Callable[[DataFrame], DataFrame]
 
+    @property
+    def measures(self) -> list[str]:
+        """The summed columns of ``totals``."""
+        return [column for column in self.totals.columns if column not in self.totals.key]
+
 
 def _versions(name: str, entity: Entity, columns: Columns) -> TableSpec:
     return TableSpec("live", name, {**columns, "row_id": "bigint", "year": "int"}, entity.key, ("year",))
@@ -106,24 +110,28 @@ def apply_batch(batch: Batch, live: LiveTotals, parents: Tables) -> None:
     versions, totals = batch.run.table(live.versions), batch.run.table(live.totals)
     clean = cleaning.clean(live.entity, batch.rows, parents)
     base = versions.manifest()
-    within = partitions_holding(versions, cleaning.read_cells(live.entity, batch.rows))
-    found = find_changes(versions, live.describe(clean, parents), update_when=if_newer("row_id"), within=within)
-    with batch.run.step("live", live.totals.name) as counts, staged(found) as changes:
+    arriving, (count, *_) = live.describe(clean, parents), live.measures
+    with (
+        batch.run.step("live", live.totals.name) as counts,
+        found_changes(versions, arriving, base, update_when=if_newer("row_id")) as changes,
+    ):
         if not batch.reached(totals):
-            totals.overwrite(_adjusted(totals.read(), changes, live), **batch.receipt)
+            adjusted = _adjusted(totals.read(), changes, live)
+            upsert(totals, adjusted, delete_when=f"after.{count} = 0", notes=batch.receipt)
         apply_changes(versions, changes, base).report_to(counts)
 
 
 def _adjusted(totals: DataFrame, changes: DataFrame, live: LiveTotals) -> DataFrame:
+    """The new sums of the groups that the changes touch."""
     signed = (
         changes.selectExpr("stack(2, -1L, before, 1L, after) AS (sign, version)")
         .where("version IS NOT NULL")
         .selectExpr("sign", "version.*")
     )
-    sums = [column for column in live.totals.columns if column not in live.totals.key]
+    key, contributions = list(live.totals.key), live.contribute(signed)
+    touched = totals.join(contributions.select(*key).distinct(), key, "left_semi")
     return (
-        union_all([totals.selectExpr("*", "1L AS sign"), live.contribute(signed)])
-        .groupBy(*live.totals.key)
-        .agg(*exprs(*(f"sum(sign * {name}) AS {name}" for name in sums)))
-        .where(f"{sums[0]} > 0")
+        union_all([touched.selectExpr("*", "1L AS sign"), contributions])
+        .groupBy(*key)
+        .agg(*exprs(*(f"sum(sign * {name}) AS {name}" for name in live.measures)))
     )
