@@ -5,7 +5,7 @@ import csv
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import rows_of
+from tests.support import add_altered_row, rows_of
 from touchline.bronze.load import stored_bronze
 from touchline.cli import main
 from touchline.gold.model import AGGREGATES, DIM_PLAYER
@@ -62,6 +62,17 @@ def test_validation_ends_with_a_failing_status_only_when_something_is_wrong(buil
     assert "Integrity checks: FAILED" in capsys.readouterr().out
 
 
+def test_a_named_baseline_notices_a_changed_total(built, copy_of):
+    warehouse = copy_of(built)
+    command(warehouse, "baseline", "--baseline", "monday")
+    assert command(warehouse, "compare", "--baseline", "monday") == 0
+    add_altered_row(warehouse, AGGREGATES["agg_home_away"], "true")
+    assert command(warehouse, "compact") == 0
+    assert command(warehouse, "compare", "--baseline", "monday") == 1
+    with pytest.raises(ValueError, match="No baseline"):
+        command(warehouse, "compare")
+
+
 def test_results_are_printed_or_written(spark, built, dirty_sql, tmp_path, capsys):
     command(built, "report", "top_scorers", "--output", str(tmp_path / "scorers"))
     dirty_sql.assert_matches(spark.read.parquet(str(tmp_path / "scorers")), "top_scorers")
@@ -69,6 +80,8 @@ def test_results_are_printed_or_written(spark, built, dirty_sql, tmp_path, capsy
         (["profile", "ranges"], "unreadable_rows"),
         (["audit"], "rows_affected"),
         (["rejects"], "rule_id"),
+        (["lineage"], "rejected_later"),
+        (["expired", "--retention-hours", "0"], "dim_match"),
     ):
         command(built, *arguments)
         assert column in capsys.readouterr().out

@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import SqlCheck, assert_same_rows, rows_of
 from touchline.analytics import estimates
 from touchline.analytics.queries import approx_distinct_players, approx_value_quantiles
 from touchline.gold.derived import DerivedStar
 from touchline.gold.star import Star
 from touchline.models import market_value, match_outcome, queries
+from touchline.models.holdout import EVALUATIONS
 from touchline.models.profiles import player_profile_clusters
 from touchline.silver.load import stored_silver
 
@@ -28,6 +29,11 @@ def altered(warehouse, **changes) -> DerivedStar:
     return DerivedStar(lambda name: changes[name](silver(name)) if name in changes else silver(name))
 
 
+def stored_evaluation(warehouse) -> tuple:
+    (line,) = rows_of(warehouse.table(EVALUATIONS).read(), "test_rows", "loss", "baseline_loss")
+    return line
+
+
 def test_ratings_solve_their_equations(spark, dirty, dirty_sql):
     sides = dirty_sql.rows("match_sides", "season, club_id, opponent_id, scored - conceded")
     index = {node: place for place, node in enumerate(sorted({(club, season) for season, club, *_ in sides}))}
@@ -105,12 +111,22 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, sample, sample_sql)
             assert bisect_left(values, band) + 1 - slack <= share * size <= bisect_right(values, band) + slack
 
 
-def test_market_values_beat_the_training_mean(large_star):
-    result = market_value.predict_market_values(large_star)
-    ratios = np.array([row.value_ratio for row in result.predictions.collect()])
-    assert len(ratios) >= 200
-    assert result.loss == pytest.approx(np.abs(np.log(ratios)).mean())
-    assert result.loss <= 0.6 * result.baseline_loss
+def test_market_values_beat_the_training_mean(spark, data_root, warehouse):
+    folder = str(data_root / "sf0.1")
+    sql = SqlCheck(folder)
+    played = set(sql.rows("agg_player_season", "player_id, season"))
+    values = sql.rows("closing_values", "player_id, season, market_value")
+    examples = [(player, season, value) for player, season, value in values if (player, season) in played and value]
+    latest = max(season for _, season, _ in examples)
+    test = sorted(row for row in examples if row[1] == latest)
+    training_mean = np.log([float(value) for _, season, value in examples if season < latest]).mean()
+
+    predictions = rows_of(queries.market_value_model(spark, folder, warehouse.start_run()))
+    assert [row[:3] for row in predictions] == test and len(test) >= 200
+    actual, predicted = np.log(np.array([row[2:4] for row in predictions], float)).T
+    loss, baseline_loss = np.abs(actual - predicted).mean(), np.abs(actual - training_mean).mean()
+    assert loss <= 0.6 * baseline_loss
+    assert stored_evaluation(warehouse) == pytest.approx((len(test), loss, baseline_loss))
 
 
 def test_market_values_of_the_test_season_do_not_leak_into_its_predictions(loaded):
@@ -123,15 +139,22 @@ def test_market_values_of_the_test_season_do_not_leak_into_its_predictions(loade
     )
 
 
-def test_outcomes_beat_the_training_shares(large_star):
-    result = match_outcome.predict_outcomes(large_star)
-    games = result.predictions.collect()
-    assert len(games) >= 1000
+def test_outcomes_beat_the_training_shares(spark, data_root, warehouse):
+    folder = str(data_root / "sf0.1")
+    result = "['away', 'draw', 'home'][2 + sign(home_club_goals - away_club_goals)]"
+    history = SqlCheck(folder).rows("silver_games", f"game_id, season, {result}")
+    latest = max(season for _, season, _ in history)
+    training = Counter(outcome for _, season, outcome in history if season < latest)
+
+    games = sorted(queries.match_outcome_model(spark, folder, warehouse.start_run()).collect())
+    assert [game[:3] for game in games] == sorted(row for row in history if row[1] == latest) and len(games) >= 1000
     for game in games:
         chances = [game.p_home, game.p_draw, game.p_away]
         assert min(chances) > 0 and sum(chances) == pytest.approx(1) and game[f"p_{game.predicted}"] == max(chances)
-    assert result.loss == pytest.approx(-np.log([game[f"p_{game.outcome}"] for game in games]).mean())
-    assert result.loss <= 0.98 * result.baseline_loss
+    loss = -np.log([game[f"p_{game.outcome}"] for game in games]).mean()
+    baseline_loss = -np.log([training[game.outcome] / training.total() for game in games]).mean()
+    assert loss <= 0.98 * baseline_loss
+    assert stored_evaluation(warehouse) == pytest.approx((len(games), loss, baseline_loss), abs=1e-3)
 
 
 def test_a_match_knows_nothing_from_its_own_day_or_later(loaded):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions import exprs
 from touchline.functions.cells import UNKNOWN_LABEL
-from touchline.functions.dates import key_date
+from touchline.functions.dates import date_key, key_date, key_season
+from touchline.functions.measures import rounded_ratio
 from touchline.gold.aggregates import closing_values, known_values
 from touchline.gold.star import Star
 from touchline.operators.asof import join_as_of
@@ -103,6 +104,26 @@ def monthly_squad_value(star: Star) -> DataFrame:
     return star.with_ids(snapshots, "club_key")
 
 
+def average_squad_value(star: Star) -> DataFrame:
+    """For every club and season played: the squad's mean value over the month ends that have one, and per player."""
+    key = ["club_id", "season"]
+    by_month = exprs(
+        "count(*) AS valued_months", f"{rounded_ratio('sum(squad_value)', 'count(*)', 24, 2)} AS avg_squad_value"
+    )
+    by_player = exprs(
+        "count(*) AS valued_players", f"{rounded_ratio('sum(market_value)', 'count(*)', 14, 2)} AS avg_player_value"
+    )
+    months = monthly_squad_value(star).groupBy(*exprs("club_id", f"{key_season(date_key('month_end'))} AS season"))
+    squads = closing_values(star, with_club=True).groupBy("club_key", "season").agg(*by_player)
+    return (
+        star.table("agg_club_season")
+        .select(*key)
+        .join(months.agg(*by_month), key, "left")
+        .join(star.with_ids(squads, "club_key"), key, "left")
+        .fillna(0, ["valued_months", "valued_players"])
+    )
+
+
 def spells(star: Star) -> DataFrame:
     """Runs of consecutive valuations at one club, by ``player_key``, ``club_key`` and ``next_club_key``."""
     in_order = "PARTITION BY player_key ORDER BY date_key"

@@ -113,6 +113,11 @@ def monthly_squad_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.monthly_squad_value(DerivedStar.from_landing(spark, data_dir))
 
 
+def average_squad_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each club's mean squad value per season, over the season's months and per player."""
+    return market.average_squad_value(DerivedStar.from_landing(spark, data_dir))
+
+
 def player_club_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's club history."""
     return market.player_club_spells(DerivedStar.from_landing(spark, data_dir))

@@ -2,28 +2,32 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.bronze.load import load_feed, stored_bronze
 from touchline.expansion.plan import Targets
 from touchline.expansion.run import expand, roll_back
-from touchline.frames import Tables
+from touchline.frames import Tables, report_frame
 from touchline.gold.model import FACTS
 from touchline.gold.refresh import refresh_aggregates
 from touchline.gold.star import StoredStar
-from touchline.plans.catalog import PROFILES, REPORTS
-from touchline.plans.health import Section, health_report
-from touchline.plans.pipeline import LAYERS, backfill_year, run_layers
+from touchline.operators.merge import compact
+from touchline.plans.catalog import MERGED_TABLES, PREDICTORS, PROFILES, REPORTS, TABLES
+from touchline.plans.health import Section, aggregate_section, expansion_section, health_report
+from touchline.plans.pipeline import LAYERS, apply_delivery, backfill_year, run_layers
 from touchline.quality import baseline
 from touchline.quality.latency import LIMIT_SECONDS
 from touchline.session import build_session
 from touchline.silver.entities import ENTITIES
 from touchline.silver.ledger import LEDGER
+from touchline.silver.lineage import row_lineage
 from touchline.silver.load import real_rows, stored_silver
 from touchline.silver.replay import replay_orphans
 from touchline.sources import landing
+from touchline.storage import retention
 from touchline.storage.warehouse import Run, Warehouse
 from touchline.streaming.ingest import ingest_files, maintain_silver
 from touchline.streaming.monitor import monitor_events
@@ -35,6 +39,8 @@ logger = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 
 STREAMS = ("bronze", *ENTITIES, "slot_counts", "club_points", "current_values", "event_quality")
+RETENTION_HOURS = 7 * 24
+CLEAN_UP_EVERY_SECONDS = 3600
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -54,7 +60,12 @@ def _load(run: Run, args: Arguments) -> None:
         layers = ["silver", "gold"]
     if args.resume:
         run = run.warehouse.resume_run(run.run_id)
-    run_layers(run, layers, args.exports, args.landing)
+    run_layers(run, layers, args.exports, args.landing, args.rebuild)
+
+
+def _delivery(run: Run, args: Arguments) -> None:
+    """Carry one delivery through silver and gold into the aggregates."""
+    apply_delivery(run, _raw(run, args), args.load_no)
 
 
 def _feed(run: Run, args: Arguments) -> None:
@@ -92,21 +103,32 @@ def _rollback(run: Run, args: Arguments) -> None:
 def _baseline(run: Run, args: Arguments) -> None:
     """Record the checksums and totals that validation will compare with."""
     baseline.record_silver(run.warehouse, stored_silver(run.warehouse))
-    baseline.record_aggregates(run.warehouse, StoredStar(run.warehouse))
+    baseline.record_aggregates(run.warehouse, StoredStar(run.warehouse), args.baseline)
 
 
 def _validate(run: Run, args: Arguments) -> int:
     """Check the warehouse without changing it; exit with 1 if anything fails."""
-    failed = False
-    for section in health_report(run.warehouse, args.target_total, args.thorough, args.latency_limit or None):
-        print(_formatted(section), flush=True)
-        failed |= not section.passed
-    return int(failed)
+    latency_limit = args.latency_limit or None
+    return _printed(health_report(run.warehouse, args.target_total, args.thorough, latency_limit, args.baseline))
+
+
+def _compare(run: Run, args: Arguments) -> int:
+    """Compare the aggregates' totals with a baseline; exit with 1 if any differs."""
+    return _printed([aggregate_section(run.warehouse, args.baseline)])
+
+
+def _accept(run: Run, args: Arguments) -> int:
+    """Check an expansion against its target and the baseline; exit with 1 if anything fails."""
+    return _printed([expansion_section(run.warehouse, args.target_total)])
 
 
 def _report(run: Run, args: Arguments) -> None:
     """Run a report or a model on stored gold."""
-    _deliver(REPORTS[args.name](StoredStar(run.warehouse)), args)
+    star = StoredStar(run.warehouse)
+    if args.name in PREDICTORS:
+        _deliver(PREDICTORS[args.name](star).record(run, args.name), args)
+    else:
+        _deliver(REPORTS[args.name](star), args)
 
 
 def _profile(run: Run, args: Arguments) -> None:
@@ -124,6 +146,28 @@ def _rejects(run: Run, args: Arguments) -> None:
     _deliver(run.table(LEDGER).read(), args)
 
 
+def _lineage(run: Run, args: Arguments) -> None:
+    """Trace every silver row to the raw row that it came from."""
+    _deliver(row_lineage(_raw(run, args), real_rows(stored_silver(run.warehouse))), args)
+
+
+def _compact(run: Run, args: Arguments) -> None:
+    """Join the small files that frequent merges leave."""
+    for spec in MERGED_TABLES:
+        logger.info("%s.%s: %d parts joined", spec.layer, spec.name, compact(run.table(spec)))
+
+
+def _expired(run: Run, args: Arguments) -> None:
+    """List the superseded files and folders that can be removed, with their sizes."""
+    lines = [
+        (spec.layer, spec.name, folder.size(name), f"{folder.path}/{name}")
+        for spec in TABLES
+        for folder, name in retention.expired(run.table(spec), timedelta(hours=args.retention_hours))
+    ]
+    columns = {"layer": "string", "table_name": "string", "bytes": "bigint", "path": "string"}
+    _deliver(report_frame(run.spark, columns, lines), args)
+
+
 def _stream(run: Run, args: Arguments) -> None:
     """Keep bronze, a silver table or a live table current from a landing folder."""
     warehouse, parents = run.warehouse, real_rows(stored_silver(run.warehouse))
@@ -142,7 +186,9 @@ def _stream(run: Run, args: Arguments) -> None:
     else:
         live = SLOT_COUNTS if args.job == "slot_counts" else CLUB_POINTS
         query = maintain_totals(warehouse, live, rows_of(live.entity.name), parents, args.every)
-    query.awaitTermination()
+    keep = timedelta(hours=args.retention_hours)
+    while not query.awaitTermination(CLEAN_UP_EVERY_SECONDS):
+        retention.clean_up(warehouse, max(keep, timedelta(seconds=CLEAN_UP_EVERY_SECONDS)))
 
 
 def _raw(run: Run, args: Arguments) -> Tables:
@@ -156,6 +202,15 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
         rows.show(args.show, truncate=60)
 
 
+def _printed(sections: Iterable[Section]) -> int:
+    """Print the sections as they come; return the exit status."""
+    failed = False
+    for section in sections:
+        print(_formatted(section), flush=True)
+        failed |= not section.passed
+    return int(failed)
+
+
 def _formatted(section: Section) -> str:
     header = [list(line.asDict()) for line in section.lines[:1]]
     table = [[str(value) for value in line] for line in (*header, *section.lines)]
@@ -186,6 +241,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--exports", help="folder that holds <entity>.csv, needed for bronze")
     load.add_argument("--landing", help=instead_of_bronze)
     load.add_argument("--resume", action="store_true", help="skip the tables that --run-id has already finished")
+    load.add_argument("--rebuild", action="store_true", help="compare all of gold with silver, not only what is new")
+
+    delivery = command(_delivery)
+    delivery.add_argument("load_no", type=int)
+    delivery.add_argument("--landing", help=instead_of_bronze)
 
     feed = command(_feed)
     feed.add_argument("--landing", required=True)
@@ -208,16 +268,18 @@ def _parser() -> argparse.ArgumentParser:
     grow.add_argument("--valuation-quota", type=int, help="valuations to add; by default as many as there are")
 
     command(_rollback)
-    command(_baseline)
+    command(_accept).add_argument("--target-total", type=int, required=True, help="silver rows that were to be reached")
 
     validate = command(_validate)
+    for sub in (command(_baseline), command(_compare), validate):
+        sub.add_argument("--baseline", default=baseline.DEFAULT_NAME, help="name of the aggregates' baseline")
     validate.add_argument("--target-total", type=int, help="fail if silver has fewer rows")
     validate.add_argument("--thorough", action="store_true", help="check every key of every table, and the audit trail")
     validate.add_argument(
         "--latency-limit", type=float, default=LIMIT_SECONDS, help="seconds per report; 0 skips the timing"
     )
 
-    command(_report, prints_rows=True).add_argument("name", choices=REPORTS)
+    command(_report, prints_rows=True).add_argument("name", choices=[*REPORTS, *PREDICTORS])
 
     profile = command(_profile, prints_rows=True)
     profile.add_argument("name", choices=PROFILES)
@@ -225,9 +287,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_audit, prints_rows=True)
     command(_rejects, prints_rows=True)
+    command(_lineage, prints_rows=True).add_argument("--landing", help=instead_of_bronze)
+    command(_compact)
 
     stream = command(_stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--landing", required=True)
     stream.add_argument("--every", help="keep running and look for input this often, such as '1 minute'")
+    for sub in (command(_expired, prints_rows=True), stream):
+        sub.add_argument(
+            "--retention-hours", type=float, default=RETENTION_HOURS, help="how long superseded files stay readable"
+        )
     return parser

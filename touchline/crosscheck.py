@@ -6,7 +6,6 @@ deliveries. Columns whose values are free, such as surrogate keys, are left out.
 """
 
 import re
-from collections.abc import Iterable
 from pathlib import Path
 
 from touchline.sources.landing import BASELINE_DELIVERY
@@ -34,9 +33,9 @@ _READERS = {
 }
 
 
-def statement(name: str, more_files: Iterable[Path] = ()) -> str:
+def statement(name: str) -> str:
     """One self-contained statement for the file ``<name>.sql``, with what it reads in its ``WITH`` clause."""
-    files = {path.stem: path for path in (*_FILES, *more_files)}
+    files = {path.stem: path for path in _FILES}
     tables = re.compile(rf"\b(FROM|JOIN) ((?:{_BASELINE})?(?:{'|'.join([*files, *_RAW_TABLES])}))\b")
     steps: dict[str, str] = {}
 

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.expansion import clones
 from touchline.expansion.plan import Plan, make_plan, rank_base_games
 from touchline.expansion.run import CHILDREN_FIRST, expand, roll_back
+from touchline.expansion.validation import validate_expansion
 from touchline.frames import Tables, report_frame, union_all
-from touchline.functions.hashing import checksum
 from touchline.plans.pipeline import load_scratch_warehouse
+from touchline.quality.baseline import record_silver
+from touchline.quality.history import contents
 from touchline.quality.volumes import origin_counts
 from touchline.silver.cleaning import clean_tables, known_parents
 from touchline.silver.entities import ENTITIES
+from touchline.silver.load import stored_silver
 from touchline.sources.landing import raw_tables
 from touchline.storage.warehouse import Warehouse
 from touchline.threads import run_together
@@ -67,27 +70,22 @@ def expansion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return origin_counts(warehouse)
 
 
-def _contents(warehouse: Warehouse, name: str) -> DataFrame:
-    """Count and checksum over all columns of the expandable tables, as they are stored at this moment."""
-    return union_all(
-        warehouse.table(spec)
-        .read()
-        .selectExpr(
-            f"'{spec.name}' AS table_name", f"struct(count(*) AS rows, {checksum(spec.columns)} AS checksum) AS {name}"
-        )
-        for spec in CHILDREN_FIRST
-    )
+def expansion_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse, remember its real rows, expand it, and run the checks that accept or refuse the result."""
+    warehouse = load_scratch_warehouse(spark, data_dir).warehouse
+    record_silver(warehouse, stored_silver(warehouse))
+    return validate_expansion(warehouse, expand(warehouse.start_run()).target_total)
 
 
 def expansion_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and expand a warehouse, roll it back, and verify that each table holds what it held before."""
     warehouse = load_scratch_warehouse(spark, data_dir).warehouse
-    before = _contents(warehouse, "before")
+    before = contents(warehouse, CHILDREN_FIRST, "before")
     expand(warehouse.start_run())
     deleted = roll_back(warehouse.start_run())
     return (
         report_frame(spark, {"table_name": "string", "rows_deleted": "bigint"}, deleted.items())
         .join(before, "table_name")
-        .join(_contents(warehouse, "after"), "table_name")
+        .join(contents(warehouse, CHILDREN_FIRST, "after"), "table_name")
         .selectExpr("table_name", "rows_deleted", "after.rows AS rows_left", "before = after AS restored")
     )

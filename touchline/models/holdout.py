@@ -6,10 +6,16 @@ from dataclasses import dataclass
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
+from touchline.frames import report_frame
 from touchline.storage.scratch import materialize
+from touchline.storage.table import TableSpec
+from touchline.storage.warehouse import Run
 
 logger = logging.getLogger(__name__)
 
+_MEASURED = {"run_id": "string", "model": "string", "test_rows": "bigint", "loss": "double", "baseline_loss": "double"}
+EVALUATIONS = TableSpec("meta", "model_evaluations", {**_MEASURED, "evaluated_at": "timestamp"})
+
 
 @dataclass(frozen=True)
 class Evaluated:
@@ -18,6 +24,13 @@ class Evaluated:
     predictions: DataFrame
     loss: float | None = None
     baseline_loss: float | None = None
+    test_rows: int = 0
+
+    def record(self, run: Run, model: str) -> DataFrame:
+        """Add both losses to the warehouse's table of evaluations, and return the predictions."""
+        line = report_frame(run.spark, _MEASURED, [(run.run_id, model, self.test_rows, self.loss, self.baseline_loss)])
+        run.table(EVALUATIONS).append(line.selectExpr("*", "current_timestamp() AS evaluated_at"))
+        return self.predictions
 
 
 def split_by_season(examples: DataFrame, features: dict[str, str]) -> tuple[DataFrame, DataFrame] | None:
@@ -37,4 +50,4 @@ def evaluate(name: str, scored: DataFrame, loss: str, baseline_loss: str, column
     """Average two per-row losses over the test season and log them side by side."""
     size, ours, baseline = scored.selectExpr("count(*)", f"avg({loss})", f"avg({baseline_loss})").first()
     logger.info("%s on %d test rows: %.4f, against %.4f for the baseline", name, size, ours, baseline)
-    return Evaluated(scored.selectExpr(*columns), ours, baseline)
+    return Evaluated(scored.selectExpr(*columns), ours, baseline, size)

@@ -68,6 +68,8 @@ def predict_market_values(star: Star) -> Evaluated:
     training, test = split
     mean, lowest, highest = training.selectExpr("avg(label)", "min(label)", "max(label)").first()
     model = LinearRegression(solver="normal", regParam=RIDGE).fit(training)
+    # A line knows no bounds, so a prediction is held within a factor of e of the values seen in training.
+    # Without that, one absurd tally could make it zero or infinite.
     scored = (
         model.transform(test)
         .selectExpr("*", f"exp(greatest({lowest - 1}D, least({highest + 1}D, prediction))) AS predicted_value")

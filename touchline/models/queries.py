@@ -6,6 +6,7 @@ from touchline.gold.derived import DerivedStar
 from touchline.models import networks, profiles
 from touchline.models.market_value import predict_market_values
 from touchline.models.match_outcome import predict_outcomes
+from touchline.storage.warehouse import Run, Warehouse
 
 
 def club_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,14 +19,22 @@ def transfer_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.transfer_network_rank(DerivedStar.from_landing(spark, data_dir))
 
 
-def market_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest season's market values beside those predicted from earlier seasons; the error is logged."""
-    return predict_market_values(DerivedStar.from_landing(spark, data_dir)).predictions
+def market_value_model(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """The latest season's market values beside those predicted from earlier seasons.
 
+    The error is stored beside the baseline's in the warehouse of ``run``, by default a new scratch one.
+    """
+    result = predict_market_values(DerivedStar.from_landing(spark, data_dir))
+    return result.record(run or Warehouse.scratch(spark).start_run(), "market_value_model")
 
-def match_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest season's results beside the chances learned from earlier seasons; the log loss is logged."""
-    return predict_outcomes(DerivedStar.from_landing(spark, data_dir)).predictions
+
+def match_outcome_model(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """The latest season's results beside the chances learned from earlier seasons.
+
+    The log loss is stored beside the baseline's in the warehouse of ``run``, by default a new scratch one.
+    """
+    result = predict_outcomes(DerivedStar.from_landing(spark, data_dir))
+    return result.record(run or Warehouse.scratch(spark).start_run(), "match_outcome_model")
 
 
 def player_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

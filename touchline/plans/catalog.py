@@ -1,4 +1,4 @@
-"""The reports and profiles that the command line offers, by name."""
+"""The reports, profiles and tables that the command line offers, by name."""
 
 from collections.abc import Callable
 
@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame
 
 from touchline.analytics import activity, clubs, estimates, market, players
 from touchline.analytics.standard import STANDARD_REPORTS
+from touchline.bronze.load import FILE_REPORTS
 from touchline.frames import Tables
 from touchline.gold.star import Star
 from touchline.models import networks, profiles
+from touchline.models.holdout import EVALUATIONS, Evaluated
 from touchline.models.market_value import predict_market_values
 from touchline.models.match_outcome import predict_outcomes
 from touchline.quality import profiling
+from touchline.quality.baseline import AGGREGATE_BASELINE, SILVER_BASELINE
+from touchline.quality.history import KEYED_TABLES
+from touchline.quality.volumes import ALL_TABLES
+from touchline.silver.ledger import LEDGER
+from touchline.streaming.monitor import EVENT_QUALITY
+from touchline.streaming.totals import CLUB_POINTS, SLOT_COUNTS
+from touchline.streaming.valuations import CURRENT_VALUES
 
 REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     **STANDARD_REPORTS,
@@ -33,6 +42,7 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
             market.value_by_position_age,
             market.lineup_value_at_match,
             market.monthly_squad_value,
+            market.average_squad_value,
             market.player_club_spells,
             activity.slot_share_heatmap,
             activity.season_kpis,
@@ -44,8 +54,11 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
             profiles.player_profile_clusters,
         )
     },
-    "market_value_model": lambda star: predict_market_values(star).predictions,
-    "match_outcome_model": lambda star: predict_outcomes(star).predictions,
+}
+
+PREDICTORS: dict[str, Callable[[Star], Evaluated]] = {
+    "market_value_model": predict_market_values,
+    "match_outcome_model": predict_outcomes,
 }
 
 PROFILES: dict[str, Callable[[Tables], DataFrame]] = {
@@ -56,3 +69,11 @@ PROFILES: dict[str, Callable[[Tables], DataFrame]] = {
     "numbers": profiling.number_spellings,
     "dates": profiling.date_spellings,
 }
+
+LIVE_TABLES = (
+    *(spec for live in (SLOT_COUNTS, CLUB_POINTS) for spec in (live.totals, live.versions)),
+    CURRENT_VALUES,
+    EVENT_QUALITY,
+)
+MERGED_TABLES = (*KEYED_TABLES, *LIVE_TABLES)
+TABLES = (*ALL_TABLES, *LIVE_TABLES, LEDGER, FILE_REPORTS, SILVER_BASELINE, AGGREGATE_BASELINE, EVALUATIONS)

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
+from touchline.expansion.validation import validate_expansion
 from touchline.gold.star import StoredStar
 from touchline.quality import baseline, integrity
 from touchline.quality.latency import LIMIT_SECONDS, time_reports
@@ -27,6 +28,7 @@ def health_report(
     target_total: int | None = None,
     thorough: bool = False,
     latency_limit: float | None = LIMIT_SECONDS,
+    baseline_name: str = baseline.DEFAULT_NAME,
 ) -> Iterator[Section]:
     """Check a warehouse without changing it.
 
@@ -40,9 +42,8 @@ def health_report(
     if warehouse.table(baseline.SILVER_BASELINE).row_count():
         compared = baseline.compare_silver(warehouse, stored_silver(warehouse))
         yield _section("Real rows against their baseline", compared, "unchanged")
-    if warehouse.table(baseline.AGGREGATE_BASELINE).row_count():
-        compared = baseline.compare_aggregates(warehouse, StoredStar(warehouse))
-        yield _section("Aggregates against their baseline", compared, "unchanged")
+    if warehouse.table(baseline.AGGREGATE_BASELINE).row_count(baseline=baseline_name):
+        yield aggregate_section(warehouse, baseline_name)
     yield _section("Integrity checks", integrity.single_checks(warehouse, thorough), "passed")
     if thorough:
         yield _section("Audit balance", audit_balance(warehouse), "balanced")
@@ -50,6 +51,19 @@ def health_report(
         yield _section("Report speed", time_reports(warehouse, latency_limit), "NOT too_slow")
 
 
+def aggregate_section(warehouse: Warehouse, baseline_name: str) -> Section:
+    """The control totals of the stored aggregates against one stored baseline."""
+    if not warehouse.table(baseline.AGGREGATE_BASELINE).row_count(baseline=baseline_name):
+        raise ValueError(f"No baseline is stored under the name {baseline_name!r}")
+    compared = baseline.compare_aggregates(warehouse, StoredStar(warehouse))
+    return _section("Aggregates against their baseline", compared[compared.baseline == baseline_name], "unchanged")
+
+
+def expansion_section(warehouse: Warehouse, target_total: int) -> Section:
+    """The checks that accept or refuse an expansion."""
+    return _section("Expansion", validate_expansion(warehouse, target_total), "passed")
+
+
 def _section(title: str, report: DataFrame, passes_when: str) -> Section:
     judged = report.selectExpr("struct(*) AS line", f"{passes_when} AS passes").orderBy("line").collect()
     return Section(title, [row.line for row in judged], all(row.passes for row in judged))

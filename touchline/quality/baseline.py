@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 from touchline.frames import Tables, union_all
-from touchline.functions import exprs
+from touchline.functions import exprs, literal
 from touchline.functions.hashing import checksum
 from touchline.gold.refresh import control_totals
 from touchline.gold.star import Star
 from touchline.silver.entities import ENTITIES, Entity
 from touchline.silver.load import real_rows
 from touchline.storage.table import TableSpec
-from touchline.storage.warehouse import Warehouse
+from touchline.storage.warehouse import Warehouse, folder_name
 
 SILVER_BASELINE = TableSpec(
     "meta",
@@ -21,11 +21,13 @@ SILVER_BASELINE = TableSpec(
 AGGREGATE_BASELINE = TableSpec(
     "meta",
     "aggregate_baseline",
-    {"aggregate_name": "string", "measure": "string", "total": "decimal(28,2)"},
+    {"aggregate_name": "string", "measure": "string", "total": "decimal(28,2)", "baseline": "string"},
     key=("aggregate_name", "measure"),
+    partition_by=("baseline",),
 )
 
 EMPTY_CHECKSUM = "0"
+DEFAULT_NAME = "default"
 
 
 def fingerprints(silver: Tables) -> DataFrame:
@@ -63,14 +65,21 @@ def compare_silver(warehouse: Warehouse, silver: Tables) -> DataFrame:
     )
 
 
-def record_aggregates(warehouse: Warehouse, star: Star) -> None:
-    """Store the aggregates' control totals as the baseline."""
-    warehouse.table(AGGREGATE_BASELINE).overwrite(control_totals(star))
+def record_aggregates(warehouse: Warehouse, star: Star, name: str = DEFAULT_NAME) -> None:
+    """Store the aggregates' control totals as the baseline of this name."""
+    totals = control_totals(star).selectExpr("*", f"{literal(folder_name(name, 'baseline name'))} AS baseline")
+    warehouse.table(AGGREGATE_BASELINE).write(totals, replacing=[{"baseline": name}])
 
 
 def compare_aggregates(warehouse: Warehouse, star: Star) -> DataFrame:
-    """The aggregates' control totals beside the stored baseline."""
+    """The aggregates' control totals beside those of every stored ``baseline``. One cent is a change."""
     key = list(AGGREGATE_BASELINE.key)
-    baseline = warehouse.table(AGGREGATE_BASELINE).read().toDF(*key, "baseline_total")
-    compared = baseline.join(control_totals(star).toDF(*key, "current_total"), key, "full")
-    return compared.selectExpr("*", "baseline_total <=> current_total AS unchanged")
+    baselines = warehouse.table(AGGREGATE_BASELINE).read().withColumnRenamed("total", "baseline_total")
+    return baselines.join(control_totals(star).toDF(*key, "current_total"), key, "left").selectExpr(
+        "baseline",
+        *key,
+        "baseline_total",
+        "current_total",
+        "CAST(current_total - baseline_total AS DECIMAL(28, 2)) AS difference",
+        "baseline_total <=> current_total AS unchanged",
+    )

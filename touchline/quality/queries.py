@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.expansion.run import expand
-from touchline.plans.pipeline import load_scratch_warehouse
+from touchline.gold.derived import DerivedStar
+from touchline.gold.load import load_gold
+from touchline.gold.refresh import refresh_aggregates
+from touchline.gold.star import StoredStar
+from touchline.plans.pipeline import export_landing, load_scratch_warehouse, run_layers
 from touchline.quality import baseline, integrity, profiling, reconciliation
 from touchline.quality.latency import time_reports
 from touchline.silver.cleaning import clean_tables
@@ -60,8 +64,22 @@ def warehouse_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load silver and gold and check that the audit trail accounts for every row read and stored."""
-    return reconciliation.audit_balance(load_scratch_warehouse(spark, data_dir).warehouse)
+    """Load bronze, silver and gold and check that the audit trail accounts for every row read and stored."""
+    run = Warehouse.scratch(spark).start_run()
+    run_layers(run, ["bronze", "silver"], exports=export_landing(spark, data_dir))
+    load_gold(run)
+    return reconciliation.audit_balance(run.warehouse)
+
+
+def aggregate_baseline_compare(spark: SparkSession, data_dir: str, cutoff: int = BASELINE_DELIVERY) -> DataFrame:
+    """An expanded warehouse's control totals beside those from before the expansion and of earlier deliveries."""
+    run = load_scratch_warehouse(spark, data_dir)
+    warehouse, earlier = run.warehouse, clean_tables(delivered_until(raw_tables(spark, data_dir), cutoff))
+    refresh_aggregates(run)
+    baseline.record_aggregates(warehouse, StoredStar(warehouse), "before_expansion")
+    baseline.record_aggregates(warehouse, DerivedStar(earlier), "earlier")
+    expand(warehouse.start_run())
+    return baseline.compare_aggregates(warehouse, StoredStar(warehouse))
 
 
 def report_latency_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from touchline.frames import Tables, union_all
+from touchline.frames import Tables, report_frame, union_all
 from touchline.functions import exprs, sums
+from touchline.gold.model import DIMENSIONS, FACTS
 from touchline.quality.volumes import inventory
+from touchline.silver.load import EMPTY_SOURCE
 from touchline.storage.audit import OK
+from touchline.storage.scratch import materialize
 from touchline.storage.warehouse import Warehouse
 
 
@@ -39,15 +42,25 @@ def goal_disagreements(silver: Tables) -> DataFrame:
 def audit_balance(warehouse: Warehouse) -> DataFrame:
     """Each table's latest load in the audit trail, set against the rows that are stored.
 
-    It is ``balanced`` if it ended well, every row read was either discarded or loaded, and the table
-    holds the rows loaded: exactly those where a load replaces it, at least those where a load merges.
+    A load counts what it reads, discards and writes at separate points, and ``row_count`` comes from the files.
+    It is ``balanced`` if it ended well, every row read was either discarded or loaded, and the table holds
+    the rows loaded: exactly those where a load replaces it, at least those where a load merges. A gold table
+    with one row per silver row must also be as large as its source.
     """
     loaded = "coalesce(rows_inserted, 0) + coalesce(rows_updated, 0) + coalesce(rows_unchanged, 0)"
-    key = ["layer", "table_name"]
+    key, stored = ["layer", "table_name"], materialize(inventory(warehouse))
     latest = warehouse.audit.latest_steps().selectExpr(
         *key, "status", "rows_read", "coalesce(rows_discarded, 0) AS rows_discarded", f"{loaded} AS rows_loaded"
     )
-    balanced = f"""status = '{OK}'
+
+    copies = [*FACTS.values(), *(dimension for dimension in DIMENSIONS.values() if not dimension.distinct_of)]
+    lines = [(table.spec.layer, table.spec.name, table.source) for table in copies]
+    sources = report_frame(warehouse.spark, dict.fromkeys((*key, "source"), "string"), lines).join(
+        stored.where("layer = 'silver'").selectExpr("table_name AS source", "row_count AS source_rows"), "source"
+    )
+    balanced = f"""status IN ('{OK}', '{EMPTY_SOURCE}')
         AND rows_read <=> rows_discarded + rows_loaded
-        AND IF(layer IN ('bronze', 'aggregate'), row_count = rows_loaded, row_count >= rows_loaded)"""
-    return latest.join(inventory(warehouse), key).selectExpr("*", f"{balanced} AS balanced")
+        AND IF(layer IN ('bronze', 'aggregate'), row_count = rows_loaded, row_count >= rows_loaded)
+        AND row_count = coalesce(source_rows, row_count)"""
+    compared = latest.join(stored, key).join(sources, key, "left")
+    return compared.selectExpr(*latest.columns, "row_count", f"{balanced} AS balanced")

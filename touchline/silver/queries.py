@@ -8,7 +8,8 @@ from touchline.frames import report_frame
 from touchline.silver import cleaning, entities, ledger
 from touchline.silver.cleaning import known_parents
 from touchline.silver.entities import ENTITIES, Entity
-from touchline.silver.load import load_silver, load_table
+from touchline.silver.lineage import row_lineage
+from touchline.silver.load import load_silver, load_table, stored_silver
 from touchline.silver.replay import replay_orphans
 from touchline.sources.landing import BASELINE_DELIVERY, delivered_after, delivered_until, raw_tables
 from touchline.storage.warehouse import Warehouse
@@ -90,6 +91,13 @@ def silver_incremental_run(spark: SparkSession, data_dir: str, cutoff: int = BAS
     return report_frame(spark, {"run_no": "int", "table_name": "string", **dict.fromkeys(counts, "bigint")}, lines)
 
 
+def silver_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load silver and trace each of its rows to the delivery, file and raw row that it came from."""
+    raw, warehouse = raw_tables(spark, data_dir), Warehouse.scratch(spark)
+    load_silver(warehouse.start_run(), raw)
+    return row_lineage(raw, stored_silver(warehouse))
+
+
 def _fill_ledger(spark: SparkSession, data_dir: str, entries_of: Callable[[Entity, DataFrame], DataFrame]) -> Warehouse:
     """Inspect all raw tables side by side and write only the ledger, not silver itself."""
     raw, run = raw_tables(spark, data_dir), Warehouse.scratch(spark).start_run()
