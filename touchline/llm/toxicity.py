@@ -128,7 +128,8 @@ class _Words:
         coded = words.dictionary_encode()
         self.codes = coded.indices.to_numpy()
         self._distinct = pc.utf8_lower(pc.utf8_trim(coded.dictionary, _WORD_EDGES))
-        self.length = np.log1p(np.bincount(self.owners, minlength=len(texts)) / _TYPICAL_WORDS)
+        # It levels off below 1, so that no amount of harmless text can hide a toxic passage.
+        self.length = 1 - _TYPICAL_WORDS / (np.bincount(self.owners, minlength=len(texts)) + _TYPICAL_WORDS)
 
     def terms(self) -> Iterator[pa.Array]:
         """The different words themselves, then their stems of each length, which are null for a shorter word."""
