@@ -46,6 +46,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds.buffers()[1], pa.py_buffer(data)])
 
 
+def id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """The stretches of ``ids`` between consecutive offsets, each as a list."""
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs between ASCII white space of all texts, in order, and the number of each one's text."""
     parts = pc.ascii_split_whitespace(texts)

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import balanced, binary_array, flat_bytes, offsets_of
+from touchline.llm.arrays import balanced, binary_array, flat_bytes, id_lists, offsets_of
 from touchline.llm.documents import doc_id, text
 from touchline.llm.tokenization import BATCH_BYTES, TextEncoder
 from touchline.llm.workers import Batches, map_batches
@@ -182,22 +182,18 @@ def load_text_encoder(ranks_file: str, pattern: str = SPLIT_PATTERN) -> TextEnco
     def encode_words(words: list[str]) -> pa.ListArray:
         pieces = [[match[0].encode() for match in find_pieces(word)] for word in words]
         ids, offsets = codec.encode([piece for word in pieces for piece in word])
-        return _id_lists(ids, offsets[offsets_of([len(word) for word in pieces])])
+        return id_lists(ids, offsets[offsets_of([len(word) for word in pieces])])
 
     return TextEncoder(encode_words, b" \n" if pattern == SPLIT_PATTERN else b"", len(codec.tokens))
 
 
-def _id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
-
-
 def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, decode_back: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` of every row. ``decode_back`` adds ``decoded``, as :func:`decode` would give it."""
 
     def encode_batches(batches: Batches) -> Batches:
         for batch in balanced(batches, BATCH_BYTES):
             ids, offsets = load_text_encoder(ranks_file, pattern).encode(batch["text"])
-            columns = {"doc_id": batch["doc_id"], "ids": _id_lists(ids, offsets)}
+            columns = {"doc_id": batch["doc_id"], "ids": id_lists(ids, offsets)}
             if decode_back:
                 columns["decoded"] = load_codec(ranks_file).decode(ids, offsets)
             yield pa.record_batch(columns)

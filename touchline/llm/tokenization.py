@@ -7,7 +7,8 @@ and the ids of the texts are gathered from the ids of their words. The result is
 
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import batched, compress
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,16 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from touchline.llm.arrays import MEGABYTE, binary_array, even_slices, flat_bytes, offsets_of
+from touchline.llm.arrays import MEGABYTE, binary_array, even_slices, flat_bytes, id_lists, offsets_of
 
 BATCH_BYTES = 4 * MEGABYTE
 ID_LISTS = pa.list_(pa.int32())
 
-_CACHE_BYTES = 8 * MEGABYTE
+_CACHE_BYTES = 32 * MEGABYTE
+_CACHE_PARTS = 1000
 _CALL_BYTES = 32 << 10
+_WORDS_PER_INPUT = 100
+_DIVIDER = " ~"
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 _PROBE = "It's 12.5 o'clock,  said she.\nNo!\n\n  (Über 3\nél) -\n \t x y \n"
@@ -47,14 +51,14 @@ def safe_cuts(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> np.nd
 
 
 class TextEncoder:
-    """Encodes Arrow string arrays with ``encode_words``, remembering the most recent words up to a fixed size."""
+    """Encodes Arrow string arrays with ``encode_words``, remembering the words it has met up to a fixed size."""
 
     def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], separators: bytes, vocabulary_size: int):
         self.separators = separators
         self.vocabulary_size = vocabulary_size
         self._encode_words = encode_words
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], ID_LISTS)
+        self._words: list[pa.Array] = []
+        self._ids: list[pa.ListArray] = []
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text. The ids of a text are never put together."""
@@ -78,24 +82,26 @@ class TextEncoder:
         cuts = safe_cuts(data, offsets, self.separators)
         words = binary_array(data, cuts)
         coded = (words[first:last].dictionary_encode() for first, last in even_slices(cuts, 2 * BATCH_BYTES))
-        parts = ((self._ids_of(part.dictionary), part.indices.to_numpy()) for part in coded)
-        return np.searchsorted(cuts, offsets), parts
-
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        places = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        entries = np.full(len(distinct), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        unknown = distinct.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(unknown))
-
-        calls = (unknown[first:last] for first, last in even_slices(flat_bytes(unknown)[1], _CALL_BYTES))
-        learned = [self._encode_words(call.cast(pa.string()).to_pylist()) for call in calls]
-        by_recency = np.concatenate([entries, np.flatnonzero(places < 0)])
-        words = pa.concat_arrays([self._words, unknown]).take(by_recency)
-        ids = pa.concat_arrays([self._ids, *learned]).take(by_recency)
-        remembered = np.searchsorted(flat_bytes(words)[1][1:], _CACHE_BYTES)
-        self._words, self._ids = words[:remembered], ids[:remembered]
-        return ids[: len(distinct)]
+        return np.searchsorted(cuts, offsets), map(self._ids_of, coded)
+
+    def _ids_of(self, coded: pa.DictionaryArray) -> tuple[pa.ListArray, np.ndarray]:
+        """Id lists, and which of them belongs to each word. The words met so far are kept in the order they came."""
+        if sum(words.nbytes for words in self._words) > _CACHE_BYTES or len(self._words) > _CACHE_PARTS:
+            self._words, self._ids = [], []
+        places = pc.index_in(pa.chunked_array(self._words, pa.binary()), value_set=coded.dictionary)
+        known = pa.chunked_array(self._ids, ID_LISTS).filter(places.is_valid()).chunks
+        places = places.drop_null().to_numpy()
+        is_new = np.ones(len(coded.dictionary), bool)
+        is_new[places] = False
+
+        if len(new := coded.dictionary.filter(is_new)):
+            calls = (new[first:last] for first, last in even_slices(flat_bytes(new)[1], _CALL_BYTES))
+            known.append(pa.concat_arrays([self._encode_words(call.cast(pa.string()).to_pylist()) for call in calls]))
+            self._words.append(new)
+            self._ids.append(known[-1])
+        list_of = np.empty(len(is_new), np.int32)
+        list_of[np.concatenate([places, np.flatnonzero(is_new)])] = np.arange(len(is_new))
+        return pa.concat_arrays(known), list_of[coded.indices.to_numpy()]
 
 
 def _joined(parts: list[np.ndarray]) -> np.ndarray:
@@ -118,14 +124,32 @@ def load_encoder(path: str) -> TextEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_words(words: list[str]) -> pa.ListArray:
-        return pa.array([word.ids for word in tokenizer.encode_batch_fast(words, add_special_tokens=False)], ID_LISTS)
-
     separators = next((choice for choice in (b" \n", b" ") if _splits_at(tokenizer, choice)), b"")
+    encode_words = partial(_encode_together if separators else _encode_apart, tokenizer)
     return TextEncoder(encode_words, separators, tokenizer.get_vocab_size())
 
 
+def _encode_apart(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    return pa.array([text.ids for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], ID_LISTS)
+
+
+def _encode_together(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    """Like :func:`_encode_apart`, but the library's cost per input is shared by many words.
+
+    Words with a safe boundary at both ends are strung together, each followed by a divider of one token.
+    """
+    joins = np.array([word[0] == " " and not word[-1].isspace() and _DIVIDER[-1] not in word for word in words])
+    inputs = [_DIVIDER.join([*some, ""]) for some in batched(compress(words, joins), _WORDS_PER_INPUT)]
+    encoded = _encode_apart(tokenizer, [_DIVIDER, *inputs])
+    divider, ids = encoded[0].as_py(), encoded[1:].flatten().to_numpy()
+    ends = np.flatnonzero(np.isin(ids, divider))
+    if len(divider) != 1 or len(ends) != joins.sum():
+        return _encode_apart(tokenizer, words)
+    joined = id_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+    lists = pa.concat_arrays([joined, _encode_apart(tokenizer, list(compress(words, ~joins)))])
+    return lists.take(np.where(joins, np.cumsum(joins), len(joined) + np.cumsum(~joins)) - 1)
+
+
 def _splits_at(tokenizer: Tokenizer, separators: bytes) -> bool:
     """Whether the tokenizer's model is handed the same pieces for a sample text, cut or not."""
     added = tokenizer.get_added_tokens_decoder().values()
