@@ -74,6 +74,13 @@ def test_short_texts_are_not_compared(spark, references):
     assert (row.kept, row.nearest_lang, row.char_distance, row.word_distance) == (True, None, None, None)
 
 
+def test_a_language_without_a_reference_is_not_held_to_the_others(spark, references):
+    greek = prose(3, 300).translate(str.maketrans("aeiou", "αειου"))
+    rows = [(1, greek, "el"), (2, greek, "en"), (3, greek, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert [row.doc_id for row in drop_low_quality(docs, references).collect()] == [1]
+
+
 def test_odd_rows(odd):
     references = fit_references(odd)
     scores = score_quality(odd, references).collect()

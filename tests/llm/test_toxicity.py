@@ -56,7 +56,7 @@ def test_pairing_removes_false_positives_on_neutral_mentions(spark):
 
 def test_odd_rows_and_labels(spark, odd):
     # The insults are made up for the test.
-    rude = [(100 + number, f"{prose(number + 30, 20 * 2**number)} You IDIOT, you moron!") for number in range(12)]
+    rude = [(100 + number, f"{prose(number + 30, 20 * 2**number)} IDIOT, moron!") for number in range(12)]
     docs = odd.unionByName(frame(spark, [*rude, (200, prose(20, 9000) + " «Idiots», morons…" * 9)]))
     marks = [*((name, 1) for name, _ in rude), *((name, 0) for name, _ in odd_documents())]
     marks += [(100, 0), (3, None), (999, 1)]

@@ -5,7 +5,8 @@ most common words, and which. Each is compared with the language's reference by
 from 0 (equal) to 1 (disjoint). Markup, shouting, tables and keyword lists lie far from every language.
 
 Words are the runs between ASCII white space. A null or empty text has none and fails the base rules. Every row
-is judged by its text alone, so repeated rows get the same verdict and a null or wrong ``lang`` does no harm.
+is judged on its own, so repeated rows get the same verdict. It is compared with the nearest of all references,
+so a null or wrong ``lang`` does no harm; only a language that has no reference is left to the base rules.
 """
 
 import sys
@@ -17,7 +18,7 @@ from functools import cache, cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import MEGABYTE, balanced, flat_bytes, owners_of, split_words
@@ -104,9 +105,8 @@ def fit_references(
         for batch in balanced(batches, MEGABYTE):
             yield from _tallies(_Profile(batch["text"]), batch["lang"], rules)
 
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
     schema = "lang string, kind string, item string, n bigint"
-    tallies = map_batches(docs.select(lang.alias("lang"), text()), tally, schema)
+    tallies = map_batches(docs.select(_lang(docs), text()), tally, schema)
     with staged(tallies.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))) as counts:
         languages = counts.where(f"kind = 'total' AND item = 'documents' AND n >= {min_documents}").select("lang")
         if languages.count() > max_languages:
@@ -132,14 +132,14 @@ def score_quality(
     ``word_chars`` counts the code points in words, ``n_dup_lines`` the lines with a word that equal an earlier
     line, and ``n_repeat_words`` the words in 3-word windows that occur twice. The distances are those to the
     nearest reference, ``nearest_lang``; they are null, and reject nothing, below their minimum length or
-    without references. ``kept`` says that the base rules and both distance limits hold.
+    without a reference for the row's language. ``kept`` says that the base rules and both limits hold.
     """
 
     def score(batches: Batches) -> Batches:
         for batch in balanced(batches, MEGABYTE):
-            yield pa.record_batch({"doc_id": batch["doc_id"], **_judge(batch["text"], references, rules)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], **_judge(batch, references, rules)})
 
-    return map_batches(docs.select(doc_id(), text()), score, f"doc_id bigint, {_SCORES}")
+    return map_batches(docs.select(doc_id(), _lang(docs), text()), score, f"doc_id bigint, {_SCORES}")
 
 
 def drop_low_quality(
@@ -147,11 +147,16 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that :func:`score_quality` keeps, with all their columns."""
 
-    def verdicts(texts: pa.Array) -> pa.Array:
-        batches = balanced([pa.record_batch({"text": texts})], MEGABYTE)
-        return pa.array(np.concatenate([_judge(batch["text"], references, rules)["kept"] for batch in batches]))
+    def verdicts(langs: pa.Array, texts: pa.Array) -> pa.Array:
+        batches = balanced([pa.record_batch({"lang": langs, "text": texts})], MEGABYTE)
+        return pa.array(np.concatenate([_judge(batch, references, rules)["kept"] for batch in batches]))
 
-    return docs.where(column_function(docs.sparkSession, verdicts, "boolean")(text()))
+    return docs.where(column_function(docs.sparkSession, verdicts, "boolean")(_lang(docs), text()))
+
+
+def _lang(docs: DataFrame) -> Column:
+    """The language of a document, empty if it is null or the table has none."""
+    return (F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")).alias("lang")
 
 
 @cache
@@ -264,17 +269,18 @@ def _reference(lang: str, counts: dict[str, dict[str, int]], common_words: int)
 
 
 def _judge(
-    texts: pa.Array, references: Sequence[LanguageReference], rules: QualityRules
+    batch: pa.RecordBatch, references: Sequence[LanguageReference], rules: QualityRules
 ) -> dict[str, np.ndarray | pa.Array]:
-    profile = _Profile(texts)
+    profile, langs = _Profile(batch["text"]), pa.array([reference.lang for reference in references], pa.string())
     nearest, by_chars, by_words = _nearest_references(profile, references)
-    few_chars = (nearest < 0) | (profile.n_chars < rules.min_chars_to_compare)
-    few_words = (nearest < 0) | (profile.n_words < rules.min_words_to_compare)
+    comparable = pc.or_(pc.equal(batch["lang"], ""), pc.is_in(batch["lang"], value_set=langs))
+    no_reference = (nearest < 0) | ~comparable.to_numpy(zero_copy_only=False)
+    few_chars = no_reference | (profile.n_chars < rules.min_chars_to_compare)
+    few_words = no_reference | (profile.n_words < rules.min_words_to_compare)
     word_bins = max((len(reference.word_shares) for reference in references), default=1)
     chars_fit = few_chars | (by_chars <= _widened(rules.max_char_distance, len(CHARACTER_CLASSES), profile.n_chars))
     words_fit = few_words | (by_words <= _widened(rules.max_word_distance, word_bins, profile.n_words))
     base_failed = profile.fails(rules)
-    langs = pa.array([reference.lang for reference in references], pa.string())
     return {
         "n_words": profile.n_words,
         "word_chars": profile.word_chars,

@@ -41,7 +41,7 @@ class Training:
     """How a model is fitted.
 
     It learns from at most ``max_rows`` labelled rows, chosen by a hash of their ids, and from the ``max_terms``
-    terms that point most clearly to a toxic label; the two bound what reaches the driver. ``pairing`` weighs
+    terms that point most clearly to a toxic label; the two bound what is collected. ``pairing`` weighs
     the penalty on counterfactual pairs, and 0 turns it off.
     """
 
