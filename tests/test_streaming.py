@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from functools import cache
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -83,6 +84,23 @@ def test_silver_and_its_ledger(spark, warehouse, parents, dirty_sql, deliver, cr
     assert rows_of(ledger.rejected_rows(warehouse), "table_name", "row_id", "rule_id", "failed_column") == expected
 
 
+def test_a_batch_leaves_the_files_of_earlier_batches_alone(spark, warehouse, parents, dirty, dirty_sql, tmp_path):
+    rows, inbox = pq.read_table(f"{dirty}/raw_appearances.parquet"), tmp_path / "raw_appearances.parquet"
+    winners = [row_id for name, _, row_id, *_ in dirty_sql.rows("silver_row_lineage") if name == "appearances"]
+    valid = rows.filter(pc.field("row_id").isin(winners))
+    sent_again = valid[-1:].set_column(0, "row_id", [[2**50]])
+    inbox.mkdir()
+
+    table, files = warehouse.table(APPEARANCES.spec), []
+    for number, batch in enumerate([valid[:500], valid[500:], sent_again]):
+        pq.write_table(batch, inbox / f"{number}.parquet")
+        stream = raw_stream(spark, str(tmp_path), "appearances")
+        maintain_silver(warehouse, APPEARANCES, stream, parents).awaitTermination()
+        files.append(set(table.read().inputFiles()))
+    assert files[0] < files[1] & files[2] and len(files[1] - files[2]) == 1
+    assert table.row_count() == len(valid)
+
+
 @pytest.mark.parametrize(
     ("live", "crash_after", "expected"),
     [(SLOT_COUNTS, "slot_counts", "slot_counts"), (CLUB_POINTS, "counted_games", "club_results")],

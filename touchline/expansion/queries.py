@@ -17,7 +17,6 @@ from touchline.silver.cleaning import clean_tables, known_parents
 from touchline.silver.entities import ENTITIES
 from touchline.silver.load import stored_silver
 from touchline.sources.landing import raw_tables
-from touchline.storage.warehouse import Warehouse
 from touchline.threads import run_together
 
 

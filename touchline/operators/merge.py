@@ -20,6 +20,7 @@ from touchline.functions import exprs, struct_of
 from touchline.storage.audit import Counts
 from touchline.storage.scratch import staged
 from touchline.storage.table import WHOLE_TABLE, Manifest, Partition, Table, TableSpec
+from touchline.threads import run_together
 
 INSERTED, UPDATED, UNCHANGED, DELETED = "inserted", "updated", "unchanged", "deleted"
 
@@ -169,9 +170,13 @@ def apply_changes(
         replaced = changes.where("_file IS NOT NULL").selectExpr(*(f"after.{column}" for column in key))
         to_write.append(changes.where(f"action = '{UPDATED}'").selectExpr("after.*"))
         to_write.append(table.scan(outdated).join(replaced, key, "left_anti"))
-        base = table.without_files(base, outdated)
     if to_write:
-        table.write(_by_key_range(union_all(to_write), table.spec), notes=notes, base=base)
+        remaining, parts = run_together(
+            table.spark,
+            lambda: table.without_files(base, outdated) if outdated else base,
+            lambda: table.prepare(_by_key_range(union_all(to_write), table.spec)),
+        )
+        table.publish(remaining, parts, notes=notes)
     return merged
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from touchline.frames import empty_frame, union_all
 from touchline.functions import literal
 from touchline.silver.entities import BAD_NUMBER, ORPHAN, REPEAT
-from touchline.storage.table import TableSpec
+from touchline.storage.table import Part, TableSpec
 from touchline.storage.warehouse import Run, Warehouse
 
 LEDGER = TableSpec(
@@ -45,14 +45,23 @@ def summary_entries(repairs: DataFrame) -> DataFrame:
 
 def record(run: Run, table_name: str, entries: DataFrame) -> None:
     """Add a table's entries under the run's id. Doing so again in the same run replaces them."""
-    ledger = run.table(LEDGER)
+    publish(run, table_name, prepare(run, table_name, entries))
+
+
+def prepare(run: Run, table_name: str, entries: DataFrame) -> list[Part]:
+    """The first half of :func:`record`: write the entries where no reader looks yet."""
     stamped = entries.selectExpr(
         "*",
         f"{literal(run.run_id)} AS run_id",
         f"{literal(table_name)} AS table_name",
         "current_timestamp() AS recorded_at",
     )
-    parts = ledger.prepare(union_all([stamped, empty_frame(run.spark, LEDGER.columns)]))
+    return run.table(LEDGER).prepare(union_all([stamped, empty_frame(run.spark, LEDGER.columns)]))
+
+
+def publish(run: Run, table_name: str, parts: list[Part]) -> None:
+    """The second half: make them visible."""
+    ledger = run.table(LEDGER)
     with _publishing:
         ledger.publish(ledger.manifest(), parts, replacing=[{"run_id": run.run_id, "table_name": table_name}])
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from touchline.frames import Tables, report_frame, union_all
 from touchline.operators.merge import IF_DIFFERENT, INSERTED, UNCHANGED, UPDATED, upsert
@@ -11,8 +11,9 @@ from touchline.silver import cleaning, ledger
 from touchline.silver.entities import BAD_NUMBER, ENTITIES, LOAD_STAGES, ORPHAN, REAL, REPEAT, Entity
 from touchline.storage.audit import OK
 from touchline.storage.scratch import staged
+from touchline.storage.table import Part
 from touchline.storage.warehouse import Run, Warehouse
-from touchline.threads import map_together
+from touchline.threads import map_together, run_together
 
 EMPTY_SOURCE = "BRONCE_VACIO"
 
@@ -66,23 +67,32 @@ def load_table(run: Run, entity: Entity, raw: DataFrame, parents: Tables, update
     whether a version that comes still later may win.
     """
     with run.step("silver", entity.name) as counts, staged(cleaning.inspect(entity, raw, parents)) as inspected:
-        read, rejected, repeats, unreadable, cleared = cleaning.totals(entity, inspected).first()
-        counts.rows_read, counts.rows_transformed = read, read - rejected
-        if not read:
-            counts.status = EMPTY_SOURCE
+        if inspected.isEmpty():
+            counts.status, counts.rows_read, counts.rows_transformed = EMPTY_SOURCE, 0, 0
             return TableLoad(entity.name, EMPTY_SOURCE)
 
         winners = cleaning.latest_valid(entity, inspected, parents, is_staged=True)
-        merged = upsert(run.table(entity.spec), winners, keep=ORIGIN_MARKS, update_when=update_when)
-        repairs = report_frame(
+        merged, (totals, entries) = run_together(
             run.spark,
-            {"rule_id": "string", "affected": "bigint"},
-            [(REPEAT, repeats), (BAD_NUMBER, unreadable), (ORPHAN, cleared)],
+            lambda: upsert(run.table(entity.spec), winners, keep=ORIGIN_MARKS, update_when=update_when),
+            lambda: _account(run, entity, inspected),
         )
-        entries = union_all([cleaning.rejected(entity, inspected), ledger.summary_entries(repairs)])
-        ledger.record(run, entity.name, entries)
+        ledger.publish(run, entity.name, entries)
 
-        counts.rows_discarded = rejected + repeats
+        counts.rows_read, counts.rows_transformed = totals.read, totals.read - totals.rejected
+        counts.rows_discarded = totals.rejected + totals.repeats
         merged.report_to(counts)
         new, matched = merged.count(INSERTED), merged.count(UPDATED, UNCHANGED)
-        return TableLoad(entity.name, OK, read, rejected, repeats, new, matched)
+        return TableLoad(entity.name, OK, totals.read, totals.rejected, totals.repeats, new, matched)
+
+
+def _account(run: Run, entity: Entity, inspected: DataFrame) -> tuple[Row, list[Part]]:
+    """Count the rows, apart from the merge so that a lost one shows, and prepare their ledger entries."""
+    totals = cleaning.totals(entity, inspected).first()
+    repairs = report_frame(
+        run.spark,
+        {"rule_id": "string", "affected": "bigint"},
+        [(REPEAT, totals.repeats), (BAD_NUMBER, totals.unreadable), (ORPHAN, totals.cleared)],
+    )
+    entries = union_all([cleaning.rejected(entity, inspected), ledger.summary_entries(repairs)])
+    return totals, ledger.prepare(run, entity.name, entries)
