@@ -54,7 +54,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_suffixes:
 
     A character that a span cuts through goes whole. A document that loses all its text is dropped.
     """
-    cut = column_function(docs.sparkSession, _kept_text, "string")
+    # Marked as it is, the function is not run a second time for the filter on its result.
+    cut = column_function(docs.sparkSession, _kept_text, "string").asNondeterministic()
     rows = docs.select(whole_row(), identity()).join(_spans(docs, min_bytes, bucket_suffixes), "document", "left")
     touched = F.when(F.col("spans").isNotNull(), F.col("row.text").cast("string"))
     return (

@@ -7,8 +7,9 @@ from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.udf import UserDefinedFunction
 
 import touchline
 from touchline.storage.folder import Folder
@@ -23,7 +24,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
-def column_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def column_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> UserDefinedFunction:
     """An Arrow UDF for a function of this package."""
     _ship_package(spark)
     return F.arrow_udf(lambda *columns: function(*columns), result_type)
