@@ -22,8 +22,11 @@ def text() -> Column:
 
 
 def identity() -> Column:
-    """A join key, ``document``, that also tells apart different texts under a null or repeated id."""
-    return F.struct(doc_id(), F.xxhash64(text()).alias("text_hash")).alias("document")
+    """A join key, ``document``, that also tells apart different texts under a null or repeated id.
+
+    It has the nullable type that it would be read back with, so that a join can use an existing partitioning.
+    """
+    return F.struct(doc_id(), F.xxhash64(text()).alias("text_hash")).cast(IDENTITY).alias("document")
 
 
 def whole_row() -> Column:
