@@ -62,6 +62,21 @@ def test_sentencepiece_models():
     assert encoded(load_encoder(path), texts) == SentencePieceProcessor(model_file=path).encode(texts)
 
 
+def test_sentencepiece_gets_long_texts_in_parts(monkeypatch):
+    path, texts, sizes = vocabulary_file("piece_bpe_32k.model"), [prose(2, 5000), *fuzzed_texts()], []
+    expected, encode = SentencePieceProcessor(model_file=path).encode(texts), SentencePieceProcessor.encode
+
+    def measured(pieces: SentencePieceProcessor, text: str) -> list[int]:
+        sizes.append(len(text))
+        return encode(pieces, text)
+
+    monkeypatch.setattr(SentencePieceProcessor, "encode", measured)
+    monkeypatch.setattr(tokenization, "_CALL_BYTES", 3)
+    load_encoder.cache_clear()
+    assert encoded(load_encoder(path), texts[:1]) == expected[:1] and max(sizes) < 100
+    assert encoded(load_encoder(path), texts) == expected
+
+
 def test_batches_are_balanced_by_bytes():
     texts = ["x" * 36] * 25 + ["y" * 5000] + [""] * 40
     arriving = [pa.record_batch({"text": texts[start : start + 7]}) for start in range(0, len(texts), 7)]

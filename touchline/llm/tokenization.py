@@ -6,6 +6,7 @@ and the ids of the texts are gathered from the ids of their words. The result is
 """
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from itertools import batched, compress
@@ -28,6 +29,8 @@ _WORDS_PER_INPUT = 100
 _DIVIDER = " ~"
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
+_WORD_GAP = re.compile(r"(?<=\w) (?=\w)")
+_SPACE_MARK = "▁"
 _PROBE = "It's 12.5 o'clock,  said she.\nNo!\n\n  (Über 3\nél) -\n \t x y \n"
 
 
@@ -113,11 +116,12 @@ def load_encoder(path: str) -> TextEncoder:
     """The encoder for a ``tokenizers`` file or a SentencePiece ``.model``, loaded once per worker.
 
     It adds no special tokens and neither truncates nor pads. Texts stay uncut if the tokenizer has no
-    safe boundaries; SentencePiece, which marks the start of its input, has none.
+    safe boundaries. SentencePiece marks the start of its input, so it gets long texts in parts, not word by word.
     """
     if path.endswith(".model"):
         pieces = SentencePieceProcessor(model_file=path)
-        return TextEncoder(lambda texts: pa.array(pieces.encode(texts, num_threads=1), ID_LISTS), b"", len(pieces))
+        encode_texts = partial(_encode_in_parts if _restores_gaps(pieces) else _encode_pieces, pieces)
+        return TextEncoder(encode_texts, b"", len(pieces))
 
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -129,6 +133,30 @@ def load_encoder(path: str) -> TextEncoder:
     return TextEncoder(encode_words, separators, tokenizer.get_vocab_size())
 
 
+def _encode_pieces(pieces: SentencePieceProcessor, texts: list[str]) -> pa.ListArray:
+    return pa.array(pieces.encode(texts, num_threads=1), ID_LISTS)
+
+
+def _encode_in_parts(pieces: SentencePieceProcessor, texts: list[str]) -> pa.ListArray:
+    """Like :func:`_encode_pieces`, but a long text is cut at single spaces, for which the start marks stand in."""
+
+    def part_ids(text: str) -> Iterator[np.ndarray]:
+        start = 0
+        while gap := _WORD_GAP.search(text, start + _CALL_BYTES):
+            yield np.array(pieces.encode(text[start : gap.start()]), np.int32)
+            start = gap.end()
+        yield np.array(pieces.encode(text[start:]), np.int32)
+
+    return pa.array([_joined(list(part_ids(text))) for text in texts], ID_LISTS)
+
+
+def _restores_gaps(pieces: SentencePieceProcessor) -> bool:
+    """Whether no piece reaches into the next word, and the model starts every input as if after a space."""
+    if any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces.id_to_piece(list(range(len(pieces))))):
+        return False
+    return pieces.encode(_PROBE) == [piece for part in _WORD_GAP.split(_PROBE) for piece in pieces.encode(part)]
+
+
 def _encode_apart(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
     return pa.array([text.ids for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], ID_LISTS)
 
