@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import assert_other_columns_kept, frame, in_order, odd_documents, prose, stored_documents
 from touchline.llm import queries
 from touchline.llm.components import component_roots
-from touchline.llm.popcount_grid import embed, link_fingerprints
+from touchline.llm.popcount_grid import covering_grids, embed, link_fingerprints
 from touchline.llm.simhash import drop_near_duplicates, fingerprints_of, group_near_duplicates
 
 
@@ -36,8 +37,23 @@ def test_the_embedding_bounds_the_hamming_distance_from_below():
     assert (manhattan <= np.bitwise_count(pairs[0] ^ pairs[1])).all()
 
 
-@pytest.mark.parametrize("max_distance, grids, block_size", [(4, None, 40), (4, 2, 8192), (4, 5, 100), (7, None, 8192)])
-def test_the_grid_join_loses_no_link(spark, max_distance, grids, block_size):
+@pytest.mark.parametrize("max_distance", range(7))
+def test_points_within_the_range_share_a_cell(max_distance):
+    coordinates = [0b11 << shift for shift in range(0, 64, 2)]
+    differences = np.fromiter(map(sum, combinations(coordinates, max_distance)), np.uint64)
+    for grid in covering_grids(max_distance):
+        differences = differences[differences & grid != 0]
+    assert len(differences) == 0
+
+
+def test_unrelated_points_seldom_share_a_cell():
+    points = embed(np.random.default_rng(2).integers(0, 2**64, 100_000, dtype=np.uint64))
+    sizes = np.concatenate([np.unique(points & grid, return_counts=True)[1] for grid in covering_grids(4)])
+    assert sizes.sum() == 31 * len(points) and (sizes * (sizes - 1)).sum() < len(points) ** 2 / 250_000
+
+
+@pytest.mark.parametrize("max_distance, block_size", [(4, 40), (4, 8192), (2, 100), (7, 8192)])
+def test_the_grid_join_loses_no_link(spark, max_distance, block_size):
     rng = random.Random(max_distance)
 
     def flipped(bits: int, count: int) -> int:
@@ -49,7 +65,7 @@ def test_the_grid_join_loses_no_link(spark, max_distance, grids, block_size):
     bits = np.array(list({*seeds, *partners, *crowd}), np.uint64)
     signed = bits.view(np.int64).tolist()
 
-    links = link_fingerprints(spark.createDataFrame(pa.table({"fingerprint": signed})), max_distance, grids, block_size)
+    links = link_fingerprints(spark.createDataFrame(pa.table({"fingerprint": signed})), max_distance, block_size)
     expected = brute_force.smallest_linked(signed, bits, max_distance)
     assert dict(component_roots(links).collect()) == {node: root for node, root in expected.items() if node != root}
 

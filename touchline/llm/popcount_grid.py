@@ -3,11 +3,10 @@
 A fingerprint is embedded as the number of set bits in each of its 32 segments. A flipped bit moves one
 count by one, so the Manhattan distance of two embeddings is a lower bound of the Hamming distance.
 
-The coordinates are dealt to several grids with cells of width one. If two points are at most ``d`` apart,
-they are at most ``radius = d // grids`` apart in one of the grids, and there both reach the cell of their
-coordinate-wise maximum in ``radius`` upward steps between them. So each point visits the cells up to
-``radius`` steps above its own, and points that meet are tested: first by the Manhattan distance over all
-coordinates, then by their bits. No close pair is missed.
+The range join lays overlapping grids, with cells of width one, over about half of the coordinates each. Points
+at most ``d`` apart differ in at most ``d`` coordinates, and the grids are chosen so that one of them leaves out
+all of those. So every pair within the Manhattan range meets in some cell, while two unrelated points seldom do.
+Points that meet are tested: first by the Manhattan distance over all coordinates, then by their bits.
 """
 
 from collections.abc import Iterator
@@ -15,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.llm.arrays import starts_run
 from touchline.llm.components import LINKS, DisjointSets, stars
@@ -29,6 +29,9 @@ _SHIFTS = np.arange(0, 64, SEGMENT_BITS, dtype=np.uint64)
 _SEGMENT = np.uint64((1 << SEGMENT_BITS) - 1)
 _ONE = np.uint64(1)
 _ROWS_AT_ONCE = 1 << 17
+_SAMPLED_PER_BLOCK = 64
+# The number of grids doubles with each step of distance that one set of them covers.
+_WIDEST_COVER = 4
 
 
 def embed(fingerprints: np.ndarray) -> np.ndarray:
@@ -43,56 +46,62 @@ def embed(fingerprints: np.ndarray) -> np.ndarray:
     return points
 
 
-def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int, grids: int | None = None, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def covering_grids(max_distance: int) -> np.ndarray:
+    """Each grid's coordinates, as a mask over an embedding. Any ``max_distance`` of them are left out by some grid.
+
+    Coordinates and grids are labelled with vectors of ``d + 1`` bits, and a grid has the coordinates whose label
+    is not orthogonal to its own. Any ``d`` labels are orthogonal to some vector other than zero (Pagh, CoveringLSH).
+    For a long distance the coordinates are first dealt to several parts, one of which has at most its share of it.
+    """
+    parts = max_distance // (_WIDEST_COVER + 1) + 1
+    # Highest first: where there are fewer coordinates than labels, these still give every grid a fair share.
+    labels = np.arange(1, 2 << max_distance // parts)[::-1]
+    masks = []
+    for part in range(parts):
+        coordinates = _SEGMENT << _SHIFTS[part::parts]
+        included = np.bitwise_count(labels[:, None] & np.resize(labels, len(coordinates))) % 2
+        masks.append(included @ coordinates)
+    return np.unique(np.concatenate(masks))
+
+
+def link_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Stored links that connect exactly those values of ``fingerprint`` which a chain of close pairs connects.
 
-    The values should be distinct and stored. By default there are just enough ``grids`` for a radius of one;
-    fewer have smaller cells, and so far fewer comparisons, but more visits per point. A cell with more than
-    ``block_size`` visitors is hashed into blocks, and each pair of blocks is a tile of work of its own. A
-    tile returns a spanning forest, never all its close pairs.
+    The values should be distinct and stored. A crowded cell is hashed into blocks of about ``block_size`` points,
+    and each pair of blocks is a tile of work of its own, so all of a cell's points meet however it is split.
+    A tile returns a spanning forest, never all its close pairs.
     """
-    grids = grids or max_distance // 2 + 1
-    radius = max_distance // grids
 
-    def visit(batches: Batches) -> Batches:
+    def locate(batches: Batches) -> Batches:
         for batch in batches:
-            for grid in range(grids):
-                yield from _visits(batch["fingerprint"].to_numpy(), grid, _SHIFTS[grid::grids], radius)
+            points = embed(batch["fingerprint"].to_numpy().view(np.uint64))
+            yield pa.record_batch({"fingerprint": batch["fingerprint"], "point": points.view(np.int64)})
 
     def link(batches: Batches) -> Batches:
         for tiles in _whole_tiles(batches):
-            yield _link_tiles(tiles, radius, max_distance)
+            yield _link_tiles(tiles, max_distance)
+
+    grids = map(F.lit, covering_grids(max_distance).view(np.int64).tolist())
+    cells = F.array(*(F.xxhash64(grid, F.col("point").bitwiseAND(grid)) for grid in grids))
 
-    schema = "grid tinyint, cell bigint, steps tinyint, fingerprint bigint"
-    visits = map_batches(fingerprints.select("fingerprint"), visit, schema)
-    sizes = visits.groupBy("grid", "cell").count().where(f"count > {block_size}")
-    crowded = materialize(sizes.selectExpr("grid", "cell", f"ceil(count / {block_size}) AS blocks"))
+    def placed(rows: DataFrame) -> DataFrame:
+        points = map_batches(rows.select("fingerprint"), locate, "fingerprint bigint, point bigint")
+        return points.select("fingerprint", F.explode(cells).alias("cell"))
+
+    # Nearly all cells are tiny, and counting them would cost more than the join. The estimate only splits the work.
+    stride = max(block_size // _SAMPLED_PER_BLOCK, 1)
+    sample = placed(fingerprints.where(f"pmod(hash(fingerprint), {stride}) = 0"))
+    sizes = sample.groupBy("cell").agg(F.expr(f"ceil(count(*) * {stride} / {block_size}) AS blocks"))
     tiled = (
-        visits.join(crowded, ["grid", "cell"], "left")
+        placed(fingerprints)
+        .join(materialize(sizes.where("blocks > 1")), "cell", "left")
         .fillna({"blocks": 1})
         .selectExpr("*", "pmod(xxhash64(fingerprint), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr("xxhash64(grid, cell, least(own, other), greatest(own, other)) AS tile", "steps", "fingerprint")
+        .selectExpr("xxhash64(cell, least(own, other), greatest(own, other)) AS tile", "fingerprint")
     )
     return materialize(map_batches(tiled.repartition("tile").sortWithinPartitions("tile"), link, LINKS))
 
 
-def _visits(fingerprints: np.ndarray, grid: int, shifts: np.ndarray, radius: int) -> Batches:
-    """Each point in its own cell of the grid over these coordinates, and in those up to ``radius`` steps above."""
-
-    def climb(cells: np.ndarray, visitors: np.ndarray, steps: int, first_axis: int) -> Batches:
-        columns = {"grid": np.full(len(cells), grid, np.int8), "cell": cells.view(np.int64)}
-        yield pa.record_batch({**columns, "steps": np.full(len(cells), steps, np.int8), "fingerprint": visitors})
-        for axis in range(first_axis, len(shifts) if steps < radius else 0):
-            unary = cells >> shifts[axis] & _SEGMENT
-            below_top = unary != _SEGMENT
-            above = cells | unary + _ONE << shifts[axis]
-            yield from climb(above[below_top], visitors[below_top], steps + 1, axis)
-
-    return climb(embed(fingerprints.view(np.uint64)) & np.sum(_SEGMENT << shifts), fingerprints, 0, 0)
-
-
 def _whole_tiles(batches: Batches) -> Batches:
     """Rows sorted by tile, in larger batches that end where a tile ends."""
     pending = []
@@ -108,14 +117,10 @@ def _whole_tiles(batches: Batches) -> Batches:
         yield pa.concat_batches(pending)
 
 
-def _link_tiles(rows: pa.RecordBatch, radius: int, max_distance: int) -> pa.RecordBatch:
-    places = np.cumsum(starts_run(rows["tile"].to_numpy())) * (radius + 1) + rows["steps"].to_numpy()
-    order = np.argsort(places, kind="stable")
-    places, fingerprints = places[order], rows["fingerprint"].to_numpy()[order]
-    # A row meets the later rows of its tile whose steps, with its own, stay within the radius.
-    ends = np.searchsorted(places, places + radius - 2 * (places % (radius + 1)), side="right")
-
-    sets, pending, found = DisjointSets(len(order)), [np.empty((2, 0), np.int64)], 0
+def _link_tiles(rows: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
+    tiles, fingerprints = rows["tile"].to_numpy(), rows["fingerprint"].to_numpy()
+    ends = np.searchsorted(tiles, tiles, side="right")
+    sets, pending, found = DisjointSets(len(rows)), [np.empty((2, 0), np.int64)], 0
     for pairs in _close_pairs(fingerprints.view(np.uint64), ends, max_distance):
         pending.append(pairs[:, sets.roots[pairs[0]] != sets.roots[pairs[1]]])
         found += pending[-1].shape[1]
@@ -123,7 +128,7 @@ def _link_tiles(rows: pa.RecordBatch, radius: int, max_distance: int) -> pa.Reco
             sets.unite(*np.hstack(pending))
             pending, found = pending[:1], 0
     sets.unite(*np.hstack(pending))
-    linked = np.flatnonzero(sets.roots != np.arange(len(order)))
+    linked = np.flatnonzero(sets.roots != np.arange(len(rows)))
     return stars(fingerprints[linked], fingerprints[sets.roots[linked]])
 
 

@@ -53,15 +53,14 @@ def fingerprints_of(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.n
 
 
 def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, grids: int | None = None
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id in its group, for every row.
 
     Fingerprints are close if at most ``max_distance`` bits differ. Rows with a null or repeated id are grouped
-    by their texts like any other; ``component_id`` is null only if no row of the group has an id. ``grids``
-    tunes the search (see :mod:`touchline.llm.popcount_grid`) and never changes the result.
+    by their texts like any other; ``component_id`` is null only if no row of the group has an id.
     """
-    rows, classes = _fingerprint_classes(docs, shingle_words, max_distance, grids)
+    rows, classes = _fingerprint_classes(docs, shingle_words, max_distance)
     names = classes.groupBy("root").agg(F.min("first.document.doc_id").alias("component_id"))
     named = salted_look_up(classes.select("fingerprint", "root"), names, "root", spread_by="fingerprint")
     labelled = salted_look_up(rows, named, "fingerprint", spread_by="document")
@@ -69,18 +68,16 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, grids: int | None = None
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the smallest id, a null id coming last."""
-    _, classes = _fingerprint_classes(docs, shingle_words, max_distance, grids)
+    _, classes = _fingerprint_classes(docs, shingle_words, max_distance)
     staying = classes.groupBy("root").agg(F.min("first").alias("first")).select("first.document")
     rows = first_per_key(docs.select(whole_row(), identity()), "document")
     return rows.join(staying, "document", "left_semi").select("row.*")
 
 
-def _fingerprint_classes(
-    docs: DataFrame, shingle_words: int, max_distance: int, grids: int | None
-) -> tuple[DataFrame, DataFrame]:
+def _fingerprint_classes(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """The fingerprint of every row; and each different one with its ``first`` document and its group's ``root``.
 
     Copies share a fingerprint, so however many there are, they enter the search as one point.
@@ -95,6 +92,6 @@ def _fingerprint_classes(
     rows = materialize(map_batches(docs.select(identity(), text()), fingerprint, schema))
     first = F.expr("min(struct(document.doc_id IS NULL AS unnamed, document)) AS first")
     distinct = materialize(rows.groupBy("fingerprint").agg(first))
-    roots = component_roots(link_fingerprints(distinct, max_distance, grids)).withColumnRenamed("node", "fingerprint")
+    roots = component_roots(link_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     classes = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     return rows, materialize(classes)
