@@ -21,11 +21,20 @@ GPL_HEADER = """/*
 int main() { return 0; }
 """
 BSD_TEXT = re.sub(r" (\d\.) ", r"\n\n\1 ", dict(TEMPLATES)["BSD-3-Clause"])
+MOZILLA_HEADER = """# The contents of this file are subject to the Mozilla Public License
+# Version 1.1 (the "License"); you may not use this file except in
+# compliance with the License.
+"""
+LIBRARY_HEADER = GPL_HEADER.replace("program", "library").replace("GNU", "GNU Library")
 FILES = {
     "LICENSE": (f"Copyright (c) 2020 Example Owner\n\n{dict(TEMPLATES)['MIT']}", "MIT", None),
     "main.py": ("print(1)", "MIT", ""),
     "src/deep/er/util.py": (None, "MIT", ""),
     "src/copied.c": (GPL_HEADER, "GPL-2.0", None),
+    "src/early.c": (GPL_HEADER.replace("version 2", "version 1"), "GPL-1.0-or-later", None),
+    "src/linked.c": (LIBRARY_HEADER, "LGPL-2.0", None),
+    "src/browser.py": (MOZILLA_HEADER, "MPL-1.1", None),
+    "bundle/LICENSE": (f"{dict(TEMPLATES)['BSD-3-Clause']}\n\nBundled:\n\n{GPL_HEADER}", "BSD-3-Clause", None),
     "src/license.py": ("def check_license(): pass", "MIT", ""),
     "lib/COPYING.txt": (f"Copyright 2019 Example Owner. All rights reserved.\n\n{BSD_TEXT}", "BSD-3-Clause", None),
     "/lib//a/./b.py": ("", "BSD-3-Clause", "lib"),
@@ -53,6 +62,12 @@ def test_own_licences_win_and_others_come_from_the_nearest_ancestor(scanned):
     assert found == {path: tuple(expected) for path, (_, *expected) in FILES.items()}
 
 
+def test_a_bundled_licence_is_listed_beside_the_main_one(scanned):
+    matched = dict(scanned.select("path", "matched_licenses").collect())
+    assert {"BSD-3-Clause", "GPL-2.0"} <= set(matched["bundle/LICENSE"])
+    assert matched["LICENSE"] == ["MIT"] and matched["main.py"] == []
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(scanned):
     def terms(text: str) -> Counter:
         words = re.findall(r"[a-z]+|\d+(?:\.\d+)?", re.sub(r"(?<=\d)\.0\b", "", text.lower()))

@@ -6,16 +6,26 @@ RESERVED = "LicenseRef-All-Rights-Reserved"
 _NAMES = {
     "MIT": ("MIT License",),
     "ISC": ("ISC License",),
+    "0BSD": ("Zero-Clause BSD License",),
+    "Zlib": ("zlib License",),
+    "PSF-2.0": ("Python Software Foundation License Version 2",),
+    "Artistic-1.0": ("Artistic License",),
+    "Artistic-2.0": ("Artistic License 2.0",),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License"),
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
     "GPL-1.0-or-later": ("GNU General Public License", "GNU GPL"),
     "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2", "GPLv2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3", "GPLv3"),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3",),
     "AGPL-3.0": ("GNU Affero General Public License, version 3",),
+    "GFDL-1.2": ("GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License, Version 1.3",),
+    "MPL-1.1": ("Mozilla Public License, version 1.1",),
     "MPL-2.0": ("Mozilla Public License, version 2.0",),
+    "EPL-1.0": ("Eclipse Public License 1.0",),
     "EPL-2.0": ("Eclipse Public License 2.0",),
     "BSL-1.0": ("Boost Software License, Version 1.0",),
     "Unlicense": ("Unlicense",),
@@ -39,6 +49,10 @@ _STATEMENTS = (
 _GNU = """This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General
 Public License as published by the Free Software Foundation, either version {} of the License, or (at your option)
 any later version."""
+_GFDL = """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+Documentation License, Version {} or any later version published by the Free Software Foundation;"""
+_ANY_PURPOSE = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
+is hereby granted"""
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
 that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
 this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
@@ -49,27 +63,58 @@ _CLAUSES = {
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
 Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:""",
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
-is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "0BSD": _ANY_PURPOSE,
+    "ISC": f"{_ANY_PURPOSE}, provided that the above copyright notice and this permission notice appear in all copies.",
+    "Zlib": """Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:""",
+    "PSF-2.0": """This LICENSE AGREEMENT is between the Python Software Foundation ("PSF"), and the Individual or
+Organization ("Licensee") accessing and otherwise using this software ("Python") in source or binary form and its
+associated documentation.""",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
 except in compliance with the License. You may obtain a copy of the License at""",
     "BSD-2-Clause": _BSD,
     "BSD-3-Clause": f"""{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be
 used to endorse or promote products derived from this software without specific prior written permission.""",
+    "GPL-1.0-or-later": _GNU.format("program", "", "1"),
     "GPL-2.0": _GNU.format("program", "", "2"),
     "GPL-3.0": _GNU.format("program", "", "3"),
+    "LGPL-2.0": _GNU.format("library", "Library ", "2"),
     "LGPL-2.1": _GNU.format("library", "Lesser ", "2.1"),
     "LGPL-3.0": _GNU.format("library", "Lesser ", "3"),
     "AGPL-3.0": _GNU.format("program", "Affero ", "3"),
+    "GFDL-1.2": _GFDL.format("1.2"),
+    "GFDL-1.3": _GFDL.format("1.3"),
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+you may not use this file except in compliance with the License. You may obtain a copy of the License at""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     RESERVED: "All rights reserved.",
 }
 
+# What follows the grant in the short licences, whose files are compared whole.
+_BSD_ENDING = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_ENDINGS = {
+    "MIT": """The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
+IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN
+ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+DEALINGS IN THE SOFTWARE.""",
+    "BSD-2-Clause": _BSD_ENDING,
+    "BSD-3-Clause": _BSD_ENDING,
+}
+
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *((key, statement.format(name)) for key, names in _NAMES.items() for name in names for statement in _STATEMENTS),
     *((key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
+    *((key, f"{_CLAUSES[key]} {ending}") for key, ending in _ENDINGS.items()),
     *_CLAUSES.items(),
 )
 

@@ -41,6 +41,8 @@ def scan_licenses(
 
     * ``own_license`` and its ``similarity``: the best match in the file itself, or null. A grant goes before
       "all rights reserved", a longer match before a shorter one, and a tie to the name that sorts last.
+    * ``matched_licenses``: every licence that is the best match of some passage of the file, in name order. It shows
+      those of bundled works too, and those that the text only names.
     * ``license``: the own one, or else that of the directory ``inherited_from``, or else null. Several licence
       files in one directory are joined with ``AND``. One that matches nothing gives ``NOASSERTION``, so its
       directory does not fall back on a more generous ancestor.
@@ -55,8 +57,11 @@ def scan_licenses(
         salted_look_up(passages.select("serial", _passage_key()), matches, "passage_key", spread_by="serial")
         .where("license IS NOT NULL")
         .groupBy("serial")
-        .agg(F.expr(f"max(struct(license <> '{RESERVED}', evidence, license, similarity)) AS best"))
-        .selectExpr("serial", "best.license AS own_license", "best.similarity")
+        .agg(
+            F.expr(f"max(struct(license <> '{RESERVED}', evidence, license, similarity)) AS best"),
+            F.expr("sort_array(collect_set(license)) AS matched_licenses"),
+        )
+        .selectExpr("serial", "best.license AS own_license", "best.similarity", "matched_licenses")
     )
     judged = materialize(scanned.drop("passages").join(own, "serial", "left"))
     return salted_look_up(judged, _directory_licenses(judged), "directory", spread_by="serial").selectExpr(
@@ -64,6 +69,7 @@ def scan_licenses(
         "path",
         "own_license",
         "similarity",
+        "coalesce(matched_licenses, array()) AS matched_licenses",
         "coalesce(own_license, inherited) AS license",
         "IF(own_license IS NULL, ancestor, NULL) AS inherited_from",
     )
