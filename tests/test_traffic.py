@@ -9,6 +9,7 @@ from tests.support import rows_of
 from touchline.gold.model import DIM_REFEREE
 from touchline.operators.merge import upsert
 from touchline.quality.history import changes_between, snapshot
+from touchline.storage.table import TableSpec
 
 
 @contextmanager
@@ -37,3 +38,19 @@ def test_states_are_compared_without_reading_the_files_that_they_share(spark, wa
         report = rows_of(changes_between(warehouse, states).where("row_count > 0").drop("layer", "table_name"))
     assert report == [(0, 50_000, 0, 0, 50_000), (1, 10, 0, 0, 50_010), (2, 2, 3, 0, 50_012)]
     assert moved.rows < 100
+
+
+def things_in(warehouse):
+    return warehouse.table(TableSpec("test", "things", {"id": "bigint", "value": "string"}, ("id",)))
+
+
+def things(spark, *span: int, value: str = "old"):
+    return spark.range(*span).selectExpr("id", f"concat('{value} ', id) AS value")
+
+
+def test_a_bulk_table_takes_less_than_half_the_space_of_plain_parquet(spark, warehouse, tmp_path):
+    table, rows = things_in(warehouse), things(spark, 100_000)
+    table.overwrite(rows)
+    rows.write.parquet(str(tmp_path / "plain"))
+    assert table.data.size() < sum(file.stat().st_size for file in (tmp_path / "plain").iterdir()) / 2
+    assert table.read().exceptAll(rows).isEmpty() and table.row_count() == 100_000

@@ -22,7 +22,8 @@ def row_lineage(raw: Tables, silver: Tables) -> DataFrame:
 
 def _table_lineage(entity: Entity, raw: DataFrame, silver: Tables) -> DataFrame:
     versions = cleaning.judge(entity, cleaning.read_cells(entity, raw, carry=["load_no", "source_file"]), silver)
-    held = silver(entity.name).selectExpr(*entity.key, "row_id AS held_row_id")
+    # There are about as many held rows as versions, however small their files: too many to broadcast.
+    held = silver(entity.name).selectExpr(*entity.key, "row_id AS held_row_id").hint("merge")
     history = {
         "row_id": "max(held_row_id)",
         "load_no": "max(load_no) FILTER (WHERE row_id = held_row_id)",
