@@ -5,10 +5,13 @@ from contextlib import contextmanager
 from types import SimpleNamespace
 from uuid import uuid4
 
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
+from touchline.expansion.validation import validate_expansion
 from touchline.gold.model import DIM_REFEREE
 from touchline.operators.merge import upsert
+from touchline.quality.baseline import record_silver
 from touchline.quality.history import changes_between, snapshot
+from touchline.silver.load import stored_silver
 from touchline.storage.table import TableSpec
 
 
@@ -54,3 +57,11 @@ def test_a_bulk_table_takes_less_than_half_the_space_of_plain_parquet(spark, war
     rows.write.parquet(str(tmp_path / "plain"))
     assert table.data.size() < sum(file.stat().st_size for file in (tmp_path / "plain").iterdir()) / 2
     assert table.read().exceptAll(rows).isEmpty() and table.row_count() == 100_000
+
+
+def test_the_rows_of_sound_matches_are_not_joined_to_them_for_acceptance(loaded, copy_of):
+    warehouse = copy_of(loaded)
+    record_silver(warehouse, stored_silver(warehouse))
+    checks = validate_expansion(warehouse, 0)
+    assert "game_id_found" not in plan_of(checks) and "match_key_found" not in plan_of(checks)
+    assert [check.passed for check in checks.collect()] == [True] * 25

@@ -31,7 +31,7 @@ def validate_expansion(warehouse: Warehouse, target_total: int) -> DataFrame:
     sizes = origin_counts(warehouse).selectExpr("table_name", "total_rows AS rows_checked", "synthetic_rows")
     silver = sizes.where(sizes.table_name.isin(*ENTITIES))
     changed = baseline.compare_silver(warehouse, stored_silver(warehouse)).where("NOT unchanged")
-    by_row = union_all(failing_rows(warehouse, spec, checks) for spec, checks in _row_checks())
+    by_row = union_all(_failures(warehouse, spec, checks) for spec, checks in _row_checks())
     results = [
         by_row.where("check_name IS NULL").join(sizes.drop("rows_checked"), "table_name"),
         silver.join(changed.selectExpr("table_name", "1L AS changed").distinct(), "table_name", "left").selectExpr(
@@ -47,6 +47,16 @@ def validate_expansion(warehouse: Warehouse, target_total: int) -> DataFrame:
     return union_all(results).selectExpr("check_kind", *sizes.columns, "failures", "failures = 0 AS passed")
 
 
+def _failures(warehouse: Warehouse, spec: TableSpec, checks: list[RowCheck]) -> DataFrame:
+    """Check each match that a table names once. Its rows go to their matches, to be counted, only if one fails."""
+    for column in [check.subject for check in checks if check.kind == "isolation"]:
+        on_match = [check for check in checks if check.lookup and check.lookup.column == column]
+        lines = failing_rows(warehouse, spec, on_match, distinct_by=[column, *synthetic_mark(spec)]).collect()
+        if not any(line.failures for line in lines):
+            checks = [RowCheck(check.kind, check.subject, "false") if check in on_match else check for check in checks]
+    return failing_rows(warehouse, spec, checks)
+
+
 def _row_checks() -> Iterator[tuple[TableSpec, list[RowCheck]]]:
     for entity in DATED_ENTITIES:
         checks = [RowCheck("marks", "origin", f"{BAD_ORIGIN} OR {NO_BATCH}"), *orphan_checks(entity)]
