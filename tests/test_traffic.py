@@ -5,9 +5,10 @@ from contextlib import contextmanager
 from types import SimpleNamespace
 from uuid import uuid4
 
-from tests.support import plan_of, rows_of
+from tests.support import MANY_SMALL_TASKS, NO_BROADCASTS, plan_of, rows_of, settings
 from touchline.expansion.validation import validate_expansion
 from touchline.gold.model import DIM_REFEREE
+from touchline.operators.lookup import look_up, look_up_strided
 from touchline.operators.merge import upsert
 from touchline.quality.baseline import record_silver
 from touchline.quality.history import changes_between, snapshot
@@ -65,3 +66,15 @@ def test_the_rows_of_sound_matches_are_not_joined_to_them_for_acceptance(loaded,
     checks = validate_expansion(warehouse, 0)
     assert "game_id_found" not in plan_of(checks) and "match_key_found" not in plan_of(checks)
     assert [check.passed for check in checks.collect()] == [True] * 25
+
+
+def test_a_strided_lookup_gives_the_same_rows_for_any_stride_and_the_right_one_halves_the_shuffle(spark):
+    rows = spark.range(40_000).selectExpr("nullif(id DIV 80 + id % 8 * 500, 7) AS k", "sha(STRING(id DIV 8)) AS text")
+    table = spark.range(0, 4000, 3).selectExpr("id AS k", "nullif(id % 5, 0) AS value")
+    with settings(spark, NO_BROADCASTS | MANY_SMALL_TASKS):
+        with shuffled(spark) as plain:
+            expected = rows_of(look_up(rows, table, ["k"]))
+        with shuffled(spark) as strided:
+            assert rows_of(look_up_strided(rows, table, "k", first=0, stride=500)) == expected
+    assert strided.size < plain.size / 2
+    assert rows_of(look_up_strided(rows, table, "k", first=1234, stride=7)) == expected
