@@ -5,13 +5,18 @@ from contextlib import contextmanager
 from types import SimpleNamespace
 from uuid import uuid4
 
+import pytest
+
 from tests.support import MANY_SMALL_TASKS, NO_BROADCASTS, plan_of, rows_of, settings
+from touchline.expansion import clones
+from touchline.expansion.plan import make_plan, rank_base_games
 from touchline.expansion.validation import validate_expansion
 from touchline.gold.model import DIM_REFEREE
 from touchline.operators.lookup import look_up, look_up_strided
 from touchline.operators.merge import upsert
 from touchline.quality.baseline import record_silver
 from touchline.quality.history import changes_between, snapshot
+from touchline.silver.entities import ENTITIES
 from touchline.silver.load import stored_silver
 from touchline.storage.table import TableSpec
 
@@ -78,3 +83,18 @@ def test_a_strided_lookup_gives_the_same_rows_for_any_stride_and_the_right_one_h
             assert rows_of(look_up_strided(rows, table, "k", first=0, stride=500)) == expected
     assert strided.size < plain.size / 2
     assert rows_of(look_up_strided(rows, table, "k", first=1234, stride=7)) == expected
+
+
+@pytest.fixture(scope="module")
+def planned(loaded):
+    silver, sizes = stored_silver(loaded), {name: loaded.table(ENTITIES[name].spec).row_count() for name in ENTITIES}
+    base = rank_base_games(silver("game_events"))
+    return silver, sizes, base, make_plan(sizes, base)
+
+
+def test_only_the_line_ups_that_the_quota_reaches_are_sorted(spark, planned):
+    silver, sizes, base, plan = planned
+    with shuffled(spark) as moved:
+        cloned = clones.clone_appearances(silver("appearances"), silver("games"), base, plan).count()
+    assert cloned == plan.appearance_quota
+    assert moved.rows < sizes["appearances"] / 2
