@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import MANY_SMALL_TASKS, NO_BROADCASTS, plan_of, rows_of, settings
 from touchline.expansion import clones
@@ -98,3 +99,14 @@ def test_only_the_line_ups_that_the_quota_reaches_are_sorted(spark, planned):
         cloned = clones.clone_appearances(silver("appearances"), silver("games"), base, plan).count()
     assert cloned == plan.appearance_quota
     assert moved.rows < sizes["appearances"] / 2
+
+
+def test_events_are_shuffled_once_to_be_cloned_and_large_games_give_the_same_clones(spark, planned, monkeypatch):
+    silver, sizes, base, plan = planned
+    with settings(spark, NO_BROADCASTS), shuffled(spark) as moved:
+        cloned = rows_of(clones.clone_events(silver("game_events"), silver("games"), base, plan))
+    assert moved.rows < 1.5 * sizes["game_events"]
+
+    monkeypatch.setattr(clones, "_CLONES_PER_TASK", 20_000)
+    large = base.withColumn("events", F.lit(20_000))
+    assert rows_of(clones.clone_events(silver("game_events"), silver("games"), large, plan)) == cloned
