@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import MANY_SMALL_TASKS, NO_BROADCASTS, plan_of, rows_of, settings
 from touchline.expansion import clones
 from touchline.expansion.plan import make_plan, rank_base_games
+from touchline.expansion.run import count_clashes
 from touchline.expansion.validation import validate_expansion
 from touchline.gold.model import DIM_REFEREE
 from touchline.operators.lookup import look_up, look_up_strided
@@ -110,3 +111,11 @@ def test_events_are_shuffled_once_to_be_cloned_and_large_games_give_the_same_clo
     monkeypatch.setattr(clones, "_CLONES_PER_TASK", 20_000)
     large = base.withColumn("events", F.lit(20_000))
     assert rows_of(clones.clone_events(silver("game_events"), silver("games"), large, plan)) == cloned
+
+
+def test_clashes_are_found_without_shuffling_keys_that_cannot_clash(spark):
+    new, around = things(spark, 10_000, 90_000), things(spark, 10_000).union(things(spark, 90_000, 99_000))
+    with shuffled(spark) as moved:
+        assert count_clashes(new, around, ["id"]) == 0
+        assert count_clashes(new, around.union(things(spark, 20_000, 20_003)), ["id"]) == 3
+    assert moved.rows < 200
