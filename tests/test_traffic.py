@@ -15,7 +15,7 @@ from touchline.expansion.run import count_clashes
 from touchline.expansion.validation import validate_expansion
 from touchline.gold.model import DIM_REFEREE
 from touchline.operators.lookup import look_up, look_up_strided
-from touchline.operators.merge import upsert
+from touchline.operators.merge import INSERTED, UPDATED, upsert
 from touchline.quality.baseline import record_silver
 from touchline.quality.history import changes_between, snapshot
 from touchline.silver.entities import ENTITIES
@@ -119,3 +119,15 @@ def test_clashes_are_found_without_shuffling_keys_that_cannot_clash(spark):
         assert count_clashes(new, around, ["id"]) == 0
         assert count_clashes(new, around.union(things(spark, 20_000, 20_003)), ["id"]) == 3
     assert moved.rows < 200
+
+
+def test_a_few_corrections_shuffle_no_other_row_and_do_not_make_it_new(spark, warehouse):
+    table = things_in(warehouse)
+    upsert(table, things(spark, 300_000))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}), shuffled(spark) as moved:
+        merged = upsert(table, things(spark, 0, 310_000, 10_000, value="new"))
+    assert (merged.count(INSERTED), merged.count(UPDATED)) == (1, 30)
+    assert moved.rows < 1000
+    assert sum(part.rows for part in table.manifest().parts if part.since > 1) == 31
+    right = "count_if(value = concat(IF(id % 10000 = 0, 'new ', 'old '), id))"
+    assert rows_of(table.read(), "count(*)", "count(DISTINCT id)", right) == [(300_001,) * 3]

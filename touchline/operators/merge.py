@@ -4,6 +4,7 @@ A merge has two halves. :func:`found_changes` compares arriving rows with the st
 keys, and :func:`apply_changes` publishes the difference. New keys are appended, only the files that hold a
 replaced row are written again, and a merge that changes nothing writes nothing. Files are written by ranges
 of the key, so neighbouring keys share a file and the search skips the files outside a delivery's range.
+The other rows of a rewritten file are carried over as they lie, without a shuffle while the replaced keys are few.
 """
 
 from collections import Counter
@@ -19,7 +20,7 @@ from touchline.frames import cast_to, union_all
 from touchline.functions import exprs, struct_of
 from touchline.storage.audit import Counts
 from touchline.storage.scratch import staged
-from touchline.storage.table import WHOLE_TABLE, Manifest, Partition, Table, TableSpec
+from touchline.storage.table import WHOLE_TABLE, Manifest, Part, Partition, Table, TableSpec
 from touchline.threads import run_together
 
 INSERTED, UPDATED, UNCHANGED, DELETED = "inserted", "updated", "unchanged", "deleted"
@@ -27,6 +28,8 @@ INSERTED, UPDATED, UNCHANGED, DELETED = "inserted", "updated", "unchanged", "del
 IF_DIFFERENT = "NOT (after <=> before)"
 NEVER = "false"
 SMALL_PART_ROWS = 1_000_000
+SMALL_TABLE_ROWS = 200_000
+"""Up to this size, shuffling a table costs less than the jobs that would avoid it."""
 
 
 def if_changed(columns: Sequence[str]) -> str:
@@ -123,8 +126,7 @@ def found_changes(
         WHEN {update_when} THEN '{UPDATED}'
         ELSE '{UNCHANGED}'
     END"""
-    with staged(cast_to(rows, columns)) as arriving:
-        stored = table.scan(files_holding(table, arriving, base, within), with_file=True)
+    with _counterparts(table, cast_to(rows, columns), base, within) as (arriving, stored):
         compared = (
             arriving.join(stored.selectExpr(*key, f"{struct_of(columns)} AS before", "_file"), key, "left")
             .selectExpr("before", f"{struct_of(f'{values[name]} AS {name}' for name in columns)} AS after", "_file")
@@ -135,10 +137,20 @@ def found_changes(
                 *(f"IF(action = '{UNCHANGED}', NULL, {name}) AS {name}" for name in ("before", "after", "_file")),
             )
         )
-        with staged(compared) as changes:
+        with staged(compared, dense=True) as changes:
             yield changes
 
 
+@contextmanager
+def _counterparts(
+    table: Table, rows: DataFrame, base: Manifest, within: Sequence[Partition]
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The arriving rows, and stored rows with their ``_file`` that include all those of the same keys."""
+    key = list(table.spec.key)
+    with staged(rows) as arriving, staged(_held_keys(table, arriving, base, within)) as held:
+        yield arriving, table.scan(_files_of(held), with_file=True).join(held.select(*key), key, "left_semi")
+
+
 def files_holding(
     table: Table, keys: DataFrame, base: Manifest, within: Sequence[Partition] = WHOLE_TABLE
 ) -> list[str]:
@@ -146,10 +158,18 @@ def files_holding(
 
     If ``keys`` is stored and small, Spark broadcasts it and the table's history is not shuffled.
     """
+    return _files_of(_held_keys(table, keys, base, within))
+
+
+def _held_keys(table: Table, keys: DataFrame, base: Manifest, within: Sequence[Partition]) -> DataFrame:
     key = list(table.spec.key)
     lowest, highest = keys.selectExpr(f"min({key[0]})", f"max({key[0]})").first()
     stored = table.read_parts([part for part in base.parts if part.lies_in(within)], with_file=True)
     held = stored.where(F.col(key[0]).between(lowest, highest)).join(keys.select(*key), key, "left_semi")
+    return held.select(*key, "_file")
+
+
+def _files_of(held: DataFrame) -> list[str]:
     return [file for (file,) in held.select("_file").distinct().collect()]
 
 
@@ -163,23 +183,44 @@ def apply_changes(
     """Publish changes that were found against ``base``."""
     merged, key = _tally(changes, table.spec.partition_by), list(table.spec.key)
     outdated = sorted({file for tally in merged.tallies for file in tally.outdated_files})
+    replaced = changes.where("_file IS NOT NULL").selectExpr(*(f"after.{column}" for column in key))
+    stored_rows = sum(part.rows for part in base.parts)
+    carries = bool(outdated) and stored_rows > max(SMALL_TABLE_ROWS, 2 * merged.count(UPDATED, DELETED))
     to_write = []
     if merged.count(INSERTED):
         to_write.append(on_insert(changes.where(f"action = '{INSERTED}'").selectExpr("after.*")))
     if outdated:
-        replaced = changes.where("_file IS NOT NULL").selectExpr(*(f"after.{column}" for column in key))
         to_write.append(changes.where(f"action = '{UPDATED}'").selectExpr("after.*"))
-        to_write.append(table.scan(outdated).join(replaced, key, "left_anti"))
+    if outdated and not carries:
+        to_write.append(table.scan(outdated).join(_join_side(replaced, stored_rows), key, "left_anti"))
     if to_write:
-        remaining, parts = run_together(
+        remaining, parts, carried = run_together(
             table.spark,
             lambda: table.without_files(base, outdated) if outdated else base,
             lambda: table.prepare(_by_key_range(union_all(to_write), table.spec)),
+            lambda: _carry_over(table, base, outdated, replaced) if carries else [],
         )
-        table.publish(remaining, parts, notes=notes)
+        table.publish(remaining, [*parts, *carried], notes=notes)
     return merged
 
 
+def _carry_over(table: Table, base: Manifest, files: Sequence[str], replaced: DataFrame) -> list[Part]:
+    """Write these files again without the replaced keys. Their rows count as no newer than the newest of them was.
+
+    The keys are staged on their own, so that Spark knows their size before it would shuffle the files.
+    """
+    with staged(replaced) as keys:
+        parts = table.prepare(_sorted(table.scan(files).join(keys, list(table.spec.key), "left_anti"), table.spec))
+    folders = {file.rpartition("/")[0] for file in files}
+    sources = [part for part in base.parts if part.folder in folders]
+    return [replace(part, since=max(old.since for old in sources if old.partition == part.partition)) for part in parts]
+
+
+def _join_side(rows: DataFrame, count: int) -> DataFrame:
+    """Keep many rows from being broadcast only because their files are densely packed."""
+    return rows if count <= SMALL_TABLE_ROWS else rows.hint("merge")
+
+
 def compact(table: Table, small_below: int = SMALL_PART_ROWS) -> int:
     """Join the small parts that many small merges leave in a partition; return how many were rewritten."""
     base = table.manifest()
@@ -194,8 +235,11 @@ def compact(table: Table, small_below: int = SMALL_PART_ROWS) -> int:
 
 def _by_key_range(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Give each task one range of one or two partitions, so that it writes few and well-filled files."""
-    order = [*spec.partition_by, *spec.key]
-    return cast_to(rows, spec.columns).repartitionByRange(*order).sortWithinPartitions(*order)
+    return _sorted(cast_to(rows, spec.columns).repartitionByRange(*spec.partition_by, *spec.key), spec)
+
+
+def _sorted(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return cast_to(rows, spec.columns).sortWithinPartitions(*spec.partition_by, *spec.key)
 
 
 def _tally(changes: DataFrame, partition_by: Sequence[str]) -> Merged:

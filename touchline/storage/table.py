@@ -49,7 +49,8 @@ class TableSpec:
 class Part:
     """The rows that one write put into one partition, visible ``since`` a version of the table.
 
-    Once a merge has replaced some of its files, ``files`` names those that remain.
+    Once a merge has replaced some of its files, ``files`` names those that remain. Rows that a merge only
+    carried over into new files keep their earlier ``since``.
     """
 
     folder: str
@@ -201,7 +202,7 @@ class Table:
         if self.manifest().version != base.version:
             raise FileExistsError(f"{self.manifests.path}/{_manifest_name(version)} was written by another job")
         kept = [part for part in base.parts if not part.lies_in(replacing)]
-        added = [replace(part, since=version) for part in parts]
+        added = [replace(part, since=part.since or version) for part in parts]
         manifest = Manifest(version, [*kept, *added], {**base.notes, **(notes or {})}, time.time())
         self.manifests.create_text(_manifest_name(version), json.dumps(asdict(manifest)))
 
