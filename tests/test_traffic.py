@@ -15,7 +15,7 @@ from touchline.expansion.run import count_clashes
 from touchline.expansion.validation import validate_expansion
 from touchline.gold.model import DIM_REFEREE
 from touchline.operators.lookup import look_up, look_up_strided
-from touchline.operators.merge import INSERTED, UPDATED, upsert
+from touchline.operators.merge import INSERTED, UNCHANGED, UPDATED, upsert
 from touchline.quality.baseline import record_silver
 from touchline.quality.history import changes_between, snapshot
 from touchline.silver.entities import ENTITIES
@@ -131,3 +131,12 @@ def test_a_few_corrections_shuffle_no_other_row_and_do_not_make_it_new(spark, wa
     assert sum(part.rows for part in table.manifest().parts if part.since > 1) == 31
     right = "count_if(value = concat(IF(id % 10000 = 0, 'new ', 'old '), id))"
     assert rows_of(table.read(), "count(*)", "count(DISTINCT id)", right) == [(300_001,) * 3]
+
+
+def test_a_table_that_is_sent_again_is_compared_in_one_shuffle_of_each_side(spark, warehouse):
+    table = things_in(warehouse)
+    upsert(table, things(spark, 300_000))
+    with settings(spark, NO_BROADCASTS), shuffled(spark) as moved:
+        merged = upsert(table, things(spark, 300_000).repartition("id"), expected_rows=300_000)
+    assert merged.count(UNCHANGED) == 300_000
+    assert moved.rows < 601_000

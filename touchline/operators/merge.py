@@ -83,17 +83,19 @@ def upsert(
     on_insert: Callable[[DataFrame], DataFrame] = _as_is,
     within: Sequence[Partition] = WHOLE_TABLE,
     notes: Mapping[str, Any] | None = None,
+    expected_rows: int = 0,
 ) -> Merged:
     """Merge rows, unique by the table's key, all at once or not at all. Stored rows with other keys stay.
 
     An updated row keeps its stored value in the ``keep`` columns. ``on_insert`` completes the new
     rows, for instance with surrogate keys. If the rows' keys can only be stored ``within`` some
-    partitions, the others are not read. ``notes`` are published together with any change.
+    partitions, the others are not read. ``notes`` are published together with any change. ``expected_rows`` is
+    about how many rows arrive; it only decides whether a search for their files is worth its cost.
     """
     base = table.manifest()
     if not any(part.lies_in(within) for part in base.parts):
         return insert(table, _by_key_range(on_insert(rows), table.spec), base, notes)
-    with found_changes(table, rows, base, keep, update_when, delete_when, within) as changes:
+    with found_changes(table, rows, base, keep, update_when, delete_when, within, expected_rows) as changes:
         return apply_changes(table, changes, base, on_insert, notes)
 
 
@@ -113,6 +115,7 @@ def found_changes(
     update_when: str = IF_DIFFERENT,
     delete_when: str = NEVER,
     within: Sequence[Partition] = WHOLE_TABLE,
+    expected_rows: int = 0,
 ) -> Iterator[DataFrame]:
     """One staged row per arriving row: its ``action``, its partition, and the whole row ``before`` and ``after``.
 
@@ -126,7 +129,7 @@ def found_changes(
         WHEN {update_when} THEN '{UPDATED}'
         ELSE '{UNCHANGED}'
     END"""
-    with _counterparts(table, cast_to(rows, columns), base, within) as (arriving, stored):
+    with _counterparts(table, cast_to(rows, columns), base, within, expected_rows) as (arriving, stored):
         compared = (
             arriving.join(stored.selectExpr(*key, f"{struct_of(columns)} AS before", "_file"), key, "left")
             .selectExpr("before", f"{struct_of(f'{values[name]} AS {name}' for name in columns)} AS after", "_file")
@@ -143,10 +146,18 @@ def found_changes(
 
 @contextmanager
 def _counterparts(
-    table: Table, rows: DataFrame, base: Manifest, within: Sequence[Partition]
+    table: Table, rows: DataFrame, base: Manifest, within: Sequence[Partition], expected_rows: int
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The arriving rows, and stored rows with their ``_file`` that include all those of the same keys."""
-    key = list(table.spec.key)
+    """The arriving rows, and stored rows with their ``_file`` that include all those of the same keys.
+
+    A table that is small, or at most twice as large as what arrives, is compared whole. Nothing is staged then,
+    so rows that come partitioned by their key are not shuffled again.
+    """
+    key, parts = list(table.spec.key), [part for part in base.parts if part.lies_in(within)]
+    stored_rows = sum(part.rows for part in parts)
+    if stored_rows <= max(SMALL_TABLE_ROWS, 2 * expected_rows):
+        yield rows, _join_side(table.read_parts(parts, with_file=True), stored_rows)
+        return
     with staged(rows) as arriving, staged(_held_keys(table, arriving, base, within)) as held:
         yield arriving, table.scan(_files_of(held), with_file=True).join(held.select(*key), key, "left_semi")
 

@@ -70,15 +70,18 @@ def load_table(run: Run, entity: Entity, raw: DataFrame, parents: Tables, update
         run.step("silver", entity.name) as counts,
         staged(cleaning.inspect(entity, raw, parents), dense=True) as inspected,
     ):
-        if inspected.isEmpty():
+        # The rows are counted apart from the merge, so that a lost one shows.
+        totals = cleaning.totals(entity, inspected).first()
+        if not totals.read:
             counts.status, counts.rows_read, counts.rows_transformed = EMPTY_SOURCE, 0, 0
             return TableLoad(entity.name, EMPTY_SOURCE)
 
+        table = run.table(entity.spec)
         winners = cleaning.latest_valid(entity, inspected, parents, is_staged=True)
-        merged, (totals, entries) = run_together(
+        merged, entries = run_together(
             run.spark,
-            lambda: upsert(run.table(entity.spec), winners, keep=ORIGIN_MARKS, update_when=update_when),
-            lambda: _account(run, entity, inspected),
+            lambda: upsert(table, winners, keep=ORIGIN_MARKS, update_when=update_when, expected_rows=totals.read),
+            lambda: _account(run, entity, inspected, totals),
         )
         ledger.publish(run, entity.name, entries)
 
@@ -89,13 +92,12 @@ def load_table(run: Run, entity: Entity, raw: DataFrame, parents: Tables, update
         return TableLoad(entity.name, OK, totals.read, totals.rejected, totals.repeats, new, matched)
 
 
-def _account(run: Run, entity: Entity, inspected: DataFrame) -> tuple[Row, list[Part]]:
-    """Count the rows, apart from the merge so that a lost one shows, and prepare their ledger entries."""
-    totals = cleaning.totals(entity, inspected).first()
+def _account(run: Run, entity: Entity, inspected: DataFrame, totals: Row) -> list[Part]:
+    """Prepare the ledger entries for the rejected rows and the silent repairs."""
     repairs = report_frame(
         run.spark,
         {"rule_id": "string", "affected": "bigint"},
         [(REPEAT, totals.repeats), (BAD_NUMBER, totals.unreadable), (ORPHAN, totals.cleared)],
     )
     entries = union_all([cleaning.rejected(entity, inspected), ledger.summary_entries(repairs)])
-    return totals, ledger.prepare(run, entity.name, entries)
+    return ledger.prepare(run, entity.name, entries)
