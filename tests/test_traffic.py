@@ -1,5 +1,6 @@
 """How much data the loads shuffle and write. Rows that are built here are made up for the tests."""
 
+import gzip
 from collections.abc import Iterator
 from contextlib import contextmanager
 from types import SimpleNamespace
@@ -20,6 +21,8 @@ from touchline.quality.baseline import record_silver
 from touchline.quality.history import changes_between, snapshot
 from touchline.silver.entities import ENTITIES
 from touchline.silver.load import stored_silver
+from touchline.sources.csv_export import write_export
+from touchline.sources.landing import raw_tables
 from touchline.storage.table import TableSpec
 
 
@@ -140,3 +143,12 @@ def test_a_table_that_is_sent_again_is_compared_in_one_shuffle_of_each_side(spar
         merged = upsert(table, things(spark, 300_000).repartition("id"), expected_rows=300_000)
     assert merged.count(UNCHANGED) == 300_000
     assert moved.rows < 601_000
+
+
+def test_an_export_is_sorted_and_stored_in_a_fraction_of_its_text_size(spark, sample, tmp_path):
+    raw = raw_tables(spark, sample)("appearances")
+    with shuffled(spark) as moved:
+        write_export(raw, str(tmp_path / "export"), "appearances")
+    files = [file.read_bytes() for file in (tmp_path / "export").glob("part-*")]
+    text_size = sum(len(gzip.decompress(file)) for file in files)
+    assert sum(map(len, files)) < text_size / 3 and moved.size < text_size / 2
