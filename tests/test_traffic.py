@@ -3,7 +3,9 @@
 import gzip
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import pytest
@@ -21,7 +23,7 @@ from touchline.quality.baseline import record_silver
 from touchline.quality.history import changes_between, snapshot
 from touchline.silver.entities import ENTITIES
 from touchline.silver.load import stored_silver
-from touchline.sources.csv_export import write_export
+from touchline.sources.csv_export import read_export, write_export
 from touchline.sources.landing import raw_tables
 from touchline.storage.table import TableSpec
 
@@ -152,3 +154,10 @@ def test_an_export_is_sorted_and_stored_in_a_fraction_of_its_text_size(spark, sa
     files = [file.read_bytes() for file in (tmp_path / "export").glob("part-*")]
     text_size = sum(len(gzip.decompress(file)) for file in files)
     assert sum(map(len, files)) < text_size / 3 and moved.size < text_size / 2
+
+
+def test_the_lines_of_an_export_are_staged_densely(spark, tmp_path):
+    size = (tmp_path / "clubs.csv").write_text("club_id,name\n" + "".join(f"{n},United\n" for n in range(100_000)))
+    export = read_export(spark, str(tmp_path / "clubs.csv"), "clubs")
+    assert export.rows_read == 100_000
+    assert sum(Path(urlparse(file).path).stat().st_size for file in export.rows.inputFiles()) < size / 5
