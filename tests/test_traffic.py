@@ -11,7 +11,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MANY_SMALL_TASKS, NO_BROADCASTS, plan_of, rows_of, settings
+from tests.support import MANY_SMALL_TASKS, NO_BROADCASTS, plan_of, raw_frames, rows_of, settings
 from touchline.expansion import clones
 from touchline.expansion.plan import make_plan, rank_base_games
 from touchline.expansion.run import count_clashes
@@ -21,8 +21,8 @@ from touchline.operators.lookup import look_up, look_up_strided
 from touchline.operators.merge import INSERTED, UNCHANGED, UPDATED, upsert
 from touchline.quality.baseline import record_silver
 from touchline.quality.history import changes_between, snapshot
-from touchline.silver.entities import ENTITIES
-from touchline.silver.load import stored_silver
+from touchline.silver.entities import COMPETITIONS, ENTITIES
+from touchline.silver.load import load_table, stored_silver
 from touchline.sources.csv_export import read_export, write_export
 from touchline.sources.landing import raw_tables
 from touchline.storage.table import TableSpec
@@ -161,3 +161,15 @@ def test_the_lines_of_an_export_are_staged_densely(spark, tmp_path):
     export = read_export(spark, str(tmp_path / "clubs.csv"), "clubs")
     assert export.rows_read == 100_000
     assert sum(Path(urlparse(file).path).stat().st_size for file in export.rows.inputFiles()) < size / 5
+
+
+@pytest.mark.parametrize(("keys", "most_moved"), [(19_000, 41_000), (2, 100)])
+def test_a_first_load_shuffles_its_rows_once_and_still_thins_out_hot_keys(spark, warehouse, keys, most_moved):
+    blank = raw_frames(spark, competitions=[{}])("competitions")
+    numbered = {"row_id": F.col("id"), "competition_id": F.expr(f"STRING(id % {keys})")}
+    raw = spark.range(20_000).crossJoin(F.broadcast(blank)).withColumns(numbered)
+    with shuffled(spark) as moved:
+        load = load_table(warehouse.start_run(), COMPETITIONS, raw, stored_silver(warehouse))
+    assert moved.rows < most_moved
+    assert (load.rows_new, load.rows_duplicate) == (keys, 20_000 - keys)
+    assert rows_of(stored_silver(warehouse)("competitions"), "min(row_id)") == [(20_000 - keys,)]

@@ -84,17 +84,20 @@ def upsert(
     within: Sequence[Partition] = WHOLE_TABLE,
     notes: Mapping[str, Any] | None = None,
     expected_rows: int = 0,
+    arranged: bool = False,
 ) -> Merged:
     """Merge rows, unique by the table's key, all at once or not at all. Stored rows with other keys stay.
 
     An updated row keeps its stored value in the ``keep`` columns. ``on_insert`` completes the new
     rows, for instance with surrogate keys. If the rows' keys can only be stored ``within`` some
     partitions, the others are not read. ``notes`` are published together with any change. ``expected_rows`` is
-    about how many rows arrive; it only decides whether a search for their files is worth its cost.
+    about how many rows arrive; it only decides whether a search for their files is worth its cost. Rows that
+    are already ``arranged`` by ranges of their key go into an empty table without another shuffle.
     """
     base = table.manifest()
     if not any(part.lies_in(within) for part in base.parts):
-        return insert(table, _by_key_range(on_insert(rows), table.spec), base, notes)
+        lay_out = _sorted if arranged else _by_key_range
+        return insert(table, lay_out(on_insert(rows), table.spec), base, notes)
     with found_changes(table, rows, base, keep, update_when, delete_when, within, expected_rows) as changes:
         return apply_changes(table, changes, base, on_insert, notes)
 

@@ -81,17 +81,22 @@ def _with_game_dates(rows: DataFrame, parents: Tables) -> DataFrame:
     return dated.selectExpr(*(filled.get(column, column) for column in rows.columns))
 
 
-def latest_valid(entity: Entity, inspected: DataFrame, parents: Tables, is_staged: bool = False) -> DataFrame:
+def latest_valid(
+    entity: Entity, inspected: DataFrame, parents: Tables, is_staged: bool = False, by_range: bool = False
+) -> DataFrame:
     """The repaired, valid row with the highest ``row_id`` of each key, in the stored table's columns.
 
     Staged rows are cheap to read twice, so only the few without a date are sent to their games, and
     de-duplication is the one shuffle of the whole table. Otherwise the games are joined last, where
-    the optimizer drops the join for a job that uses no date.
+    the optimizer drops the join for a job that uses no date. ``by_range`` makes that shuffle one by ranges
+    of the key, as tables are stored; it then does not thin out a hot key first.
     """
     rows = _repaired(entity, inspected)
     if entity.dated_by_game and is_staged:
         undated = _with_game_dates(rows.where("game_date IS NULL"), parents)
         rows = rows.where("game_date IS NOT NULL").unionByName(undated)
+    if by_range:
+        rows = rows.repartitionByRange(*entity.key)
     rows = (keep_latest if entity.name in PARENT_NAMES else drop_superseded)(rows, entity.key, "row_id")
     if entity.dated_by_game and not is_staged:
         rows = _with_game_dates(rows, parents)
@@ -116,7 +121,10 @@ def rejected(entity: Entity, inspected: DataFrame) -> DataFrame:
 
 
 def totals(entity: Entity, inspected: DataFrame) -> DataFrame:
-    """One row, from one pass: the rows ``read`` and ``rejected``, and how often each silent repair was made."""
+    """One row, from one pass: the rows ``read`` and ``rejected``, and how often each silent repair was made.
+
+    ``most_repeats`` are those of the key that has the most.
+    """
     per_key = {
         "read": "count(*)",
         "rejected": "count(broken_rule)",
@@ -125,7 +133,8 @@ def totals(entity: Entity, inspected: DataFrame) -> DataFrame:
         "cleared": "count_if(link_cleared)",
     }
     keys = inspected.groupBy(*entity.key).agg(*exprs(*(f"{text} AS {name}" for name, text in per_key.items())))
-    return keys.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in per_key))
+    summed = [f"coalesce(sum({name}), 0) AS {name}" for name in per_key]
+    return keys.selectExpr(*summed, "coalesce(max(repeats), 0) AS most_repeats")
 
 
 def repairs(entity: Entity, inspected: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from touchline.threads import map_together, run_together
 EMPTY_SOURCE = "BRONCE_VACIO"
 
 ORIGIN_MARKS = ("origin", "synthetic_batch")
+HOT_KEY_REPEATS = 1000
 ONE_AT_A_TIME = tuple((entity,) for entity in ENTITIES.values())
 
 
@@ -77,10 +78,13 @@ def load_table(run: Run, entity: Entity, raw: DataFrame, parents: Tables, update
             return TableLoad(entity.name, EMPTY_SOURCE)
 
         table = run.table(entity.spec)
-        winners = cleaning.latest_valid(entity, inspected, parents, is_staged=True)
+        by_range = not table.row_count() and totals.most_repeats < HOT_KEY_REPEATS
+        winners = cleaning.latest_valid(entity, inspected, parents, is_staged=True, by_range=by_range)
         merged, entries = run_together(
             run.spark,
-            lambda: upsert(table, winners, keep=ORIGIN_MARKS, update_when=update_when, expected_rows=totals.read),
+            lambda: upsert(
+                table, winners, keep=ORIGIN_MARKS, update_when=update_when, expected_rows=totals.read, arranged=by_range
+            ),
             lambda: _account(run, entity, inspected, totals),
         )
         ledger.publish(run, entity.name, entries)
