@@ -16,7 +16,9 @@ from touchline.expansion import clones
 from touchline.expansion.plan import make_plan, rank_base_games
 from touchline.expansion.run import count_clashes
 from touchline.expansion.validation import validate_expansion
-from touchline.gold.model import DIM_REFEREE
+from touchline.gold.load import load_fact
+from touchline.gold.model import DIM_REFEREE, FACT_MATCH_EVENTS
+from touchline.operators import merge
 from touchline.operators.lookup import look_up, look_up_strided
 from touchline.operators.merge import INSERTED, UNCHANGED, UPDATED, upsert
 from touchline.quality.baseline import record_silver
@@ -173,3 +175,11 @@ def test_a_first_load_shuffles_its_rows_once_and_still_thins_out_hot_keys(spark,
     assert moved.rows < most_moved
     assert (load.rows_new, load.rows_duplicate) == (keys, 20_000 - keys)
     assert rows_of(stored_silver(warehouse)("competitions"), "min(row_id)") == [(20_000 - keys,)]
+
+
+def test_a_complete_fact_is_merged_without_a_search_for_its_keys(loaded, copy_of, monkeypatch):
+    monkeypatch.setattr(merge, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.delattr(merge, "_held_keys")
+    warehouse = copy_of(loaded)
+    merged = load_fact(warehouse.start_run(), FACT_MATCH_EVENTS, stored_silver(warehouse)("game_events"))
+    assert merged.count() == merged.count(UNCHANGED) == warehouse.table(FACT_MATCH_EVENTS.spec).row_count()

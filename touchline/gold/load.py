@@ -142,7 +142,9 @@ def load_dimension(run: Run, dimension: Dimension, source: DataFrame) -> Merged:
         if clones == read and not table.row_count(is_synthetic=True):
             return _reported(insert(table, as_new_members(keyless), table.manifest()), counts, read)
         differs = if_changed([column for column in dimension.spec.columns if column != REVISION])
-        merged = upsert(table, keyless, keep=[key], update_when=differs, on_insert=as_new_members)
+        merged = upsert(
+            table, keyless, keep=[key], update_when=differs, on_insert=as_new_members, expected_rows=expected
+        )
         return _reported(merged, counts, read, repeats=read - expected)
 
 
@@ -162,7 +164,8 @@ def load_fact(run: Run, fact: Fact, source: DataFrame) -> Merged:
             if synthetic and not table.row_count(is_synthetic=True):
                 tallies += insert(table, rows, table.manifest()).tallies
             else:
-                tallies += upsert(table, rows, within=[{"is_synthetic": synthetic}]).tallies
+                within = [{"is_synthetic": synthetic}]
+                tallies += upsert(table, rows, within=within, expected_rows=read[synthetic]).tallies
         return _reported(Merged(tallies), counts, sum(read.values()))
 
 
