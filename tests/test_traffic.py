@@ -16,8 +16,8 @@ from touchline.expansion import clones
 from touchline.expansion.plan import make_plan, rank_base_games
 from touchline.expansion.run import count_clashes
 from touchline.expansion.validation import validate_expansion
-from touchline.gold.load import load_fact
-from touchline.gold.model import DIM_REFEREE, FACT_MATCH_EVENTS
+from touchline.gold.load import load_fact, load_gold
+from touchline.gold.model import DIM_REFEREE, FACT_MATCH_EVENTS, GOLD_TABLES
 from touchline.operators import merge
 from touchline.operators.lookup import look_up, look_up_strided
 from touchline.operators.merge import INSERTED, UNCHANGED, UPDATED, upsert
@@ -28,6 +28,7 @@ from touchline.silver.load import load_table, stored_silver
 from touchline.sources.csv_export import read_export, write_export
 from touchline.sources.landing import raw_tables
 from touchline.storage.table import TableSpec
+from touchline.storage.warehouse import Run
 
 
 @contextmanager
@@ -183,3 +184,14 @@ def test_a_complete_fact_is_merged_without_a_search_for_its_keys(loaded, copy_of
     warehouse = copy_of(loaded)
     merged = load_fact(warehouse.start_run(), FACT_MATCH_EVENTS, stored_silver(warehouse)("game_events"))
     assert merged.count() == merged.count(UNCHANGED) == warehouse.table(FACT_MATCH_EVENTS.spec).row_count()
+
+
+def test_a_first_fact_load_takes_over_the_layout_of_silver(spark, loaded, copy_of):
+    warehouse = copy_of(loaded)
+    table = warehouse.table(FACT_MATCH_EVENTS.spec)
+    events = table.drop_partition()
+    others = frozenset(("gold", name) for name in GOLD_TABLES if name != table.spec.name)
+    with shuffled(spark) as moved:
+        load_gold(Run(warehouse, "again", others), rebuild=True)
+    assert moved.rows < events / 2
+    assert rows_of(table.read()) == rows_of(loaded.table(table.spec).read())

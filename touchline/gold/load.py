@@ -85,8 +85,9 @@ def _catch_up(run: Run, table: Dimension | Fact, rebuild: bool) -> Merged:
             reached[dimension.spec.name] = _highest(run.table(dimension.spec), mark)
         older = silver.read_parts([part for part in state.parts if part.since <= seen])
         source = source.unionByName(_affected(run, table, older, followed, reached))
-
-    merged = _load(run, table, source)
+        merged = load_fact(run, table, source, arranged=True)
+    else:
+        merged = load_dimension(run, table, source)
     _note(target, reached)
     return merged
 
@@ -148,12 +149,13 @@ def load_dimension(run: Run, dimension: Dimension, source: DataFrame) -> Merged:
         return _reported(merged, counts, read, repeats=read - expected)
 
 
-def load_fact(run: Run, fact: Fact, source: DataFrame) -> Merged:
+def load_fact(run: Run, fact: Fact, source: DataFrame, arranged: bool = False) -> Merged:
     """Upsert the fact rows of some or all silver rows.
 
     Rows are matched by business key across all years, so one whose date was corrected moves to its
     new year instead of being stored twice. Files without a change are left alone. A key never changes
     its origin, so real and synthetic rows are merged apart, and fresh clones are neither compared nor sorted.
+    A source that is ``arranged`` by ranges of its key, as stored silver is, is not dealt out anew for a first load.
     """
     name, table, is_synthetic = fact.spec.name, run.table(fact.spec), f"(origin = '{SYNTHETIC}')"
     with run.step("gold", name) as counts:
@@ -165,7 +167,7 @@ def load_fact(run: Run, fact: Fact, source: DataFrame) -> Merged:
                 tallies += insert(table, rows, table.manifest()).tallies
             else:
                 within = [{"is_synthetic": synthetic}]
-                tallies += upsert(table, rows, within=within, expected_rows=read[synthetic]).tallies
+                tallies += upsert(table, rows, within=within, expected_rows=read[synthetic], arranged=arranged).tallies
         return _reported(Merged(tallies), counts, sum(read.values()))
 
 
