@@ -15,7 +15,6 @@ from touchline.functions.measures import points, rounded_ratio
 from touchline.gold.model import AGGREGATES
 from touchline.gold.star import Star
 from touchline.operators.dedup import keep_latest
-from touchline.operators.lookup import look_up
 
 
 def match_sides(star: Star) -> DataFrame:
@@ -59,8 +58,8 @@ def club_results(star: Star) -> DataFrame:
 
 def performances_by_season(star: Star) -> DataFrame:
     """The real performance rows with the competition and ``season`` of their match."""
-    matches = star.real("dim_match").select("match_key", "competition_key", "season")
-    return look_up(star.real("fact_player_performance").drop("competition_key"), matches, ["match_key"])
+    performances = star.real("fact_player_performance").drop("competition_key")
+    return star.with_members(performances, "dim_match", "match_key", "competition_key", "season", real=True)
 
 
 def _player_season(star: Star) -> DataFrame:
@@ -68,9 +67,8 @@ def _player_season(star: Star) -> DataFrame:
         "count(*) AS matches", "sum(minutes_played) AS minutes", *sums("goals", "assists", "yellow_cards", "red_cards")
     )
     seasons = performances_by_season(star).groupBy("player_key", "competition_key", "season").agg(*totals)
-    players = star.table("dim_player").select("player_key", "player_id", "date_of_birth")
-    named = star.with_ids(seasons, "competition_key").join(players, "player_key", "left")
-    return named.selectExpr("*", "season - year(date_of_birth) AS age")
+    named = star.with_members(seasons, "dim_player", "player_key", "player_id", "date_of_birth")
+    return star.with_ids(named, "competition_key").selectExpr("*", "season - year(date_of_birth) AS age")
 
 
 def _club_season(star: Star) -> DataFrame:

@@ -15,7 +15,8 @@ from touchline.functions import exprs
 from touchline.gold.calendar import days_of
 from touchline.gold.model import DIM_DATE, DIMENSIONS, FACTS, LOAD_STAGES, REVISION, Dimension, Fact
 from touchline.gold.rows import SHAPES
-from touchline.gold.star import StarForClones, StoredStar
+from touchline.gold.star import StarForBulk, StarForClones, StoredStar
+from touchline.operators.broadcasts import worth_summarizing
 from touchline.operators.keys import assign_keys
 from touchline.operators.lookup import look_up
 from touchline.operators.merge import NEVER, Merged, if_changed, insert, upsert
@@ -161,7 +162,8 @@ def load_fact(run: Run, fact: Fact, source: DataFrame, arranged: bool = False) -
     with run.step("gold", name) as counts:
         read, tallies = dict(source.groupBy(*exprs(is_synthetic)).count().collect()), []
         for synthetic in sorted(read.keys() - {None}):
-            star = (StarForClones if synthetic else StoredStar)(run.warehouse)
+            for_real = StarForBulk if worth_summarizing(read[synthetic]) else StoredStar
+            star = (StarForClones if synthetic else for_real)(run.warehouse)
             rows = SHAPES[name](source.where(f"{is_synthetic} = {synthetic}"), star)
             if synthetic and not table.row_count(is_synthetic=True):
                 tallies += insert(table, rows, table.manifest()).tallies

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from touchline.frames import union_all
 from touchline.gold.aggregates import compute_aggregate
 from touchline.gold.model import AGGREGATES
-from touchline.gold.star import Star, StoredStar
+from touchline.gold.star import Star, StarForBulk
 from touchline.operators.merge import change_feed
 from touchline.storage.table import WHOLE_TABLE
 from touchline.storage.warehouse import Run
@@ -26,7 +26,7 @@ class RepeatedKeyError(RuntimeError):
 
 def refresh_aggregates(run: Run) -> dict[str, int]:
     """Rebuild all aggregates from stored gold, side by side; return their row counts."""
-    star = StoredStar(run.warehouse)
+    star = StarForBulk(run.warehouse)
     return dict(zip(AGGREGATES, map_together(run.spark, lambda name: refresh_aggregate(run, name, star), AGGREGATES)))
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from touchline.functions.dates import date_key
 from touchline.functions.measures import slot
 from touchline.gold.star import Star
-from touchline.operators.lookup import look_up
 from touchline.silver.entities import APPEARANCE_METRICS, SYNTHETIC
 
 _IS_SYNTHETIC = f"origin = '{SYNTHETIC}' AS is_synthetic"
@@ -69,8 +68,8 @@ def _performances(appearances: DataFrame, star: Star) -> DataFrame:
         _IS_SYNTHETIC,
         "year",
     )
-    matches = star.table("dim_match").select("game_id", "match_key", "competition_key")
-    return star.with_keys(look_up(own, matches, ["game_id"]), "club_key", "player_key")
+    matched = star.with_members(own, "dim_match", "game_id", "match_key", "competition_key")
+    return star.with_keys(matched, "club_key", "player_key")
 
 
 def _valuations(valuations: DataFrame, star: Star) -> DataFrame:

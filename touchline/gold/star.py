@@ -1,11 +1,14 @@
 """The view of gold that aggregates, reports and models are written against."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from touchline.gold.model import AGGREGATES, GOLD_TABLES, SPARSE_KEYS, role_of
-from touchline.operators.lookup import look_up, look_up_sparse, look_up_strided
+from touchline.operators.broadcasts import worth_summarizing
+from touchline.operators.lookup import look_up, look_up_packed, look_up_sparse, look_up_strided
 from touchline.silver.entities import CLONED_MONEY, GAMES, MONEY
 from touchline.storage.warehouse import Warehouse
 
@@ -46,9 +49,14 @@ class Star(ABC):
         """Prepare a selection of one table's columns for being read twice. A stored table needs nothing."""
         return rows
 
+    def with_members(self, rows: DataFrame, name: str, on: str, *columns: str, real: bool = False) -> DataFrame:
+        """Add these columns of the member that ``on`` names in a dimension, or among its ``real`` members."""
+        members = self.real(name) if real else self.table(name)
+        return self._lookup_in(name, look_up)(rows, members.select(on, *columns), [on])
+
     def with_matches(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add these columns of the match that each row's ``game_id`` names."""
-        return look_up(rows, self.table("dim_match").select("game_id", *columns), ["game_id"])
+        return self.with_members(rows, "dim_match", "game_id", *columns)
 
     def look_up_key(self, rows: DataFrame, key_column: str) -> DataFrame:
         """Replace a business id by its key; an id that the dimension lacks gives null."""
@@ -72,7 +80,12 @@ class Star(ABC):
         pairs = self.table(dimension.spec.name).selectExpr(
             f"{dimension.surrogate_key} AS {key_column}", f"{dimension.business_key} AS {id_column}"
         )
-        return (look_up_sparse if key_column in self._sparse_keys else look_up)(rows, pairs, [given], drop=[given])
+        usual = look_up_sparse if key_column in self._sparse_keys else look_up
+        return self._lookup_in(dimension.spec.name, usual)(rows, pairs, [given], drop=[given])
+
+    def _lookup_in(self, name: str, usual: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        """How to look rows up in a dimension."""
+        return usual
 
 
 class StoredStar(Star):
@@ -88,7 +101,15 @@ class StoredStar(Star):
         return self._warehouse.table((GOLD_TABLES | AGGREGATES)[name]).read()
 
 
-class StarForClones(StoredStar):
+class StarForBulk(StoredStar):
+    """Stored gold for whole facts: large dimensions come packed to the rows, which keep their place and order."""
+
+    def _lookup_in(self, name: str, usual: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        is_large = worth_summarizing(self._warehouse.table(GOLD_TABLES[name]).row_count())
+        return partial(look_up_packed, otherwise=usual) if is_large else usual
+
+
+class StarForClones(StarForBulk):
     """Stored gold for shaping synthetic rows: the clones of one row stay together on the way to their matches."""
 
     def with_matches(self, rows: DataFrame, *columns: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """Many-to-one lookups from a large table whose keys may be badly skewed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import exprs, struct_of
-from touchline.functions.cells import INT32_MAX
+from touchline.functions.cells import INT32_MAX, INT32_MIN, outside
+from touchline.operators.broadcasts import BYTES_PER_ID, may_broadcast
 
 _STRIDES_PER_BUNDLE = 16
+_ROWS_PER_PACK = 32
+_BYTES_PER_ARRAY = 28
 _BITS_PER_WORD_LOG = 6
 _WORDS_PER_PAGE_LOG = 3
 _IDS_PER_PAGE_LOG = _BITS_PER_WORD_LOG + _WORDS_PER_PAGE_LOG
@@ -42,6 +45,42 @@ def look_up_sparse(rows: DataFrame, table: DataFrame, on: Sequence[str], drop: S
     return matched.unionByName(rows.where(f"NOT ({keyed})").drop(*drop), allowMissingColumns=True)
 
 
+def look_up_packed(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    drop: Sequence[str] = (),
+    otherwise: Callable[..., DataFrame] = look_up,
+) -> DataFrame:
+    """Like :func:`look_up`, for a long table of a few integers or dates with one key column. No row is shuffled.
+
+    The table is hashed into packs with one array per column, where a value takes four bytes if it can. That is
+    a fraction of a hash table of its rows. It is measured first, and is left to the lookup ``otherwise`` if the
+    packs would not fit a broadcast, if it repeats a key or if it has other types.
+    """
+    (key,), kinds = on, dict(table.dtypes)
+    if dict(rows.dtypes)[key] != kinds[key] or not set(kinds.values()) <= {"bigint", "int", "date"}:
+        return otherwise(rows, table, on, drop=drop)
+    longs = [column for column, kind in kinds.items() if kind == "bigint"]
+    overflows = [f"any({outside(column, INT32_MIN, INT32_MAX)})" for column in longs]
+    count, keys, *is_wide = table.selectExpr("count(*)", f"count(DISTINCT {key})", *overflows).first()
+    narrow = {column for column, wide in zip(longs, is_wide) if not wide}
+    packs, row_size = count // _ROWS_PER_PACK + 1, 4 * (len(kinds) + len(longs) - len(narrow))
+    size = count * row_size + packs * (BYTES_PER_ID + len(kinds) * _BYTES_PER_ARRAY)
+    if keys < count or not may_broadcast(rows.sparkSession, size):
+        return otherwise(rows, table, on, drop=drop)
+
+    pack = f"pmod(xxhash64({key}), {packs})"
+    member = struct_of(f"INT({column}) AS {column}" if column in narrow else column for column in kinds)
+    members = table.groupBy(F.expr(f"{pack} AS _pack")).agg(F.expr(f"collect_list({member}) AS _members"))
+    packed = members.selectExpr("_pack", *(f"_members.{column} AS _all_{column}" for column in kinds))
+    joined = rows.join(F.broadcast(packed), F.expr(f"{pack} = _pack"), "left")
+    sought = f"try_cast({key} AS INT)" if key in narrow else key
+    found = joined.selectExpr("*", f"INT(array_position(_all_{key}, {sought})) - 1 AS _place")
+    values = [f"CAST(get(_all_{name}, _place) AS {kind}) AS {name}" for name, kind in kinds.items() if name != key]
+    return found.selectExpr(*rows.columns, *values).drop(*drop)
+
+
 def look_up_strided(rows: DataFrame, table: DataFrame, on: str, first: int, stride: int) -> DataFrame:
     """Like :func:`look_up`, for runs of nearly equal rows whose integer ids lie ``stride`` apart, from ``first`` on.
 
